@@ -60,7 +60,7 @@ def local_time_of_millis(ms: Column | str) -> Column:
 def epoch_seconds_of_local_text(text: Column | str) -> Column:
     """Epoch seconds of a local 'yyyy-MM-dd HH:mm:ss' text (null if malformed)."""
     t = _c(text)
-    day = F.unix_date(F.try_to_date(F.substring(t, 1, 10), F.lit("yyyy-MM-dd"))).cast("bigint")
+    day = F.unix_date(F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")).cast("bigint")
     secs = (
         day * F.lit(_DAY)
         + F.substring(t, 12, 2).try_cast("int") * 3600

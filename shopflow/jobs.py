@@ -314,3 +314,51 @@ def order_by_province(spark: SparkSession, tables_dir: str, day: str = REPORT_DA
 
 def coupon_stats(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:
     return reports.coupon_stats(user_coupon_used_1d(spark, tables_dir, day), day)
+
+
+# ------------------------------------------------------------------ landing and storage
+
+def land_behavior_log(spark: SparkSession, tables_dir: str, landing_path: str | None = None) -> DataFrame:
+    """Land the behaviour log by event day and return what was landed."""
+    from shopflow.scratch import new_work_dir
+    from shopflow.sources import ingest
+
+    path = landing_path or new_work_dir(spark, "landed-log")
+    ingest.land_behavior_log(_t(spark, tables_dir, "log_topic"), path)
+    return ingest.read_landed_log(spark, path)
+
+
+def land_change_feed(spark: SparkSession, tables_dir: str, landing_path: str | None = None) -> DataFrame:
+    """Land the change feed by source table and event day and return what was landed."""
+    from shopflow.scratch import new_work_dir
+    from shopflow.sources import ingest
+
+    path = landing_path or new_work_dir(spark, "landed-changes")
+    ingest.land_change_feed(_t(spark, tables_dir, "db_topic"), path)
+    return ingest.read_landed_changes(spark, path)
+
+
+def load_raw_day(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY, work_dir: str | None = None) -> DataFrame:
+    """Land both topics, register `day` into empty raw storage, and report rows per raw table."""
+    from shopflow.scratch import new_work_dir
+    from shopflow.sources import ingest
+
+    base = work_dir or new_work_dir(spark, "raw-load")
+    ingest.land_change_feed(_t(spark, tables_dir, "db_topic"), f"{base}/landing/db")
+    ingest.land_behavior_log(_t(spark, tables_dir, "log_topic"), f"{base}/landing/log")
+    ingest.load_raw_day(spark, f"{base}/landing/db", f"{base}/landing/log", f"{base}/raw", day)
+    return ingest.raw_day_counts(spark, f"{base}/raw", day)
+
+
+def append_report_history(spark: SparkSession, tables_dir: str, history_path: str | None = None,
+                          days: tuple[str, ...] = (add_days(REPORT_DAY, -1), REPORT_DAY, REPORT_DAY),
+                          replace_day: bool = False) -> DataFrame:
+    """Append the coupon report of each day in turn to its history and return the history."""
+    from shopflow.scratch import new_work_dir
+    from shopflow.sources.storage import append_report_history as _append
+
+    path = history_path or new_work_dir(spark, "coupon-stats-history")
+    out = None
+    for d in days:
+        out = _append(spark, path, coupon_stats(spark, tables_dir, d), d, replace_day=replace_day)
+    return out
