@@ -96,17 +96,19 @@ def first_cart_add_flags(cart_rows: DataFrame) -> DataFrame:
                                                                               "is_first")
 
 
-LINE_AMOUNTS = {
-    "original": (F.col("sku_num") * F.col("order_price")).cast(MONEY),
-    "activity": F.col("split_activity_amount"),
-    "coupon": F.col("split_coupon_amount"),
-    "total": F.col("split_total_amount"),
-}
+def line_amounts() -> dict:
+    """The four amounts of an order line, by name."""
+    return {
+        "original": (F.col("sku_num") * F.col("order_price")).cast(MONEY),
+        "activity": F.col("split_activity_amount"),
+        "coupon": F.col("split_coupon_amount"),
+        "total": F.col("split_total_amount"),
+    }
 
 
 def line_revision_deltas(line_changes: DataFrame) -> DataFrame:
     """Amount deltas of order-line messages so each line's amounts add up once."""
-    return revision_deltas(line_changes, "id", LINE_AMOUNTS).select(
+    return revision_deltas(line_changes, "id", line_amounts()).select(
         "msg_offset", "id", "ts", "original_delta", "activity_delta", "coupon_delta", "total_delta")
 
 
