@@ -17,6 +17,7 @@ from shopflow.plans import facts
 from shopflow.plans import reports
 from shopflow.plans import summaries as sums
 from shopflow.sources import behaviorlog, changefeed, dumps
+from shopflow.scratch import stage
 from shopflow.tables import read_table
 
 LOAD_DAY = "2026-03-01"
@@ -189,13 +190,13 @@ def _user_sku_1d_range(spark, d, day, n=30):
 
 
 def user_sku_order_nd(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:
-    dim = dims.dim_sku(_t(spark, tables_dir, "db_dumps"), day)
+    dim = stage(dims.dim_sku(_t(spark, tables_dir, "db_dumps"), day))
     daily = sums.user_sku_order_1d(_lines(spark, tables_dir, _last_days(day, 30)), dim)
     return sums.user_sku_order_nd(daily, dim, day)
 
 
 def province_order_nd(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:
-    dim = dims.dim_province(_t(spark, tables_dir, "db_dumps"), day)
+    dim = stage(dims.dim_province(_t(spark, tables_dir, "db_dumps"), day))
     daily = sums.province_order_1d(_lines(spark, tables_dir, _last_days(day, 30)), dim)
     return sums.province_order_nd(daily, dim, day)
 
@@ -277,8 +278,8 @@ def repeat_purchase_by_brand(spark: SparkSession, tables_dir: str, day: str = RE
 def _brand_inputs(spark, d, day):
     from pyspark.sql import functions as F
 
-    dim = dims.dim_sku(_t(spark, d, "db_dumps"), day)
-    daily = sums.user_sku_order_1d(_lines(spark, d, _last_days(day, 30)), dim)
+    dim = stage(dims.dim_sku(_t(spark, d, "db_dumps"), day))
+    daily = stage(sums.user_sku_order_1d(_lines(spark, d, _last_days(day, 30)), dim))
     return daily.filter(F.col("dt") == day), sums.user_sku_order_nd(daily, dim, day)
 
 
@@ -307,8 +308,8 @@ def order_to_pay_interval_avg(spark: SparkSession, tables_dir: str, load_day: st
 
 
 def order_by_province(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:
-    dim = dims.dim_province(_t(spark, tables_dir, "db_dumps"), day)
-    daily = sums.province_order_1d(_lines(spark, tables_dir, _last_days(day, 30)), dim)
+    dim = stage(dims.dim_province(_t(spark, tables_dir, "db_dumps"), day))
+    daily = stage(sums.province_order_1d(_lines(spark, tables_dir, _last_days(day, 30)), dim))
     return reports.order_by_province(daily, sums.province_order_nd(daily, dim, day), day)
 
 

@@ -31,3 +31,15 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the work root (not created until written)."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df):
+    """Materialize a DataFrame that several later steps read, and cut its lineage.
+
+    Uses a reliable checkpoint into the session's checkpoint folder, so the
+    consumers read stored data instead of each recomputing it from the raw
+    topics, a lost executor does not send the job back to the raw input, and
+    the plans that follow stay small.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
