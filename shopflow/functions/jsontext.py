@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 # A member name (not preceded by an escaping backslash, and not "ts"), the
 # colon, then a JSON number that ends at a comma, a closing brace or bracket.
 MEMBER_NUMBER = (
-    r'((?<!\\)"(?!ts")[^"\\]*"\s*:\s*)'
-    r"(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)"
+    r'((?<!\\)"(?!ts")[^"\\]*+"\s*+:\s*+)'
+    r"(-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?)"
     r"(?=\s*[,}\]])"
 )
 
@@ -31,4 +31,4 @@ def quote_member_numbers(payload: Column | str) -> Column:
 
 def is_integer_text(text: Column) -> Column:
     """True when a JSON text is an integer literal such as '2' or '-3'."""
-    return text.rlike(r"^-?\d+$")
+    return text.cast("string").rlike(r"^-?\d+$")

@@ -51,16 +51,19 @@ def parse_log(log_topic: DataFrame) -> DataFrame:
 
 
 def log_records(log_topic: DataFrame, days: list[str] | None = None, dedupe: bool = True) -> DataFrame:
-    """Parsed records with a numeric ts, optionally restricted to days, identical payloads once."""
-    df = parse_log(log_topic).filter(F.col("ts").isNotNull())
+    """Parsed records with a numeric ts, optionally restricted to days, identical payloads once.
+
+    Filtering reads only `ts`; the deduplication shuffles the raw payload and
+    its offset; only surviving records are fully parsed.
+    """
+    ts = F.from_json(F.col("payload"), "ts bigint")["ts"]
+    pre = log_topic.select("msg_offset", "payload", ts.alias("_ts")).filter(F.col("_ts").isNotNull())
     if days is not None:
-        df = df.filter(F.col("dt").isin(days))
+        pre = pre.filter(local_date_of_millis("_ts").isin(days))
+    raw = pre.select("msg_offset", "payload")
     if dedupe:
-        others = [c for c in df.columns if c not in ("payload", "msg_offset")]
-        df = df.groupBy("payload").agg(
-            F.min("msg_offset").alias("msg_offset"), *[F.first(c).alias(c) for c in others]
-        )
-    return df
+        raw = raw.groupBy("payload").agg(F.min("msg_offset").alias("msg_offset")).select("msg_offset", "payload")
+    return parse_log(raw)
 
 
 def is_blank(col: Column) -> Column:

@@ -97,34 +97,64 @@ def shop_changes(
 ) -> DataFrame:
     """Row changes of the shop database, filtered before any shuffle.
 
-    Filters by database, table, change type and change day (UTC+8 date of
-    `ts`), then counts identical payloads once: the copy with the smallest
-    msg_offset is kept, so ordering by (ts, msg_offset) is deterministic.
+    A light read of four envelope fields filters by database, table, change
+    type and change day (UTC+8 date of `ts`). Identical payloads then count
+    once, keeping the earliest delivery, so ordering by (ts, msg_offset) is
+    deterministic. The shuffle of that step carries only the raw payload and
+    its offset, and only the surviving messages are fully parsed.
     """
-    df = parse_change_feed(db_topic).filter(
-        (F.col("database") == database) & F.col("ts").isNotNull()
-    )
+    env = F.from_json(F.col("payload"), "database string, `table` string, type string, ts bigint")
+    pre = db_topic.select("msg_offset", "payload", env.alias("e")).filter(
+        (F.col("e.database") == database) & F.col("e.ts").isNotNull())
     if tables is not None:
-        df = df.filter(F.col("source_table").isin(list(tables)))
+        pre = pre.filter(F.col("e.table").isin(list(tables)))
     if types is not None:
-        df = df.filter(F.col("type").isin(list(types)))
+        pre = pre.filter(F.col("e.type").isin(list(types)))
     if days is not None:
-        df = df.filter(F.col("dt").isin(list(days)))
+        pre = pre.filter(local_date_of_seconds("e.ts").isin(list(days)))
+    raw = pre.select("msg_offset", "payload")
     if dedupe:
-        df = dedupe_payloads(df)
-    return df
+        raw = dedupe_payloads(raw)
+    known = tables is not None and all(t in TABLE_COLUMNS for t in tables)
+    return parse_typed_changes(raw, list(tables)) if known else parse_change_feed(raw)
+
+
+def typed_data_schema(tables: list[str]) -> str:
+    """Struct type holding every data column of the given tables, typed."""
+    seen: dict[str, str] = {}
+    for t in tables:
+        for c in TABLE_COLUMNS[t]:
+            seen.setdefault(c, COLUMN_TYPES.get(c, "string"))
+    return "struct<" + ",".join(f"`{c}`:{k}" for c, k in seen.items()) + ">"
+
+
+def parse_typed_changes(raw: DataFrame, tables: list[str]) -> DataFrame:
+    """Parse changes of known tables with `data` as a typed struct.
+
+    Decimal fields are read exactly from the JSON number, ids and codes keep
+    their text; `old` is a map used for key presence and integer values.
+    This skips the number-quoting pass, so it is the cheaper parse for jobs
+    that need typed values rather than the exact text of every member.
+    """
+    schema = (f"database string, `table` string, type string, ts bigint, data {typed_data_schema(tables)}, "
+              "old map<string,string>")
+    env = F.from_json(F.col("payload"), schema)
+    return (
+        raw.select("msg_offset", "payload", env.alias("e"))
+        .select("msg_offset", "payload", F.col("e.database").alias("database"),
+                F.col("e.table").alias("source_table"), F.col("e.type").alias("type"), F.col("e.ts").alias("ts"),
+                F.col("e.data").alias("data"), F.col("e.old").alias("old"))
+        .withColumn("dt", local_date_of_seconds("ts"))
+    )
 
 
 def dedupe_payloads(df: DataFrame) -> DataFrame:
-    """One row per distinct payload, keeping the earliest delivery.
+    """One row per distinct payload with the earliest msg_offset (other columns dropped).
 
     A duplicated payload is delivered at most a handful of times, so no
     group is large; the aggregate is partial on the map side.
     """
-    others = [c for c in df.columns if c not in ("payload", "msg_offset")]
-    return df.groupBy("payload").agg(
-        F.min("msg_offset").alias("msg_offset"), *[F.first(c).alias(c) for c in others]
-    )
+    return df.groupBy("payload").agg(F.min("msg_offset").alias("msg_offset")).select("msg_offset", "payload")
 
 
 def field(name: str, source: str = "data") -> Column:

@@ -202,8 +202,8 @@ def revision_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def explode_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of search texts that led to a result list, one row per occurrence."""
-    recs = parse_log(_t(spark, tables_dir, "log_topic"))
-    recs = dedupe_payloads(recs.filter(F.col("payload").isNotNull()))
+    raw = _t(spark, tables_dir, "log_topic").filter(F.col("payload").isNotNull())
+    recs = parse_log(dedupe_payloads(raw.select("msg_offset", "payload")))
     searches = recs.filter((F.col("page.last_page_id") == "search") & (F.col("page.item_type") == "keyword")).select(
         "msg_offset", F.col("page.item").alias("text"), "ts")
     return explode_tokens(searches, "text", _t(spark, tables_dir, "keyword_vocab")).select(

@@ -216,7 +216,7 @@ def store_batch_writer(spark: SparkSession, store_path: str, rule_changes_loader
     def merge(batch: DataFrame, batch_id: int) -> None:
         if complete(batch_id):
             return
-        rules = rule_changes_loader()
+        rules = rule_changes_loader().persist()
         timeline = rule_timeline(rules)
         routed = route_dimension_changes(clean_changes(batch), timeline)
         cells, tombs = store_events(routed)
@@ -227,8 +227,11 @@ def store_batch_writer(spark: SparkSession, store_path: str, rule_changes_loader
             cells = spark.read.schema(CELL_SCHEMA).parquet(f"{base}/cells").unionByName(cells)
             tombs = spark.read.schema(TOMB_SCHEMA).parquet(f"{base}/tombs").unionByName(tombs)
         cur, dels = merge_store(cells, tombs, table_epochs(rules))
+        cur, dels = cur.persist(), dels.persist()
         cur.write.mode("overwrite").parquet(f"{store_path}/batch={batch_id}/cells")
         dels.write.mode("overwrite").parquet(f"{store_path}/batch={batch_id}/tombs")
+        cur.unpersist()
+        dels.unpersist()
 
     return merge
 
