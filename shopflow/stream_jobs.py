@@ -257,3 +257,46 @@ def sku_order_window(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY
 def province_order_window(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:
     lines, deltas = _lines_and_deltas(spark, tables_dir)
     return windows.province_order_window(lines, deltas, dims.dim_province(_t(spark, tables_dir, "db_dumps"), day))
+
+
+# ------------------------------------------------------------------ streaming window runs
+
+KEYWORD_SERVING = "stt string, edt string, keyword string, keyword_count bigint, cur_date string"
+REGISTER_SERVING = "stt string, edt string, register_ct bigint, cur_date string"
+
+
+def keyword_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                          delay_seconds: int = 10, dedupe_horizon: str = "1 day") -> DataFrame:
+    """Keyword counts per 10-second window as a watermarked stream upserted into a serving table."""
+    from pyspark.sql import functions as F
+
+    from shopflow.functions.timecols import seconds_of_millis
+    from shopflow.streaming.serving import read_serving, run_window_stream
+
+    out = out_dir or new_work_dir(spark, "keyword-window")
+    src = topics.read_topic(spark, tables_dir, "log_topic").filter(F.col("payload").isNotNull())
+    recs = parse_log(src.withWatermark("append_time", dedupe_horizon).dropDuplicatesWithinWatermark(["payload"]))
+    searches = recs.filter((F.col("page.last_page_id") == "search") & (F.col("page.item_type") == "keyword")
+                           & F.col("ts").isNotNull()).select("msg_offset", F.col("page.item").alias("text"), "ts")
+    tokens = explode_tokens(searches, "text", _t(spark, tables_dir, "keyword_vocab"))
+    run_window_stream(tokens, seconds_of_millis("ts"), ["keyword"], [F.count(F.lit(1)).alias("keyword_count")],
+                      delay_seconds, f"{out}/serving", f"{out}/checkpoint")
+    return read_serving(spark, f"{out}/serving", KEYWORD_SERVING)
+
+
+def register_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           sink_table: str = "fact_user_register", delay_seconds: int = 3) -> DataFrame:
+    """Registrations per 10-second window of registration time, as a watermarked stream."""
+    from pyspark.sql import functions as F
+
+    from shopflow.functions.timecols import epoch_seconds_of_local_text
+    from shopflow.streaming.serving import read_serving, run_window_stream
+
+    out = out_dir or new_work_dir(spark, "register-window")
+    timeline = changes.rule_timeline(_t(spark, tables_dir, "rule_changes"))
+    routed = changes.route_fact_changes(changes.clean_changes(topics.read_topic(spark, tables_dir, "db_topic")),
+                                        timeline).filter(F.col("sink_table") == sink_table)
+    sec = epoch_seconds_of_local_text(F.col("data")["create_time"])
+    run_window_stream(routed.filter(sec.isNotNull()), sec, [], [F.count(F.lit(1)).alias("register_ct")],
+                      delay_seconds, f"{out}/serving", f"{out}/checkpoint")
+    return read_serving(spark, f"{out}/serving", REGISTER_SERVING)
