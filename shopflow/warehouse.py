@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopflow.functions.timecols import add_days, day_range, local_date_of_seconds
 from shopflow.plans import dimensions as dims
@@ -32,18 +33,24 @@ CATALOG_DIMENSIONS = {
 }
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame:
-    """A whole partitioned table; partition values stay 'yyyy-MM-dd' strings."""
-    df = spark.read.option("basePath", path).parquet(path)
-    for c in ("dt", "end_date"):
-        if c in df.columns:
-            df = df.withColumn(c, F.col(c).cast("string"))
-    return df
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A whole partitioned table read with its declared schema (partition values stay strings).
+
+    A table that has never received a row has no files yet and reads as empty.
+    """
+    if not storage.path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
-def _partition(spark: SparkSession, warehouse: str, table: str, value: str, column: str = "dt") -> DataFrame:
+def _partition(spark: SparkSession, warehouse: str, table: str, value: str, schema: StructType,
+               column: str = "dt") -> DataFrame:
+    """One partition of a table with the partition column restored; empty when it holds no rows."""
     path = f"{warehouse}/{table}/{column}={value}"
-    return spark.read.parquet(path).withColumn(column, F.lit(value))
+    body = StructType([f for f in schema.fields if f.name != column])
+    if not storage.path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(body).parquet(path).withColumn(column, F.lit(value)).select(*schema.names)
 
 
 def trade_flow_merge(open_orders: DataFrame, db_topic: DataFrame, day: str) -> DataFrame:
@@ -103,7 +110,8 @@ def initial_load(spark: SparkSession, tables_dir: str, warehouse: str, load_day:
     flow = stage(facts.fact_trade_flow(topic, load_day, load_day))
     storage.write_partitions(flow.filter(F.col("dt") != OPEN_END), f"{warehouse}/fact_trade_flow", ["dt"])
     storage.write_partition(flow.filter(F.col("dt") == OPEN_END), f"{warehouse}/fact_trade_flow", OPEN_END)
-    lines = _read(spark, f"{warehouse}/fact_order_detail").filter(F.col("date_id") <= load_day)
+    lines = _read(spark, f"{warehouse}/fact_order_detail", history["fact_order_detail"].schema).filter(
+        F.col("date_id") <= load_day)
     storage.write_partition(sums.user_order_td(lines, load_day), f"{warehouse}/user_order_td", load_day)
     logins = facts.fact_login(log, [load_day])
     storage.write_partition(logins, f"{warehouse}/fact_login", load_day)
@@ -118,66 +126,82 @@ def daily_load(spark: SparkSession, tables_dir: str, warehouse: str, day: str, r
         storage.write_partition(build(dumps, day), f"{warehouse}/{name}", day)
 
     # Type-2 users: replace the open partition and the partition of versions closed today.
-    users = stage(dims.dim_user_merge(_read(spark, f"{warehouse}/dim_user_zip"), topic, day))
+    user_schema = dims.dim_user_init(topic, day).schema
+    users = stage(dims.dim_user_merge(_read(spark, f"{warehouse}/dim_user_zip", user_schema), topic, day))
     storage.write_partition(users.filter(F.col("end_date") == OPEN_END), f"{warehouse}/dim_user_zip", OPEN_END,
                             "end_date")
     storage.write_partition(users.filter(F.col("end_date") == prev), f"{warehouse}/dim_user_zip", prev, "end_date")
 
-    storage.write_partition(facts.fact_cart_add(topic, [day]), f"{warehouse}/fact_cart_add", day)
-    storage.write_partition(facts.fact_order_detail(topic, [day]), f"{warehouse}/fact_order_detail", day)
-    storage.write_partition(facts.fact_payment(topic, dumps, day), f"{warehouse}/fact_payment", day)
-    storage.write_partition(facts.fact_cart_snapshot(dumps, day), f"{warehouse}/fact_cart_snapshot", day)
-    storage.write_partitions(facts.fact_coupon_used(topic, [day]), f"{warehouse}/fact_coupon_used", ["dt"])
-    storage.write_partition(facts.fact_favor_add(topic, [day]), f"{warehouse}/fact_favor_add", day)
-    storage.write_partition(facts.fact_page_view(log, [day]), f"{warehouse}/fact_page_view", day)
-    storage.write_partition(facts.fact_register(topic, log, [day]), f"{warehouse}/fact_register", day)
-    storage.write_partition(facts.fact_login(log, [day]), f"{warehouse}/fact_login", day)
+    built = {
+        "fact_cart_add": facts.fact_cart_add(topic, [day]),
+        "fact_order_detail": facts.fact_order_detail(topic, [day]),
+        "fact_payment": facts.fact_payment(topic, dumps, day),
+        "fact_cart_snapshot": facts.fact_cart_snapshot(dumps, day),
+        "fact_favor_add": facts.fact_favor_add(topic, [day]),
+        "fact_page_view": facts.fact_page_view(log, [day]),
+        "fact_register": facts.fact_register(topic, log, [day]),
+        "fact_login": facts.fact_login(log, [day]),
+    }
+    for name, df in built.items():
+        storage.write_partition(df, f"{warehouse}/{name}", day)
+    coupon_used = facts.fact_coupon_used(topic, [day])
+    storage.write_partitions(coupon_used, f"{warehouse}/fact_coupon_used", ["dt"])
+    schema = {n: df.schema for n, df in built.items()}
+    schema["fact_coupon_used"] = coupon_used.schema
+    for name in CATALOG_DIMENSIONS:
+        schema[name] = CATALOG_DIMENSIONS[name](dumps, day).schema
+
+    def part(table, value=day):
+        return _partition(spark, warehouse, table, value, schema[table])
 
     # Accumulating snapshot: finished orders move to their finish day, OPEN is always replaced.
-    flow = stage(trade_flow_merge(_partition(spark, warehouse, "fact_trade_flow", OPEN_END), topic, day))
+    schema["fact_trade_flow"] = facts.fact_trade_flow(topic, day, day).schema
+    flow = stage(trade_flow_merge(part("fact_trade_flow", OPEN_END), topic, day))
     storage.write_partitions(flow.filter(F.col("dt") != OPEN_END), f"{warehouse}/fact_trade_flow", ["dt"])
     storage.write_partition(flow.filter(F.col("dt") == OPEN_END), f"{warehouse}/fact_trade_flow", OPEN_END)
 
     # Summaries.
-    sku = _partition(spark, warehouse, "dim_sku", day)
-    province = _partition(spark, warehouse, "dim_province", day)
-    coupon = _partition(spark, warehouse, "dim_coupon", day)
-    lines = _partition(spark, warehouse, "fact_order_detail", day)
+    sku, province, coupon = part("dim_sku"), part("dim_province"), part("dim_coupon")
+    lines = part("fact_order_detail")
     one_day = {
         "user_sku_order_1d": sums.user_sku_order_1d(lines, sku),
         "user_order_1d": sums.user_order_1d(lines),
-        "user_cart_add_1d": sums.user_cart_add_1d(_partition(spark, warehouse, "fact_cart_add", day)),
-        "user_payment_1d": sums.user_payment_1d(_partition(spark, warehouse, "fact_payment", day)),
+        "user_cart_add_1d": sums.user_cart_add_1d(part("fact_cart_add")),
+        "user_payment_1d": sums.user_payment_1d(part("fact_payment")),
         "province_order_1d": sums.province_order_1d(lines, province),
         "user_coupon_used_1d": sums.user_coupon_used_1d(
-            _read(spark, f"{warehouse}/fact_coupon_used").filter(F.col("dt") == day), coupon),
-        "sku_favor_add_1d": sums.sku_favor_add_1d(_partition(spark, warehouse, "fact_favor_add", day), sku),
-        "session_page_view_1d": sums.session_page_view_1d(_partition(spark, warehouse, "fact_page_view", day)),
-        "visitor_page_view_1d": sums.visitor_page_view_1d(_partition(spark, warehouse, "fact_page_view", day)),
+            _read(spark, f"{warehouse}/fact_coupon_used", schema["fact_coupon_used"]).filter(F.col("dt") == day),
+            coupon),
+        "sku_favor_add_1d": sums.sku_favor_add_1d(part("fact_favor_add"), sku),
+        "session_page_view_1d": sums.session_page_view_1d(part("fact_page_view")),
+        "visitor_page_view_1d": sums.visitor_page_view_1d(part("fact_page_view")),
     }
     for name, df in one_day.items():
         storage.write_partition(df, f"{warehouse}/{name}", day)
+        schema[name] = df.schema
     window = day_range(add_days(day, -29), day)
 
     def last30(table):
-        return _read(spark, f"{warehouse}/{table}").filter(F.col("dt").isin(window))
-
-    storage.write_partition(sums.user_sku_order_nd(last30("user_sku_order_1d"), sku, day),
-                            f"{warehouse}/user_sku_order_nd", day)
-    storage.write_partition(sums.province_order_nd(last30("province_order_1d"), province, day),
-                            f"{warehouse}/province_order_nd", day)
-    storage.write_partition(sums.user_order_td(lines, day, previous=_partition(spark, warehouse, "user_order_td", prev)),
+        return _read(spark, f"{warehouse}/{table}", schema[table]).filter(F.col("dt").isin(window))
+
+    nd_rows = sums.user_sku_order_nd(last30("user_sku_order_1d"), sku, day)
+    prov_nd = sums.province_order_nd(last30("province_order_1d"), province, day)
+    schema["user_sku_order_nd"], schema["province_order_nd"] = nd_rows.schema, prov_nd.schema
+    storage.write_partition(nd_rows, f"{warehouse}/user_sku_order_nd", day)
+    storage.write_partition(prov_nd, f"{warehouse}/province_order_nd", day)
+    schema["user_order_td"] = sums.user_order_td(lines, day).schema
+    schema["user_login_td"] = sums.user_login_td(part("fact_login"), day).schema
+    storage.write_partition(sums.user_order_td(lines, day, previous=part("user_order_td", prev)),
                             f"{warehouse}/user_order_td", day)
-    logins = _partition(spark, warehouse, "fact_login", day)
-    storage.write_partition(sums.user_login_td(logins, day, previous=_partition(spark, warehouse, "user_login_td", prev)),
+    storage.write_partition(sums.user_login_td(part("fact_login"), day, previous=part("user_login_td", prev)),
                             f"{warehouse}/user_login_td", day)
 
     # Reports, each kept as a history with one more day.
-    nd = _partition(spark, warehouse, "user_sku_order_nd", day)
-    usku = _partition(spark, warehouse, "user_sku_order_1d", day)
-    login_td = _partition(spark, warehouse, "user_login_td", day)
-    all_logins = _read(spark, f"{warehouse}/fact_login")
-    flow_now = _read(spark, f"{warehouse}/fact_trade_flow")
+    nd = part("user_sku_order_nd")
+    usku = part("user_sku_order_1d")
+    login_td = part("user_login_td")
+    all_logins = _read(spark, f"{warehouse}/fact_login", schema["fact_login"])
+    flow_now = _read(spark, f"{warehouse}/fact_trade_flow", schema["fact_trade_flow"])
     out = {
         "traffic_stats_by_channel": reports.traffic_stats_by_channel(last30("session_page_view_1d"), day),
         "page_path": reports.page_path(facts.page_view_rows(log, [day]), day),
@@ -187,20 +211,17 @@ def daily_load(spark: SparkSession, tables_dir: str, warehouse: str, day: str, r
         "user_action_funnel": reports.user_action_funnel(
             one_day["visitor_page_view_1d"], one_day["user_cart_add_1d"], one_day["user_order_1d"],
             one_day["user_payment_1d"], day),
-        "new_order_user_stats": reports.new_order_user_stats(_partition(spark, warehouse, "user_order_td", day), day),
+        "new_order_user_stats": reports.new_order_user_stats(part("user_order_td"), day),
         "order_continuously_user_count": reports.order_continuously_user_count(last30("user_order_1d"), day),
         "repeat_purchase_by_brand": reports.repeat_purchase_by_brand(nd, day),
         "order_stats_by_brand": reports.order_stats_by_brand(usku, nd, day),
         "order_stats_by_category": reports.order_stats_by_category(usku, nd, day),
         "sku_cart_top3_by_category": reports.sku_cart_top3_by_category(
-            _partition(spark, warehouse, "fact_cart_snapshot", day), sku, day),
-        "sku_favor_top3_by_brand": reports.sku_favor_top3_by_brand(
-            _partition(spark, warehouse, "sku_favor_add_1d", day), day),
+            part("fact_cart_snapshot"), sku, day),
+        "sku_favor_top3_by_brand": reports.sku_favor_top3_by_brand(part("sku_favor_add_1d"), day),
         "order_to_pay_interval_avg": reports.order_to_pay_interval_avg(flow_now, day),
-        "order_by_province": reports.order_by_province(
-            _partition(spark, warehouse, "province_order_1d", day), _partition(spark, warehouse, "province_order_nd", day),
-            day),
-        "coupon_stats": reports.coupon_stats(_partition(spark, warehouse, "user_coupon_used_1d", day), day),
+        "order_by_province": reports.order_by_province(part("province_order_1d"), part("province_order_nd"), day),
+        "coupon_stats": reports.coupon_stats(part("user_coupon_used_1d"), day),
     }
     for name, df in out.items():
         storage.append_report_history(spark, f"{warehouse}/ads/{name}", df, day, replace_day=replace_reports)

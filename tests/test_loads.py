@@ -14,7 +14,10 @@ def test_loads_equal_recompute(spark, scratch):
     warehouse.initial_load(spark, d, wh, "2026-03-01")
     warehouse.daily_load(spark, d, wh, "2026-03-02")
     warehouse.daily_load(spark, d, wh, "2026-03-02")
-    assert _same(warehouse._read(spark, f"{wh}/fact_trade_flow"), jobs.fact_trade_flow(spark, d, day="2026-03-02"))
-    assert _same(warehouse._read(spark, f"{wh}/dim_user_zip"), jobs.dim_user_zip(spark, d, day="2026-03-02"))
-    td = warehouse._read(spark, f"{wh}/user_order_td").filter("dt = '2026-03-02'")
-    assert _same(td, jobs.user_order_td(spark, d, day="2026-03-02"))
+    flow = jobs.fact_trade_flow(spark, d, day="2026-03-02")
+    assert _same(warehouse._read(spark, f"{wh}/fact_trade_flow", flow.schema), flow)
+    users = jobs.dim_user_zip(spark, d, day="2026-03-02")
+    assert _same(warehouse._read(spark, f"{wh}/dim_user_zip", users.schema), users)
+    want = jobs.user_order_td(spark, d, day="2026-03-02")
+    td = warehouse._read(spark, f"{wh}/user_order_td", want.schema).filter("dt = '2026-03-02'")
+    assert _same(td, want)
