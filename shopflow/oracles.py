@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from shopflow.plans import reference_sql as batch
-from shopflow.streaming import reference_sql as stream
+from shopflow.plans import duckdb_sql as batch
+from shopflow.streaming import duckdb_sql as stream
 
 _BATCH = ["DIM_SKU", "DIM_COUPON", "DIM_ACTIVITY", "DIM_PROVINCE", "DIM_PROMOTION_POS", "DIM_PROMOTION_REFER",
           "DIM_DATE", "DIM_USER_INIT", "DIM_USER_ZIP", "FACT_CART_ADD", "FACT_ORDER_DETAIL", "FACT_PAYMENT",

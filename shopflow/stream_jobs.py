@@ -88,8 +88,9 @@ def compact_keyed_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current cart rows from the cart changelog: last change per id wins, deletes remove the id."""
     ch = shop_changes(_t(spark, tables_dir, "db_topic"), tables=["cart_info"]).filter(
         F.col("data")["id"].isNotNull())
-    return compact(ch, F.col("data")["id"], ["ts", "msg_offset"],
-                   [*fields(CART_STATE), F.col("ts").alias("last_ts")], F.col("type") == "delete")
+    values = {c: col for c, col in zip(CART_STATE, fields(CART_STATE))}
+    values["last_ts"] = F.col("ts")
+    return compact(ch, F.col("data")["id"], ["ts", "msg_offset"], values, F.col("type") == "delete")
 
 
 # ------------------------------------------------------------------ behaviour log

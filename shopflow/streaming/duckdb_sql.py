@@ -8,7 +8,7 @@ closed form instead.
 
 from __future__ import annotations
 
-from shopflow.plans.reference_sql import CHANGES, D, blank, d, dump, local_day, money, num
+from shopflow.plans.duckdb_sql import CHANGES, D, blank, d, dump, local_day, money, num
 
 CURRENT_RULES = """
 WITH p AS (SELECT rule_kind, change_seq, json_extract_string(payload, '$.op') AS op, payload FROM rule_changes),
