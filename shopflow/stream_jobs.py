@@ -301,3 +301,50 @@ def register_window_stream(spark: SparkSession, tables_dir: str, out_dir: str |
     run_window_stream(routed.filter(sec.isNotNull()), sec, [], [F.count(F.lit(1)).alias("register_ct")],
                       delay_seconds, f"{out}/serving", f"{out}/checkpoint")
     return read_serving(spark, f"{out}/serving", REGISTER_SERVING)
+
+
+def order_detail_stream_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                            bound_seconds: int = 5, delay_seconds: int = 4) -> DataFrame:
+    """Order lines joined to header (inner), promotion and coupon (left) as a watermarked stream.
+
+    One event-time watermark (change time minus `delay_seconds`) is set on the
+    parsed change stream; identical deliveries are dropped within it, and the
+    joins are bounded to `bound_seconds` either way, so join state is dropped
+    once the watermark passes the bound. Rows arriving later than the
+    watermark are dropped, as any stream does. Returns every emitted row (the
+    messages of the line-keyed upsert topic).
+    """
+    from pyspark.sql import functions as F
+
+    from shopflow.sources.changefeed import parse_change_feed
+
+    out = out_dir or new_work_dir(spark, "order-lines")
+    parsed = parse_change_feed(topics.read_topic(spark, tables_dir, "db_topic")).filter(
+        (F.col("database") == "shopdb") & F.col("ts").isNotNull() & (F.col("type") == "insert")
+        & F.col("source_table").isin("order_detail", "order_info", "order_detail_activity", "order_detail_coupon"))
+    ch = (parsed.withColumn("et", F.timestamp_seconds("ts")).withWatermark("et", f"{delay_seconds} seconds")
+          .dropDuplicatesWithinWatermark(["payload"]))
+
+    def side(table):
+        return ch.filter(F.col("source_table") == table)
+
+    lines = side("order_detail").select(*fields(facts.LINE_COLUMNS), "ts", "msg_offset", F.col("et").alias("l_time"))
+    head = side("order_info").select(F.col("data")["id"].alias("h_order_id"), *fields(["user_id", "province_id"]),
+                                     F.col("et").alias("h_time"))
+    act = side("order_detail_activity").select(
+        F.col("data")["order_detail_id"].alias("a_id"), *fields(["activity_id", "activity_rule_id"]),
+        F.col("et").alias("a_time"))
+    cpn = side("order_detail_coupon").select(
+        F.col("data")["order_detail_id"].alias("c_id"), fields(["coupon_id"])[0], F.col("et").alias("c_time"))
+    b = F.expr(f"INTERVAL {bound_seconds} SECONDS")
+
+    def near(other):
+        return F.col(other).between(F.col("l_time") - b, F.col("l_time") + b)
+
+    j = lines.join(head, (F.col("order_id") == F.col("h_order_id")) & near("h_time"), "inner").drop("h_time")
+    j = j.join(act, (F.col("id") == F.col("a_id")) & near("a_time"), "leftOuter").drop("a_time")
+    j = j.join(cpn, (F.col("id") == F.col("c_id")) & near("c_time"), "leftOuter")
+    rows = j.select(*facts.LINE_COLUMNS, "user_id", "province_id", "activity_id", "activity_rule_id", "coupon_id",
+                    "ts", "msg_offset")
+    topics.run_to_files(rows, f"{out}/data", f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/data")

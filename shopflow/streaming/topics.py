@@ -25,7 +25,7 @@ def read_topic(spark: SparkSession, location: str, name: str, format: str = "fil
             reader = reader.option(k, v)
         return reader.load().select(F.col("offset").alias("msg_offset"), F.col("timestamp").alias("append_time"),
                                     F.col("value").cast("string").alias("payload"))
-    return (spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", f"{name}.parquet")
+    return (spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", f"{name}*.parquet")
             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(location))
 
 
