@@ -348,3 +348,39 @@ def order_detail_stream_run(spark: SparkSession, tables_dir: str, out_dir: str |
                     "ts", "msg_offset")
     topics.run_to_files(rows, f"{out}/data", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/data")
+
+
+CART_FLAG_SCHEMA = "msg_offset bigint, user_id string, ts bigint, day string, is_first int"
+CART_WINDOW_SERVING = "stt string, edt string, cart_add_uu_ct bigint, cur_date string"
+
+
+def cart_add_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           delay_seconds: int = 3, dedupe_horizon: str = "1 day") -> DataFrame:
+    """Users' first cart addition of the day per 10-second window, as two linked streams.
+
+    The first stream flags each user's first addition of every UTC+8 day
+    against the stored seen pairs and writes the flags to a topic folder; the
+    second windows that topic with a watermark and upserts the serving table.
+    """
+    from pyspark.sql import functions as F
+
+    from shopflow.functions.timecols import local_date_of_seconds
+    from shopflow.sources.changefeed import parse_change_feed
+    from shopflow.streaming.firsts import first_of_day_writer
+    from shopflow.streaming.serving import read_serving, run_window_stream
+
+    out = out_dir or new_work_dir(spark, "cart-add-window")
+    src = topics.read_topic(spark, tables_dir, "db_topic")
+    parsed = parse_change_feed(src.withWatermark("append_time", dedupe_horizon)
+                               .dropDuplicatesWithinWatermark(["payload"])).filter(
+        (F.col("database") == "shopdb") & F.col("ts").isNotNull())
+    rows = facts.cart_add_rows(parsed).filter(F.col("user_id").isNotNull()).select(
+        "msg_offset", "user_id", "ts", local_date_of_seconds("ts").alias("day"))
+    topics.run_foreach_batch(rows, first_of_day_writer(spark, f"{out}/flags", ["user_id"], "day", ["ts", "msg_offset"]),
+                             f"{out}/checkpoint-flags")
+    flags = (spark.readStream.schema(CART_FLAG_SCHEMA).option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").parquet(f"{out}/flags/rows"))
+    run_window_stream(flags.filter(F.col("is_first") == 1), F.col("ts"), [],
+                      [F.count(F.lit(1)).alias("cart_add_uu_ct")], delay_seconds, f"{out}/serving",
+                      f"{out}/checkpoint-window")
+    return read_serving(spark, f"{out}/serving", CART_WINDOW_SERVING)

@@ -99,3 +99,20 @@ def test_order_line_stream_join_equals_batch_once_the_watermark_passes(spark, sc
     streamed = stream_jobs.order_detail_stream_run(spark, scratch, out_dir=f"{scratch}/out")
     batch = stream_jobs._line_rows(spark, d)
     assert spark_rows(streamed.select(batch.columns))[1] == spark_rows(batch)[1]
+
+
+def test_cart_window_streams_equal_batch_once_the_watermark_passes(spark, scratch):
+    import shutil
+
+    from helpers import change
+
+    d = data_dir("sf0.001")
+    shutil.copy(f"{d}/db_topic.parquet", f"{scratch}/db_topic.parquet")
+    # A made-up cart addition far in the future closes every earlier window.
+    far = topic(spark, [change("cart_info", "insert", epoch("2026-12-31 00:00:00"),
+                               {"id": -1, "user_id": -1, "sku_num": 1})], 10**9)
+    far.toPandas().to_parquet(f"{scratch}/db_topic-later.parquet", index=False, coerce_timestamps="us")
+    os.utime(f"{scratch}/db_topic-later.parquet", (4_000_000_000, 4_000_000_000))
+    streamed = stream_jobs.cart_add_window_stream(spark, scratch, out_dir=f"{scratch}/out")
+    batch = stream_jobs.cart_add_window(spark, d)
+    assert spark_rows(streamed.select(batch.columns))[1] == spark_rows(batch)[1]
