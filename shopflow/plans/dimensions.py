@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shopflow.functions.timecols import add_days
 from shopflow.settings import OPEN_END
 from shopflow.sources.changefeed import fields, shop_changes
-from shopflow.sources.dumps import dump_table
+from shopflow.sources.dumps import dump_table, dump_tables
 
 USER_COLUMNS = ("id", "login_name", "nick_name", "name", "phone_num", "email", "user_level", "birthday",
                 "gender", "create_time", "operate_time")
@@ -31,25 +31,26 @@ def _dic(db_dumps: DataFrame, day: str) -> DataFrame:
 
 def dim_sku(db_dumps: DataFrame, day: str) -> DataFrame:
     """One row per SKU with SPU, three category levels, brand and attribute sets."""
-    sku = dump_table(db_dumps, "sku_info", day)
-    spu = dump_table(db_dumps, "spu_info", day).select(F.col("id").alias("spu_id"), "spu_name")
-    c3 = dump_table(db_dumps, "base_category3", day).select(
+    t = dump_tables(db_dumps, ["sku_info", "spu_info", "base_category3", "base_category2", "base_category1",
+                               "base_trademark", "sku_attr_value", "sku_sale_attr_value"], day)
+    sku = t["sku_info"]
+    spu = t["spu_info"].select(F.col("id").alias("spu_id"), "spu_name")
+    c3 = t["base_category3"].select(
         F.col("id").alias("category3_id"), F.col("name").alias("category3_name"), "category2_id")
-    c2 = dump_table(db_dumps, "base_category2", day).select(
+    c2 = t["base_category2"].select(
         F.col("id").alias("category2_id"), F.col("name").alias("category2_name"), "category1_id")
-    c1 = dump_table(db_dumps, "base_category1", day).select(
-        F.col("id").alias("category1_id"), F.col("name").alias("category1_name"))
-    tm = dump_table(db_dumps, "base_trademark", day).select(F.col("id").alias("tm_id"), "tm_name")
+    c1 = t["base_category1"].select(F.col("id").alias("category1_id"), F.col("name").alias("category1_name"))
+    tm = t["base_trademark"].select(F.col("id").alias("tm_id"), "tm_name")
     attr_fields = ("attr_id", "value_id", "attr_name", "value_name")
     attrs = (
-        dump_table(db_dumps, "sku_attr_value", day)
+        t["sku_attr_value"]
         .select("sku_id", *attr_fields).distinct()
         .groupBy("sku_id")
         .agg(F.sort_array(F.collect_list(F.struct(*attr_fields))).alias("sku_attr_values"))
     )
     sale_fields = ("sale_attr_id", "sale_attr_value_id", "sale_attr_name", "sale_attr_value_name")
     sale_attrs = (
-        dump_table(db_dumps, "sku_sale_attr_value", day)
+        t["sku_sale_attr_value"]
         .select("sku_id", *sale_fields).distinct()
         .groupBy("sku_id")
         .agg(F.sort_array(F.collect_list(F.struct(*sale_fields))).alias("sku_sale_attr_values"))

@@ -94,3 +94,14 @@ def dump_table(db_dumps: DataFrame, table: str, day: str) -> DataFrame:
     """
     lines = _lines(db_dumps, table, day).select("source_table", "dt", "line").distinct()
     return read_snapshot(lines, table, day)
+
+
+def dump_tables(db_dumps: DataFrame, tables: list[str], day: str) -> dict[str, DataFrame]:
+    """Several tables of one day's dump in one pass: one filter and one de-duplication, then a split.
+
+    All branches share the same de-duplicated lines, so Spark scans the dump
+    and shuffles it once instead of once per table.
+    """
+    lines = (db_dumps.filter((F.col("dt") == day) & F.col("source_table").isin(list(tables)))
+             .select("source_table", "dt", "line").distinct())
+    return {t: read_snapshot(lines, t, day) for t in tables}

@@ -136,7 +136,9 @@ def log_batch_writer(spark: SparkSession, out_path: str):
                        if d.startswith("batch=") and int(d.split("=")[1]) < batch_id and done(int(d.split("=")[1])))
         known = (spark.read.schema(DEVICE_STATE_SCHEMA).parquet(f"{out_path}/state/batch={prior[-1]}")
                  if prior else None)
-        records = clean_log(batch).persist()
+        from shopflow.tables import spread
+
+        records = clean_log(spread(batch)).persist()
         repaired, state = repair_new_visitor(records, known)
         repaired = repaired.persist()
         for name, df in split_log(repaired).items():

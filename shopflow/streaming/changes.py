@@ -218,7 +218,9 @@ def store_batch_writer(spark: SparkSession, store_path: str, rule_changes_loader
             return
         rules = rule_changes_loader().persist()
         timeline = rule_timeline(rules)
-        routed = route_dimension_changes(clean_changes(batch), timeline)
+        from shopflow.tables import spread
+
+        routed = route_dimension_changes(clean_changes(spread(batch)), timeline)
         cells, tombs = store_events(routed)
         prior = sorted(int(d.split("=")[1]) for d in list_dirs(spark, store_path)
                        if d.startswith("batch=") and int(d.split("=")[1]) < batch_id and complete(int(d.split("=")[1])))

@@ -8,19 +8,17 @@ RAW_TABLES = ("log_topic", "db_topic", "db_dumps", "rule_changes", "holiday_days
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One input table stored as `<tables_dir>/<name>.parquet`.
+    """One input table stored as `<tables_dir>/<name>.parquet`."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
-    Raw topics are parsed row by row (JSON), which is CPU-bound. When a table
-    arrives in fewer splits than the session has cores (a small export in one
-    file and one row group), its rows are spread round-robin over all cores
-    first; a large input already has more splits than cores and is read as is.
-    """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if name in SPREAD_TABLES and df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows round-robin over all cores when they arrive in fewer partitions than cores.
+
+    Used on streaming micro-batches, whose partitions follow the source's
+    (a topic with fewer partitions than the cluster has cores), before the
+    CPU-bound JSON parse.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
-# Tables whose rows carry JSON payloads to parse.
-SPREAD_TABLES = ("log_topic", "db_topic", "db_dumps")
