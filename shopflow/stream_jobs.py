@@ -384,3 +384,46 @@ def cart_add_window_stream(spark: SparkSession, tables_dir: str, out_dir: str |
                       [F.count(F.lit(1)).alias("cart_add_uu_ct")], delay_seconds, f"{out}/serving",
                       f"{out}/checkpoint-window")
     return read_serving(spark, f"{out}/serving", CART_WINDOW_SERVING)
+
+
+TRAFFIC_SERVING = ("stt string, edt string, vc string, ch string, ar string, is_new string, uv_ct bigint, "
+                   "sv_ct bigint, pv_ct bigint, dur_sum bigint, cur_date string")
+
+
+def traffic_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                          delay_seconds: int = 3) -> DataFrame:
+    """Traffic per 10-second window as three linked streams.
+
+    The log job writes repaired page records; a second stream flags each
+    device's first page view of the day against the stored seen pairs; a
+    third windows the flagged views with a watermark into the serving table.
+    """
+    from pyspark.sql import functions as F
+
+    from shopflow.functions.timecols import local_date_of_millis, seconds_of_millis
+    from shopflow.sources.behaviorlog import is_blank
+    from shopflow.streaming.firsts import first_of_day_writer
+    from shopflow.streaming.serving import read_serving, run_window_stream
+
+    out = out_dir or new_work_dir(spark, "traffic-window")
+    topics.run_foreach_batch(topics.read_topic(spark, tables_dir, "log_topic"),
+                             behavior.log_batch_writer(spark, f"{out}/log"), f"{out}/checkpoint-log")
+    page_schema = spark.read.parquet(f"{out}/log/page").schema
+    pages = (spark.readStream.schema(page_schema).option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").parquet(f"{out}/log/page"))
+    views = pages.select(
+        "msg_offset", "ts", F.col("common.mid").alias("mid"), local_date_of_millis("ts").alias("day"),
+        *[F.col(f"common.{c}").alias(c) for c in ("vc", "ch", "ar", "is_new")],
+        F.col("page.last_page_id").alias("last_page_id"),
+        F.col("page.during_time").try_cast("bigint").alias("during_time"))
+    topics.run_foreach_batch(views, first_of_day_writer(spark, f"{out}/flags", ["mid"], "day", ["ts", "msg_offset"]),
+                             f"{out}/checkpoint-flags")
+    flag_schema = spark.read.parquet(f"{out}/flags/rows").schema
+    flagged = (spark.readStream.schema(flag_schema).option("recursiveFileLookup", "true")
+               .option("pathGlobFilter", "*.parquet").parquet(f"{out}/flags/rows"))
+    run_window_stream(flagged, seconds_of_millis("ts"), ["vc", "ch", "ar", "is_new"],
+                      [F.sum("is_first").cast("bigint").alias("uv_ct"),
+                       F.count_if(is_blank(F.col("last_page_id"))).alias("sv_ct"),
+                       F.count(F.lit(1)).alias("pv_ct"), F.sum("during_time").alias("dur_sum")],
+                      delay_seconds, f"{out}/serving", f"{out}/checkpoint-window")
+    return read_serving(spark, f"{out}/serving", TRAFFIC_SERVING)
