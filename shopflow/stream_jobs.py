@@ -427,3 +427,36 @@ def traffic_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | N
                        F.count(F.lit(1)).alias("pv_ct"), F.sum("during_time").alias("dur_sum")],
                       delay_seconds, f"{out}/serving", f"{out}/checkpoint-window")
     return read_serving(spark, f"{out}/serving", TRAFFIC_SERVING)
+
+
+HOME_DETAIL_SERVING = "stt string, edt string, home_uv_ct bigint, good_detail_uv_ct bigint, cur_date string"
+
+
+def home_detail_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                              delay_seconds: int = 3) -> DataFrame:
+    """First home and product-detail views of the day per 10-second window, as three linked streams."""
+    from pyspark.sql import functions as F
+
+    from shopflow.functions.timecols import local_date_of_millis, seconds_of_millis
+    from shopflow.streaming.firsts import first_of_day_writer
+    from shopflow.streaming.serving import read_serving, run_window_stream
+
+    out = out_dir or new_work_dir(spark, "home-detail-window")
+    topics.run_foreach_batch(topics.read_topic(spark, tables_dir, "log_topic"),
+                             behavior.log_batch_writer(spark, f"{out}/log"), f"{out}/checkpoint-log")
+    page_schema = spark.read.parquet(f"{out}/log/page").schema
+    pages = (spark.readStream.schema(page_schema).option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").parquet(f"{out}/log/page"))
+    views = pages.filter(F.col("page.page_id").isin("home", "good_detail")).select(
+        "msg_offset", "ts", F.col("common.mid").alias("mid"), F.col("page.page_id").alias("page_id"),
+        local_date_of_millis("ts").alias("day"))
+    topics.run_foreach_batch(views, first_of_day_writer(spark, f"{out}/flags", ["mid", "page_id"], "day",
+                                                        ["ts", "msg_offset"]), f"{out}/checkpoint-flags")
+    flag_schema = spark.read.parquet(f"{out}/flags/rows").schema
+    flagged = (spark.readStream.schema(flag_schema).option("recursiveFileLookup", "true")
+               .option("pathGlobFilter", "*.parquet").parquet(f"{out}/flags/rows")).filter(F.col("is_first") == 1)
+    run_window_stream(flagged, seconds_of_millis("ts"), [], [
+        F.count_if(F.col("page_id") == "home").alias("home_uv_ct"),
+        F.count_if(F.col("page_id") == "good_detail").alias("good_detail_uv_ct")],
+        delay_seconds, f"{out}/serving", f"{out}/checkpoint-window")
+    return read_serving(spark, f"{out}/serving", HOME_DETAIL_SERVING)

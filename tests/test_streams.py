@@ -130,3 +130,17 @@ def test_traffic_window_streams_equal_batch_once_the_watermark_passes(spark, scr
     streamed = stream_jobs.traffic_window_stream(spark, scratch, out_dir=f"{scratch}/out")
     batch = stream_jobs.traffic_window(spark, d)
     assert spark_rows(streamed.select(batch.columns))[1] == spark_rows(batch)[1]
+
+
+def test_home_detail_window_streams_equal_batch_once_the_watermark_passes(spark, scratch):
+    import shutil
+
+    d = data_dir("sf0.001")
+    shutil.copy(f"{d}/log_topic.parquet", f"{scratch}/log_topic.parquet")
+    # A made-up home view far in the future closes every earlier window.
+    far = topic(spark, [log_record("mid_far", epoch("2026-12-31 00:00:00") * 1000)], 10**9)
+    far.toPandas().to_parquet(f"{scratch}/log_topic-later.parquet", index=False, coerce_timestamps="us")
+    os.utime(f"{scratch}/log_topic-later.parquet", (4_000_000_000, 4_000_000_000))
+    streamed = stream_jobs.home_detail_window_stream(spark, scratch, out_dir=f"{scratch}/out")
+    batch = stream_jobs.home_detail_window(spark, d)
+    assert spark_rows(streamed.select(batch.columns))[1] == spark_rows(batch)[1]
