@@ -34,9 +34,16 @@ def tumbling(df: DataFrame, sec: Column, keys: list[str], measures: list[Column]
 
 
 def stream_tumbling(df: DataFrame, sec: Column, keys: list[str], measures: list[Column], delay_seconds: int,
-                    size: int = WINDOW_SECONDS) -> DataFrame:
-    """Watermarked streaming aggregate; each window is emitted once, after the watermark passes it."""
-    ev = df.withColumn("_et", F.timestamp_seconds(sec)).withWatermark("_et", f"{delay_seconds} seconds")
+                    size: int = WINDOW_SECONDS, event_time: str | None = None) -> DataFrame:
+    """Watermarked streaming aggregate; each window is emitted once, after the watermark passes it.
+
+    `event_time` names a timestamp column that already carries the stream's
+    watermark (set before an earlier stateful step); otherwise one is set here.
+    """
+    if event_time is not None:
+        ev = df.withColumn("_et", F.col(event_time))
+    else:
+        ev = df.withColumn("_et", F.timestamp_seconds(sec)).withWatermark("_et", f"{delay_seconds} seconds")
     agg = ev.groupBy(F.window("_et", f"{size} seconds").alias("_win"), *keys).agg(*measures)
     start = F.unix_seconds(F.col("_win.start"))
     return agg.select(*window_labels(start, size), *[c for c in agg.columns if c != "_win"])

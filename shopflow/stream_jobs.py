@@ -267,7 +267,7 @@ REGISTER_SERVING = "stt string, edt string, register_ct bigint, cur_date string"
 
 
 def keyword_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                          delay_seconds: int = 10, dedupe_horizon: str = "1 day") -> DataFrame:
+                          delay_seconds: int = 10) -> DataFrame:
     """Keyword counts per 10-second window as a watermarked stream upserted into a serving table."""
     from pyspark.sql import functions as F
 
@@ -276,12 +276,15 @@ def keyword_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | N
 
     out = out_dir or new_work_dir(spark, "keyword-window")
     src = topics.read_topic(spark, tables_dir, "log_topic").filter(F.col("payload").isNotNull())
-    recs = parse_log(src.withWatermark("append_time", dedupe_horizon).dropDuplicatesWithinWatermark(["payload"]))
-    searches = recs.filter((F.col("page.last_page_id") == "search") & (F.col("page.item_type") == "keyword")
-                           & F.col("ts").isNotNull()).select("msg_offset", F.col("page.item").alias("text"), "ts")
+    recs = parse_log(src).filter(F.col("ts").isNotNull())
+    # One event-time watermark serves both the duplicate drop and the window.
+    recs = (recs.withColumn("et", F.timestamp_millis("ts")).withWatermark("et", f"{delay_seconds} seconds")
+            .dropDuplicatesWithinWatermark(["payload"]))
+    searches = recs.filter((F.col("page.last_page_id") == "search") & (F.col("page.item_type") == "keyword")).select(
+        "msg_offset", F.col("page.item").alias("text"), "ts", "et")
     tokens = explode_tokens(searches, "text", _t(spark, tables_dir, "keyword_vocab"))
     run_window_stream(tokens, seconds_of_millis("ts"), ["keyword"], [F.count(F.lit(1)).alias("keyword_count")],
-                      delay_seconds, f"{out}/serving", f"{out}/checkpoint")
+                      delay_seconds, f"{out}/serving", f"{out}/checkpoint", event_time="et")
     return read_serving(spark, f"{out}/serving", KEYWORD_SERVING)
 
 

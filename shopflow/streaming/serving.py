@@ -36,13 +36,13 @@ def upsert_windows(batch: DataFrame, table_path: str, keys: list[str]) -> None:
 
 
 def run_window_stream(rows: DataFrame, sec, keys: list[str], measures: list, delay_seconds: int,
-                      table_path: str, checkpoint: str) -> None:
+                      table_path: str, checkpoint: str, event_time: str | None = None) -> None:
     """Aggregate a stream in 10-second event-time windows and upsert each closed window once.
 
     Windows are emitted once the watermark (latest event time minus the
     delay) passes their end; rows arriving for a closed window are dropped.
     """
-    agg = stream_tumbling(rows, sec, keys, measures, delay_seconds)
+    agg = stream_tumbling(rows, sec, keys, measures, delay_seconds, event_time=event_time)
     key_cols = ["stt", "edt", "cur_date", *keys]
     run_foreach_batch(agg, lambda b, _id: upsert_windows(b, table_path, key_cols), checkpoint)
 
