@@ -1,6 +1,6 @@
 """One function per real-time table, each taking (spark, tables_dir).
 
-Jobs whose contract is a stream run as Structured Streaming queries over the
+Jobs that are streams by nature run as Structured Streaming queries over the
 topic tables in `tables_dir` (read from the earliest offset, drained with an
 available-now trigger, checkpointed under the session's checkpoint folder)
 and return what they wrote. The window metrics and the stateful flags return
