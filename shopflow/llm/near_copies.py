@@ -6,9 +6,10 @@ flip bits of a short bitmap, and the number of bits in which two bitmaps
 differ tells how many samples differ, most exactly for similar documents.
 What is left is confirmed on the full sets of shingles.
 
-In a band shared by many documents each is first compared with the smallest
-one only. Pairs inside a group that these links already connect need no
-comparison; the pairs between different groups get one.
+In a band shared by many documents each is compared with the smallest one
+only. That connects nearly all of a large group of copies. Documents that are
+alike but still apart form a cluster, in which all pairs of different groups
+are compared, in blocks of fixed size.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ from shopflow.llm.words import window_hashes, word_hashes
 BANDS = 40
 ROWS = 5
 SKETCH_BITS = 512
+#: Documents whose estimate reaches this are alike enough to look for links between their groups.
+ALIKE = 0.45
+#: Documents per side of a block of comparisons.
+BLOCK = 512
 #: Pairs are sorted out when their estimate lies this far below the limit, over five standard errors.
 ESTIMATE_MARGIN = 0.2
 
@@ -96,12 +101,8 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
     return stored(docs.select("doc_id", sign(text_or_empty().cast("string")).alias("s")).select("doc_id", "s.*"), "signatures")
 
 
-def _close(similarity: float) -> Column:
-    """Whether two signatures (columns a_n, a_sketch, b_n, b_sketch) may reach the similarity."""
-    differing = sum((F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(SKETCH_BITS // 64)),
-                    F.lit(0))
-    sizes = F.least("a_n", "b_n") >= F.greatest("a_n", "b_n") * (similarity - 1e-9)
-    return sizes & (differing <= most_differing_bits(similarity - ESTIMATE_MARGIN))
+def _differing_bits() -> Column:
+    return sum((F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
 
 
 @lru_cache(maxsize=64)
@@ -109,12 +110,13 @@ def _remembered_shingles(data: bytes, size: int) -> np.ndarray:
     return shingles(data, size)
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, sketches: DataFrame, size: int, percent: int) -> DataFrame:
+def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts that may be among the ids, chosen where they are read: no others are sent anywhere."""
+    return with_membership(texts, "doc_id", keys_filter(ids, "doc_id"), "wanted").filter("wanted").select("doc_id", "text")
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Of the pairs (a, b) those whose full sets of shingles are similar enough."""
-    for side in "ab":
-        pairs = pairs.join(sketches.select(F.col("doc_id").alias(side), F.col("n").alias(f"{side}_n"),
-                                           F.col("sketch").alias(f"{side}_sketch")), side)
-    close = stored(pairs.filter(_close(percent / 100)).select("a", "b"), "close-pairs")
 
     @F.arrow_udf("boolean")
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -125,14 +127,58 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, sketches: DataFrame, size: in
             found.append(100 * common >= percent * (len(one) + len(other) - common))
         return pa.array(found, pa.bool_())
 
-    # Only texts that occur in a pair are sent to where pairs are compared.
-    paired = keys_filter(close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id")
-    needed = with_membership(texts, "doc_id", paired, "is_paired").filter("is_paired").select("doc_id", "text")
-    both = (close.join(needed.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text")), "a")
+    needed = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), texts)
+    both = (pairs.join(needed.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text")), "a")
             .join(needed.select(F.col("doc_id").alias("b"), F.col("text").alias("b_text")), "b"))
     return stored(both.filter(similar("a_text", "b_text")).select("a", "b"), "near-links")
 
 
+def _links_between_groups(clusters: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between documents of one cluster that are in different groups.
+
+    `clusters` has doc_id, cluster and group. The documents outside a
+    cluster's largest group are compared with all of the cluster, block by
+    block; each finds one link at most to a group in a block.
+    """
+    groups = clusters.groupBy("cluster", "group").agg(F.count(F.lit(1)).alias("n"))
+    sizes = groups.groupBy("cluster").agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("largest")).filter("n > largest.n")
+    sizes = sizes.select("cluster", F.col("largest.group").alias("largest"), F.ceil(F.col("n") / BLOCK).alias("blocks"),
+                         F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).alias("outside_blocks"))
+    open_ = stored(clusters.join(sizes, "cluster"), "open-clusters")
+    full = open_.join(_texts_of(open_.select("doc_id"), texts), "doc_id")
+
+    def spread(rows: DataFrame, outside: bool) -> DataFrame:
+        own, other = ("outside_blocks", "blocks") if outside else ("blocks", "outside_blocks")
+        own_block = F.pmod(F.xxhash64("doc_id"), F.col(own)).alias("own")
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias("other")
+        placed = rows.select("doc_id", "group", "text", "cluster", own_block, every)
+        ids = ("own", "other") if outside else ("other", "own")
+        return placed.select("cluster", F.col(ids[0]).alias("row"), F.col(ids[1]).alias("col"), F.lit(outside).alias("outside"),
+                             "doc_id", "group", "text")
+
+    def compare(block: pa.Table) -> pa.Table:
+        outside = block.column("outside").to_numpy()
+        ids, group = block.column("doc_id").to_numpy(), block.column("group").to_numpy()
+        sets = [shingles(data, size) for data in as_bytes(block.column("text").combine_chunks())]
+        members = np.flatnonzero(~outside)
+        links = []
+        if len(members):
+            lengths = np.array([len(sets[m]) for m in members])
+            known, where = np.unique(np.concatenate([sets[m] for m in members]), return_inverse=True)
+            starts = np.cumsum(lengths) - lengths
+            for one in np.flatnonzero(outside).tolist():
+                mine = np.isin(known, sets[one], assume_unique=True)
+                common = np.add.reduceat(mine[where].astype(np.int64), starts)
+                linked = 100 * common >= percent * (lengths + len(sets[one]) - common)
+                linked &= group[members] != group[one]
+                _, first = np.unique(group[members[linked]], return_index=True)
+                links += [(int(ids[one]), int(b)) for b in ids[members[linked][first]]]
+        return pa.table([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+    sides = spread(full.filter("group <> largest"), True).union(spread(full, False))
+    return stored(sides.groupBy("cluster", "row", "col").applyInArrow(compare, "a long, b long"), "group-links")
+
+
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
@@ -153,23 +199,22 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     classes = stored(signed.filter("n > 0 AND doc_id IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")), "classes")
     distinct = signed.join(classes.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     bands = distinct.select("doc_id", F.explode("bands").alias("band"))
-    hubs = bands.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("members")).filter("members > 1")
-    shared = stored(bands.join(hubs.select("band", "hub"), "band"), "shared-bands")
-    sketches = signed.select("doc_id", "n", "sketch").filter("n > 0").dropDuplicates(["doc_id"])
-
-    first = shared.filter("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
-    links = _confirmed(first, texts, sketches, size, percent)
+    hubs = bands.groupBy("band").agg(F.min("doc_id").alias("b"), F.count(F.lit(1)).alias("members")).filter("members > 1")
+    pairs = bands.join(hubs, "band").select(F.col("doc_id").alias("a"), "b").filter("a <> b").distinct()
+    for side in "ab":
+        pairs = pairs.join(distinct.select(F.col("doc_id").alias(side), F.col("n").alias(f"{side}_n"),
+                                           F.col("sketch").alias(f"{side}_sketch")), side)
+    alike = stored(pairs.withColumn("bits", _differing_bits()).filter(F.col("bits") <= most_differing_bits(ALIKE))
+                   .select("a", "b", "a_n", "b_n", "bits"), "alike-pairs")
+    close = alike.filter((100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
+                         & (F.col("bits") <= most_differing_bits(percent / 100 - ESTIMATE_MARGIN)))
+    links = _confirmed(close.select("a", "b"), texts, size, percent)
     grouped = components(links)
 
-    # Pairs that share a band but are in different groups so far.
-    named = shared.join(grouped, F.col("doc_id") == F.col("node"), "left").select(
-        "band", "doc_id", "hub", F.coalesce("component", "doc_id").alias("group"))
-    split = named.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high")
-    open_ = stored(named.join(split.select("band"), "band"), "open-bands").filter("doc_id <> hub")
-    others = (open_.select("band", F.col("doc_id").alias("a"), F.col("group").alias("a_group"))
-              .join(open_.select("band", F.col("doc_id").alias("b"), F.col("group").alias("b_group")), "band")
-              .filter("a_group <> b_group AND a > b").select("a", "b").distinct())
-    more = _confirmed(others, texts, sketches, size, percent)
+    clusters = (components(alike.select("a", "b")).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+                .join(grouped, F.col("doc_id") == F.col("node"), "left")
+                .select("doc_id", "cluster", F.coalesce("component", "doc_id").alias("group")))
+    more = _links_between_groups(clusters, texts, size, percent)
     if not more.isEmpty():
         grouped = components(links.unionByName(more))
 

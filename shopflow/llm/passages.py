@@ -24,6 +24,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -166,44 +167,54 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(_anchor_filter(texts, buckets))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for hashes, ids, places in _marked_chunks(batches, lambda words: _near_anchor(shared.value, words)):
+        chunks = _marked_chunks(batches, lambda words: _near_anchor(shared.value, words))
+        for chunk, (hashes, ids, places) in enumerate(chunks, TaskContext.get().partitionId() << 32):
             order = np.lexsort((places, ids, hashes))
             hashes, ids, places = hashes[order], ids[order], places[order]
             first = np.concatenate([[True], hashes[1:] != hashes[:-1]])
             known = np.flatnonzero(~first)  # repeats within the chunk need no comparison
-            rows = [(b, False, pack_sorted(hashes[first][s]), pack(ids[first][s]), pack(places[first][s]))
+            rows = [(b, chunk, False, pack_sorted(hashes[first][s]), pack(ids[first][s]), pack(places[first][s]))
                     for b, s in _slices(hashes[first], buckets)]
             if len(known):
                 source = np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))[known]
                 known = known[(ids[known] != ids[source]) | (places[known] != places[source])]
                 known = known[np.lexsort((places[known], ids[known]))]
-                rows.append((int(hashes[0] % np.uint64(buckets)), True, b"", pack(ids[known]), pack(places[known])))
+                rows.append((int(hashes[0] % np.uint64(buckets)), chunk, True, b"", pack(ids[known]), pack(places[known])))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)],
-                                             names=["bucket", "known", "hashes", "ids", "places"])
+                                             names=["bucket", "chunk", "known", "hashes", "ids", "places"])
 
     def repeats(group: pa.Table) -> pa.Table:
+        """What of each chunk starts later than elsewhere, packed again."""
         rows = group.to_pylist()
-        new = [r for r in rows if not r["known"]]
-        ids, places = ([unpack(r[c], k) for r in new] for c, k in (("ids", np.int64), ("places", np.int32)))
-        found = [(unpack(r["ids"], np.int64), unpack(r["places"], np.int32)) for r in rows if r["known"]]
-        if new:
-            hashes, ids, places = np.concatenate([unpack_sorted(r["hashes"]) for r in new]), np.concatenate(ids), np.concatenate(places)
+        found = [(r["chunk"], r["ids"], r["places"]) for r in rows if r["known"]]
+        if new := [r for r in rows if not r["known"]]:
+            parts = [(unpack_sorted(r["hashes"]), unpack(r["ids"], np.int64), unpack(r["places"], np.int32)) for r in new]
+            hashes, ids, places = (np.concatenate(p) for p in zip(*parts, strict=True))
+            row = np.repeat(np.arange(len(new)), [len(p[0]) for p in parts])
             order = np.lexsort((places, ids, hashes))
-            hashes, ids, places = hashes[order], ids[order], places[order]
-            first = np.concatenate([[True], hashes[1:] != hashes[:-1]])
-            source = np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))
-            later = (ids != ids[source]) | (places != places[source])
-            found.append((ids[later], places[later]))
-        ids, places = (np.concatenate([f[i] for f in found]) for i in (0, 1))
+            first = np.concatenate([[True], np.diff(hashes[order]) > 0])
+            source = order[np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))]
+            later = np.sort(order[(ids[order] != ids[source]) | (places[order] != places[source])])
+            ends = np.searchsorted(row[later], np.arange(len(new) + 1))
+            found += [(r["chunk"], pack(ids[later[a:b]]), pack(places[later[a:b]]))
+                      for r, a, b in zip(new, ends, ends[1:], strict=False) if b > a]
+        return pa.table([pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.int64(), pa.binary(), pa.binary()))],
+                        names=["chunk", "ids", "places"])
+
+    def by_document(group: pa.Table) -> pa.Table:
+        ids = np.concatenate([unpack(v, np.int64) for v in group.column("ids").to_pylist()])
+        places = np.concatenate([unpack(v, np.int32) for v in group.column("places").to_pylist()])
         order = np.lexsort((places, ids))
         ids, places = ids[order], places[order]
-        cuts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]])) if len(ids) else np.zeros(0, np.int64)
+        cuts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
         starts = pa.ListArray.from_arrays(pa.array([*cuts, len(ids)], pa.int32()), pa.array(places, pa.int32()))
         return pa.table({"doc_id": pa.array(ids[cuts], pa.int64()), "starts": starts})
 
-    found = (texts.mapInArrow(candidates, "bucket long, known boolean, hashes binary, ids binary, places binary")
-             .groupBy("bucket").applyInArrow(repeats, "doc_id long, starts array<int>"))
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))  # no more than a document's words
+    found = (texts.mapInArrow(candidates, "bucket long, chunk long, known boolean, hashes binary, ids binary, places binary")
+             .groupBy("bucket").applyInArrow(repeats, "chunk long, ids binary, places binary")
+             .groupBy("chunk").applyInArrow(by_document, "doc_id long, starts array<int>"))
+    # One row per document; only rows that repeat a doc_id can lie in several chunks.
+    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
 
 def _marked_chunks(batches: Iterator[pa.RecordBatch],
