@@ -14,12 +14,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A member name (not preceded by an escaping backslash, and not "ts"), the
-# colon, then a JSON number that ends at a comma, a closing brace or bracket.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"-?\d++(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_END = r"(?=\s*+[,}\]])"
+
+# Each match goes on where the last one ended (\G) and passes over whole
+# strings, so that text inside a string is never taken for a member. It ends
+# at the next number that is a member's value, unless the member is "ts".
 MEMBER_NUMBER = (
-    r'((?<!\\)"(?!ts")[^"\\]*+"\s*+:\s*+)'
-    r"(-?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?)"
-    r"(?=\s*[,}\]])"
+    rf'\G((?:[^"]++|(?!(?!"ts"){_STRING}\s*+:\s*+{_NUMBER}{_END}){_STRING})*+{_STRING}\s*+:\s*+)'
+    rf"({_NUMBER}){_END}"
 )
 
 

@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import re
 
+import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,9 +28,11 @@ from pyspark.sql import types as T
 REGEX_WORD_LIMIT = 20000
 
 
+_HAN = regex.compile(r"\p{Script=Han}+")  # as \p{IsHan} in a JVM pattern
+
+
 def _is_han_word(w: str) -> bool:
-    return bool(w) and all(("㐀" <= ch <= "䶿") or ("一" <= ch <= "鿿") or ("豈" <= ch <= "﫿")
-                           for ch in w)
+    return _HAN.fullmatch(w) is not None
 
 
 def vocabulary(vocab: DataFrame, column: str = "word") -> list[str]:
@@ -89,8 +93,6 @@ def _fmm(text: str | None, words: frozenset, longest: int) -> list[str]:
 
 def tokens_udf(spark, words: list[str]):
     """Arrow-batched tokenizer with a broadcast vocabulary (for very large vocabularies)."""
-    import pandas as pd
-
     bc = spark.sparkContext.broadcast(frozenset(words))
     longest = max((len(w) for w in words), default=1)
 

@@ -10,14 +10,17 @@ days as keyword arguments.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shopflow import warehouse
 from shopflow.functions.timecols import add_days, day_range
 from shopflow.plans import dimensions as dims
 from shopflow.plans import facts
 from shopflow.plans import reports
 from shopflow.plans import summaries as sums
 from shopflow.sources import behaviorlog, changefeed, dumps
-from shopflow.scratch import stage
+from shopflow.scratch import new_work_dir, stage
+from shopflow.settings import OPEN_END
 from shopflow.tables import read_table
 
 LOAD_DAY = "2026-03-01"
@@ -39,8 +42,13 @@ def _daily_days(load_day: str, day: str) -> list[str]:
 
 # ------------------------------------------------------------------ raw scans
 
-def read_snapshot(spark: SparkSession, tables_dir: str, table: str = "sku_info", day: str = REPORT_DAY) -> DataFrame:
-    return dumps.read_snapshot(_t(spark, tables_dir, "db_dumps"), table, day)
+def read_snapshot(spark: SparkSession, tables_dir: str, table: str = "sku_info", day: str = REPORT_DAY,
+                  quarantine_dir: str | None = None) -> DataFrame:
+    """Typed rows of one table's dump; malformed lines are stored as Parquet in the quarantine folder."""
+    lines = _t(spark, tables_dir, "db_dumps")
+    folder = quarantine_dir or f"{new_work_dir(spark, 'quarantine')}/{table}"
+    dumps.quarantine(lines, table, day).write.mode("append").parquet(folder)
+    return dumps.read_snapshot(lines, table, day)
 
 
 def read_log(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:
@@ -114,6 +122,15 @@ def fact_trade_flow(spark: SparkSession, tables_dir: str, load_day: str = LOAD_D
     return facts.fact_trade_flow(_t(spark, tables_dir, "db_topic"), load_day, day)
 
 
+def trade_flow_merge(spark: SparkSession, tables_dir: str, load_day: str = LOAD_DAY,
+                     day: str = REPORT_DAY) -> DataFrame:
+    """The orders still open before `day`, and its new ones, with the day's payments and finishes applied."""
+    topic = _t(spark, tables_dir, "db_topic")
+    before = stage(facts.fact_trade_flow(topic, load_day, add_days(day, -1)))
+    return warehouse.trade_flow_merge(before.filter(F.col("dt") == OPEN_END), topic, day).join(
+        before.filter(F.col("dt") != OPEN_END).select("id"), "id", "left_anti")
+
+
 def fact_coupon_used(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:
     return facts.fact_coupon_used(_t(spark, tables_dir, "db_topic"), [day])
 
@@ -288,6 +305,13 @@ def order_stats_by_brand(spark: SparkSession, tables_dir: str, day: str = REPORT
     return reports.order_stats_by_brand(one, nd, day)
 
 
+def order_stats_by_brand_exact(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:
+    """The brand report with every order counted once per brand, however many of its SKUs it holds."""
+    lines = _lines(spark, tables_dir, _last_days(day, 30))
+    brands = dims.dim_sku(_t(spark, tables_dir, "db_dumps"), day)
+    return reports.order_stats_by_brand(lines, lines, day, exact_from=(lines, brands))
+
+
 def order_stats_by_category(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:
     one, nd = _brand_inputs(spark, tables_dir, day)
     return reports.order_stats_by_category(one, nd, day)

@@ -268,7 +268,7 @@ def fact_trade_flow(db_topic: DataFrame, load_day: str, last_day: str) -> DataFr
     fin = (
         finishes.join(o, "order_id").filter(F.col("step") >= F.col("o_step"))
         .groupBy("order_id")
-        .agg(F.min_by(F.struct("finish_time", "step"), F.struct("step", "ts", "msg_offset")).alias("_f"))
+        .agg(F.min_by(F.struct("finish_time", "step"), F.struct("step", -F.col("ts"), -F.col("msg_offset"))).alias("_f"))
         .select("order_id", F.col("_f.finish_time").alias("finish_time"), F.col("_f.step").alias("f_step"))
     )
     pay = (

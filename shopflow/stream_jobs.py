@@ -140,6 +140,11 @@ def _dic(spark, d, day=REPORT_DAY):
     return dump_table(_t(spark, d, "db_dumps"), "base_dic", day).select("dic_code", "dic_name")
 
 
+def _mentioning(topic, table):
+    """Messages that may concern a table, so that no others are held to find repeated deliveries."""
+    return topic.filter(F.col("payload").contains(f'"{table}"'))
+
+
 def _deduped_changes(spark, d, tables):
     return shop_changes(_t(spark, d, "db_topic"), tables=tables)
 
@@ -150,7 +155,7 @@ def comment_fact_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
     out = out_dir or new_work_dir(spark, "comments")
     from shopflow.sources.changefeed import parse_change_feed
 
-    src = topics.read_topic(spark, tables_dir, "db_topic")
+    src = _mentioning(topics.read_topic(spark, tables_dir, "db_topic"), "comment_info")
     parsed = parse_change_feed(src.withWatermark("append_time", dedupe_horizon)
                                .dropDuplicatesWithinWatermark(["payload"])).filter(
         (F.col("database") == "shopdb") & F.col("ts").isNotNull())
@@ -166,7 +171,7 @@ def cart_add_stream(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = out_dir or new_work_dir(spark, "cart-adds")
     from shopflow.sources.changefeed import parse_change_feed
 
-    src = topics.read_topic(spark, tables_dir, "db_topic")
+    src = _mentioning(topics.read_topic(spark, tables_dir, "db_topic"), "cart_info")
     parsed = parse_change_feed(src.withWatermark("append_time", dedupe_horizon)
                                .dropDuplicatesWithinWatermark(["payload"])).filter(
         (F.col("database") == "shopdb") & F.col("ts").isNotNull())
@@ -203,10 +208,10 @@ def revision_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def explode_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of search texts that led to a result list, one row per occurrence."""
+    is_search = (F.col("page.last_page_id") == "search") & (F.col("page.item_type") == "keyword")
     raw = _t(spark, tables_dir, "log_topic").filter(F.col("payload").isNotNull())
-    recs = parse_log(dedupe_payloads(raw.select("msg_offset", "payload")))
-    searches = recs.filter((F.col("page.last_page_id") == "search") & (F.col("page.item_type") == "keyword")).select(
-        "msg_offset", F.col("page.item").alias("text"), "ts")
+    found = parse_log(raw).filter(is_search).select("msg_offset", "payload")  # only searches are shuffled
+    searches = parse_log(dedupe_payloads(found)).select("msg_offset", F.col("page.item").alias("text"), "ts")
     return explode_tokens(searches, "text", _t(spark, tables_dir, "keyword_vocab")).select(
         "msg_offset", "token_index", "keyword", "ts")
 
@@ -373,7 +378,7 @@ def cart_add_window_stream(spark: SparkSession, tables_dir: str, out_dir: str |
     from shopflow.streaming.serving import read_serving, run_window_stream
 
     out = out_dir or new_work_dir(spark, "cart-add-window")
-    src = topics.read_topic(spark, tables_dir, "db_topic")
+    src = _mentioning(topics.read_topic(spark, tables_dir, "db_topic"), "cart_info")
     parsed = parse_change_feed(src.withWatermark("append_time", dedupe_horizon)
                                .dropDuplicatesWithinWatermark(["payload"])).filter(
         (F.col("database") == "shopdb") & F.col("ts").isNotNull())

@@ -4,7 +4,8 @@ Each micro-batch finds its first row per key and day (by the given order),
 drops pairs already seen in earlier batches, flags the rest and adds them to
 the seen table. Pairs of days older than `keep_days` before the newest day in
 the batch are dropped from the table, as no later row can belong to them
-once they are that far behind. Outputs are written per batch id, and a
+once they are that far behind. Days after the present one come from wrong
+clocks and don't count as the newest. Outputs are written per batch id, and a
 retried batch whose output is complete is skipped.
 """
 
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.functions.timecols import local_date_of_seconds
 from shopflow.operators.firsts import first_of_day
 from shopflow.sources.storage import list_dirs, path_exists
 
@@ -42,7 +44,8 @@ def first_of_day_writer(spark: SparkSession, out_path: str, keys: list[str], day
             seen_now = seen.unionByName(fresh)
         else:
             seen_now = fresh
-        newest = rows.agg(F.max(day_col)).first()[0]
+        today = local_date_of_seconds(F.unix_timestamp())
+        newest = rows.filter(F.col(day_col) <= today).agg(F.max(day_col)).first()[0]
         if newest is not None:
             horizon = F.date_sub(F.to_date(F.lit(newest)), keep_days).cast("string")
             seen_now = seen_now.filter(F.col(day_col) >= horizon)

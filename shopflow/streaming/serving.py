@@ -28,7 +28,8 @@ def upsert_windows(batch: DataFrame, table_path: str, keys: list[str]) -> None:
     merged = new
     if path_exists(spark, table_path):
         stored = spark.read.schema(new.schema).option("basePath", table_path).parquet(table_path)
-        touched = stored.join(new.select("cur_date").distinct(), "cur_date", "left_semi")
+        days = [r["cur_date"] for r in new.select("cur_date").distinct().collect()]  # few: a batch's windows
+        touched = stored.filter(F.col("cur_date").isin(days))
         same = reduce(lambda a, b: a & b, [touched[k].eqNullSafe(new[k]) for k in keys])
         kept = touched.join(new, same, "left_anti")
         merged = stage(kept.unionByName(new))

@@ -1,7 +1,8 @@
 """Topic sources and sinks for streaming jobs.
 
-A topic is read either from Kafka (`format="kafka"`) or from a folder of
-Parquet files holding `msg_offset`, `append_time` and `payload` columns
+A topic is read either from Kafka (`format="kafka"`) or from Parquet files
+(a file `<name>.parquet`, a folder of that name as Spark writes it, and later
+deliveries `<name>-*.parquet`) holding `msg_offset`, `append_time` and `payload` columns
 (`format="files"`), always from the earliest offset. Null payloads pass
 through; jobs drop them when they fail to parse.
 """
@@ -16,7 +17,7 @@ TOPIC_SCHEMA = "msg_offset bigint, append_time timestamp, payload string"
 
 
 def read_topic(spark: SparkSession, location: str, name: str, format: str = "files",
-               max_files_per_trigger: int = 1, options: dict | None = None) -> DataFrame:
+               max_files_per_trigger: int = 1000, options: dict | None = None) -> DataFrame:
     """Stream a topic as (msg_offset, append_time, payload)."""
     if format == "kafka":
         reader = (spark.readStream.format("kafka").option("subscribe", name)
@@ -25,8 +26,8 @@ def read_topic(spark: SparkSession, location: str, name: str, format: str = "fil
             reader = reader.option(k, v)
         return reader.load().select(F.col("offset").alias("msg_offset"), F.col("timestamp").alias("append_time"),
                                     F.col("value").cast("string").alias("payload"))
-    return (spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", f"{name}*.parquet")
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(location))
+    return (spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(f"{location.rstrip('/')}/{name}{{,-*}}.parquet"))
 
 
 def write_topic(df: DataFrame, path: str, checkpoint: str, key: str | None = None,

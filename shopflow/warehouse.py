@@ -53,11 +53,27 @@ def _partition(spark: SparkSession, warehouse: str, table: str, value: str, sche
     return spark.read.schema(body).parquet(path).withColumn(column, F.lit(value)).select(*schema.names)
 
 
+def _previous(spark: SparkSession, warehouse: str, table: str, day: str, schema: StructType) -> DataFrame:
+    """The day before's partition of a running total; without it totals would start again from zero."""
+    if not storage.path_exists(spark, f"{warehouse}/{table}/dt={day}"):
+        raise FileNotFoundError(f"{table} has no partition for {day}: load that day first")
+    return _partition(spark, warehouse, table, day, schema)
+
+
+def merge_rows(spark: SparkSession, new: DataFrame, warehouse: str, table: str, key: str = "id") -> None:
+    """Add rows to the days they belong to; stored rows of these days stay unless a new one has their key."""
+    new = stage(new)
+    days = [r["dt"] for r in new.select("dt").distinct().collect()]  # the few days that one load touches
+    kept = (_read(spark, f"{warehouse}/{table}", new.schema).filter(F.col("dt").isin(days))
+            .join(new.select(key), key, "left_anti").select(*new.columns))
+    storage.write_partitions(stage(new.unionByName(kept)), f"{warehouse}/{table}", ["dt"])
+
+
 def trade_flow_merge(open_orders: DataFrame, db_topic: DataFrame, day: str) -> DataFrame:
     """Advance the open orders by one day's changes.
 
     New orders of the day join the open ones; the day's payment success (a
-    later one wins) and the day's first finish are applied; orders that
+    later one wins) and the day's last finish are applied; orders that
     finished get their finish day as dt, the rest stay under OPEN.
     """
     ch = shop_changes(db_topic, tables=["order_info", "payment_info", "order_status_log"], days=[day])
@@ -82,7 +98,7 @@ def trade_flow_merge(open_orders: DataFrame, db_topic: DataFrame, day: str) -> D
     fin = ch.filter((F.col("source_table") == "order_status_log") & (F.col("type") == "insert")
                     & (F.col("data")["order_status"] == ORDER_RECEIVED)).groupBy(
         F.col("data")["order_id"].alias("order_id")).agg(
-        F.min_by(F.col("data")["create_time"], F.struct("ts", "msg_offset")).alias("finish_time"))
+        F.max_by(F.col("data")["create_time"], F.struct("ts", "msg_offset")).alias("finish_time"))
     merged = cand.join(pay, "order_id", "left").join(fin, "order_id", "left").select(
         "order_id", "user_id", "province_id", "create_time", "original_total_amount", "activity_reduce_amount",
         "coupon_reduce_amount", "total_amount",
@@ -92,7 +108,7 @@ def trade_flow_merge(open_orders: DataFrame, db_topic: DataFrame, day: str) -> D
 
 
 def initial_load(spark: SparkSession, tables_dir: str, warehouse: str, load_day: str) -> None:
-    """Backfill dimensions, facts and to-date summaries from the initial dump of `load_day`."""
+    """Backfill dimensions, facts, one-day summaries and to-date totals from the initial dump of `load_day`."""
     topic, log, dumps = (read_table(spark, tables_dir, n) for n in ("db_topic", "log_topic", "db_dumps"))
     for name, build in CATALOG_DIMENSIONS.items():
         storage.write_partition(build(dumps, load_day), f"{warehouse}/{name}", load_day)
@@ -117,6 +133,22 @@ def initial_load(spark: SparkSession, tables_dir: str, warehouse: str, load_day:
     storage.write_partition(logins, f"{warehouse}/fact_login", load_day)
     storage.write_partition(sums.user_login_td(logins, load_day), f"{warehouse}/user_login_td", load_day)
 
+    # One-day summaries of all days so far, for the 7- and 30-day figures of the first weeks.
+    def stored(name: str) -> DataFrame:
+        return _read(spark, f"{warehouse}/{name}", history[name].schema)
+
+    sku, province, coupon = (CATALOG_DIMENSIONS[n](dumps, load_day) for n in ("dim_sku", "dim_province", "dim_coupon"))
+    for name, df in {
+        "user_sku_order_1d": sums.user_sku_order_1d(stored("fact_order_detail"), sku),
+        "user_order_1d": sums.user_order_1d(stored("fact_order_detail")),
+        "user_cart_add_1d": sums.user_cart_add_1d(stored("fact_cart_add")),
+        "user_payment_1d": sums.user_payment_1d(stored("fact_payment")),
+        "province_order_1d": sums.province_order_1d(stored("fact_order_detail"), province),
+        "user_coupon_used_1d": sums.user_coupon_used_1d(stored("fact_coupon_used"), coupon),
+        "sku_favor_add_1d": sums.sku_favor_add_1d(stored("fact_favor_add"), sku),
+    }.items():
+        storage.write_partitions(df, f"{warehouse}/{name}", ["dt"])
+
 
 def daily_load(spark: SparkSession, tables_dir: str, warehouse: str, day: str, replace_reports: bool = True) -> None:
     """Advance the warehouse by one day: dimensions, facts, summaries and report histories."""
@@ -144,8 +176,9 @@ def daily_load(spark: SparkSession, tables_dir: str, warehouse: str, day: str, r
     }
     for name, df in built.items():
         storage.write_partition(df, f"{warehouse}/{name}", day)
+    # A use that arrives after midnight belongs to the day before, next to the uses stored there.
     coupon_used = facts.fact_coupon_used(topic, [day])
-    storage.write_partitions(coupon_used, f"{warehouse}/fact_coupon_used", ["dt"])
+    merge_rows(spark, coupon_used, warehouse, "fact_coupon_used")
     schema = {n: df.schema for n, df in built.items()}
     schema["fact_coupon_used"] = coupon_used.schema
     for name in CATALOG_DIMENSIONS:
@@ -154,10 +187,10 @@ def daily_load(spark: SparkSession, tables_dir: str, warehouse: str, day: str, r
     def part(table, value=day):
         return _partition(spark, warehouse, table, value, schema[table])
 
-    # Accumulating snapshot: finished orders move to their finish day, OPEN is always replaced.
+    # Accumulating snapshot: finished orders join those of their finish day, OPEN is always replaced.
     schema["fact_trade_flow"] = facts.fact_trade_flow(topic, day, day).schema
     flow = stage(trade_flow_merge(part("fact_trade_flow", OPEN_END), topic, day))
-    storage.write_partitions(flow.filter(F.col("dt") != OPEN_END), f"{warehouse}/fact_trade_flow", ["dt"])
+    merge_rows(spark, flow.filter(F.col("dt") != OPEN_END), warehouse, "fact_trade_flow")
     storage.write_partition(flow.filter(F.col("dt") == OPEN_END), f"{warehouse}/fact_trade_flow", OPEN_END)
 
     # Summaries.
@@ -191,10 +224,10 @@ def daily_load(spark: SparkSession, tables_dir: str, warehouse: str, day: str, r
     storage.write_partition(prov_nd, f"{warehouse}/province_order_nd", day)
     schema["user_order_td"] = sums.user_order_td(lines, day).schema
     schema["user_login_td"] = sums.user_login_td(part("fact_login"), day).schema
-    storage.write_partition(sums.user_order_td(lines, day, previous=part("user_order_td", prev)),
-                            f"{warehouse}/user_order_td", day)
-    storage.write_partition(sums.user_login_td(part("fact_login"), day, previous=part("user_login_td", prev)),
-                            f"{warehouse}/user_login_td", day)
+    orders_before = _previous(spark, warehouse, "user_order_td", prev, schema["user_order_td"])
+    storage.write_partition(sums.user_order_td(lines, day, orders_before), f"{warehouse}/user_order_td", day)
+    logins_before = _previous(spark, warehouse, "user_login_td", prev, schema["user_login_td"])
+    storage.write_partition(sums.user_login_td(part("fact_login"), day, logins_before), f"{warehouse}/user_login_td", day)
 
     # Reports, each kept as a history with one more day.
     nd = part("user_sku_order_nd")

@@ -1,7 +1,15 @@
 """Initial load plus daily loads on disk equal a recompute, and re-running a day changes nothing."""
 
+import pytest
+from pyspark.sql import functions as F
+
+from compare import spark_rows
 from conftest import data_dir
+from helpers import change, epoch, topic
 from shopflow import jobs, warehouse
+from shopflow.plans import facts
+from shopflow.settings import OPEN_END
+from shopflow.sources import storage
 
 
 def _same(a, b):
@@ -21,3 +29,54 @@ def test_loads_equal_recompute(spark, scratch):
     want = jobs.user_order_td(spark, d, day="2026-03-02")
     td = warehouse._read(spark, f"{wh}/user_order_td", want.schema).filter("dt = '2026-03-02'")
     assert _same(td, want)
+
+
+def test_rerun_day_keeps_all_finished_orders(spark, scratch):
+    """Made-up orders: 1 is opened the day before, 2 on the day itself; both finish on that day."""
+    def order(i, at):
+        return change("order_info", "insert", epoch(at), {"id": i, "user_id": 7, "create_time": at, "total_amount": 5.00})
+
+    def finish(i, at):
+        return change("order_status_log", "insert", epoch(at), {"id": i, "order_id": i, "order_status": "1004", "create_time": at})
+
+    feed = topic(spark, [order(1, "2026-03-01 09:00:00"), order(2, "2026-03-02 09:00:00"),
+                         finish(1, "2026-03-02 10:00:00"), finish(2, "2026-03-02 11:00:00")])
+    opened = warehouse.trade_flow_merge(spark.createDataFrame([], facts.fact_trade_flow(feed, "2026-03-01", "2026-03-01").schema),
+                                        feed, "2026-03-01")
+    path = f"{scratch}/fact_trade_flow"
+    storage.write_partition(opened, path, OPEN_END)
+    for _ in range(2):
+        flow = warehouse.stage(warehouse.trade_flow_merge(
+            warehouse._partition(spark, scratch, "fact_trade_flow", OPEN_END, opened.schema), feed, "2026-03-02"))
+        warehouse.merge_rows(spark, flow.filter(F.col("dt") != OPEN_END), scratch, "fact_trade_flow")
+        storage.write_partition(flow.filter(F.col("dt") == OPEN_END), path, OPEN_END)
+        stored = warehouse._read(spark, path, opened.schema)
+        assert sorted((r.id, r.dt) for r in stored.collect()) == [("1", "2026-03-02"), ("2", "2026-03-02")]
+
+
+def test_late_coupon_use_keeps_the_day_before(spark, scratch):
+    schema = "id string, used_time string, dt string"
+    for rows in ([("1", "a", "2026-03-01"), ("2", "b", "2026-03-01")], [("3", "c", "2026-03-01"), ("2", "later", "2026-03-01")]):
+        warehouse.merge_rows(spark, spark.createDataFrame(rows, schema), scratch, "fact_coupon_used")
+    stored = spark.read.parquet(f"{scratch}/fact_coupon_used")
+    assert sorted((r.id, r.used_time) for r in stored.collect()) == [("1", "a"), ("2", "later"), ("3", "c")]
+
+
+def test_running_totals_need_the_day_before(spark, scratch):
+    with pytest.raises(FileNotFoundError, match="2026-03-04"):
+        warehouse._previous(spark, scratch, "user_order_td", "2026-03-04", spark.range(1).schema)
+
+
+def test_merged_day_and_finished_orders_are_the_whole_snapshot(spark):
+    d = data_dir("sf0.001")
+    merged = jobs.trade_flow_merge(spark, d)
+    before = jobs.fact_trade_flow(spark, d, day="2026-03-30").filter(F.col("dt") != OPEN_END)
+    assert spark_rows(merged.select(before.columns).union(before))[1] == spark_rows(jobs.fact_trade_flow(spark, d))[1]
+
+
+def test_exact_brand_orders_never_exceed_the_summed_ones(spark):
+    d = data_dir("sf0.001")
+    exact = {(r.recent_days, r.tm_id): r for r in jobs.order_stats_by_brand_exact(spark, d).collect()}
+    summed = {(r.recent_days, r.tm_id): r for r in jobs.order_stats_by_brand(spark, d).collect()}
+    assert exact and exact.keys() == summed.keys()
+    assert all(r.order_count <= summed[k].order_count and r.order_user_count == summed[k].order_user_count for k, r in exact.items())
