@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 MARK = "▁"
-#: Distinct units that one Python worker remembers.
-REMEMBERED = 1 << 20
 #: Tokens that a task hands over at once.
 BATCH_TOKENS = 1 << 21
 
@@ -83,11 +81,9 @@ class PieceEncoder:
         plain.name, plain.precompiled_charsmap = "identity", b""
         plain.add_dummy_prefix = plain.remove_extra_whitespaces = False
         self.processor = SentencePieceProcessor(model_proto=proto.SerializeToString())
-        # Where no piece continues over a word's beginning, words can be encoded on their own.
-        apart = self.rules.escape_whitespaces and any(p.piece == MARK for p in proto.pieces) and not any(
-            MARK in p.piece.lstrip(MARK) for p in proto.pieces)
-        self.units = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+" if apart else r"(?s).+")
-        self.known: dict[str, tuple[bytes, bytes]] = {}
+        self.sizes = np.array([1 if p.type == p.BYTE else len(p.piece) for p in proto.pieces], np.int32)
+        # Pieces <0x80> to <0xBF> continue a character that is spelled in bytes.
+        self.continues = np.array([p.type == p.BYTE and 0x80 <= int(p.piece[1:-1], 16) < 0xC0 for p in proto.pieces])
 
     def normalise(self, text: str) -> tuple[str, np.ndarray]:
         """The normalised text and the source byte of each of its characters; one more entry for the end."""
@@ -125,24 +121,16 @@ class PieceEncoder:
             done = int(np.searchsorted(source, source[at] + size))
         return "".join([*texts, text[done:]]), np.concatenate([*sources, source[done:]])
 
-    def _unit(self, unit: str) -> tuple[bytes, bytes]:
-        pieces = self.processor.encode(unit, out_type="proto").pieces
-        ends = np.cumsum([len(p.surface) for p in pieces])
-        both = (np.array([p.id for p in pieces], np.int32).tobytes(), ends.astype(np.int32).tobytes())
-        if len(self.known) < REMEMBERED:
-            self.known[unit] = both
-        return both
-
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids, and the source bytes where the pieces begin, followed by the end of the last."""
         normal, source = self.normalise(text)
-        units = self.units.findall(normal)
-        found = [self.known.get(u) or self._unit(u) for u in units]
-        ids = np.frombuffer(b"".join([f[0] for f in found]), np.int32)
-        ends = np.frombuffer(b"".join([f[1] for f in found]), np.int32)
-        before = np.cumsum([0, *map(len, units)])[:-1]
-        ends = ends + np.repeat(before, [len(f[0]) // 4 for f in found])
-        return ids, source[np.concatenate([[0], ends]).astype(np.int64)]
+        ids = np.array(self.processor.encode(normal), np.int32)
+        if self.processor.unk_id() in ids:  # stands for any number of characters
+            sizes = [len(p.surface) for p in self.processor.encode(normal, out_type="proto").pieces]
+        else:
+            sizes = self.sizes[ids]
+            sizes[:-1][self.continues[ids[1:]]] = 0  # the character counts for its last byte
+        return ids, source[np.cumsum(np.concatenate([[0], sizes]))]
 
 
 @lru_cache(maxsize=2)
