@@ -194,8 +194,9 @@ def order_detail_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payment_success_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines of successful payments; a line that was sent again counts as it was sent last."""
     pays = _deduped_changes(spark, tables_dir, ["payment_info"])
-    return facts.payment_success_rows(pays, _line_rows(spark, tables_dir), _dic(spark, tables_dir))
+    return facts.payment_success_rows(pays, order_detail_stream(spark, tables_dir), _dic(spark, tables_dir))
 
 
 def first_of_day_flags(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -100,11 +100,14 @@ line_rows AS (
   LEFT JOIN sa ON sl.id = sa.id AND sa.ts BETWEEN sl.ts - 5 AND sl.ts + 5
   LEFT JOIN sc ON sl.id = sc.id AND sc.ts BETWEEN sl.ts - 5 AND sl.ts + 5)"""
 
-ORDER_DETAIL_STREAM = f"""WITH {CHANGES}, {LINE_ROWS}
-SELECT * EXCLUDE (msg_offset) FROM line_rows
+LATEST_LINES = """SELECT * EXCLUDE (msg_offset) FROM line_rows
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts DESC, msg_offset DESC) = 1"""
 
+ORDER_DETAIL_STREAM = f"""WITH {CHANGES}, {LINE_ROWS}
+{LATEST_LINES}"""
+
 PAYMENT_SUCCESS_STREAM = f"""WITH {CHANGES}, {LINE_ROWS}, {dump('base_dic', D, 'dic')},
+latest_lines AS ({LATEST_LINES}),
 pays AS (
   SELECT {d('order_id')} AS order_id, {d('payment_type')} AS payment_type_code, {d('callback_time')} AS callback_time,
          ts AS p_ts
@@ -116,7 +119,7 @@ SELECT l.id AS order_detail_id, l.order_id, l.user_id, l.sku_id, l.sku_name, l.p
        coalesce(l.split_activity_amount, 0)::DECIMAL(16,2) AS split_activity_amount,
        coalesce(l.split_coupon_amount, 0)::DECIMAL(16,2) AS split_coupon_amount,
        coalesce(l.split_total_amount, 0)::DECIMAL(16,2) AS split_payment_amount, p.p_ts AS ts
-FROM pays p JOIN line_rows l ON l.order_id = p.order_id AND l.ts BETWEEN p.p_ts - 900 AND p.p_ts + 5
+FROM pays p JOIN latest_lines l ON l.order_id = p.order_id AND l.ts BETWEEN p.p_ts - 900 AND p.p_ts + 5
 LEFT JOIN dic ON p.payment_type_code = dic.dic_code"""
 
 RAW_LINE_DELTAS = f"""

@@ -83,6 +83,20 @@ def test_sku_window_adds_up_only_the_differences_of_a_revised_line(spark):
     assert [(r.sku_id, str(r.order_amount)) for r in got] == [("3", "12.00")]
 
 
+def test_payment_takes_a_revised_line_once(spark, scratch):
+    """A made-up line is sent with 10.00, then again with 12.00, and paid a minute later."""
+    at = epoch("2026-03-31 10:00:00")
+    line = {"id": 1, "order_id": 5, "sku_id": 3, "sku_num": 1}
+    feed = [change("order_info", "insert", at, {"id": 5, "user_id": 2, "province_id": 9}),
+            *[change("order_detail", "insert", at + i, line | {"split_total_amount": amount}) for i, amount in enumerate((10.00, 12.00))],
+            change("payment_info", "update", at + 60, {"id": 7, "order_id": 5, "payment_type": "1101", "payment_status": "1602"},
+                   {"payment_status": "1601"})]
+    topic(spark, feed).write.parquet(f"{scratch}/db_topic.parquet")
+    spark.createDataFrame([], "source_table string, dt string, line string").write.parquet(f"{scratch}/db_dumps.parquet")
+    got = stream_jobs.payment_success_stream(spark, scratch).collect()
+    assert [(r.order_detail_id, str(r.split_payment_amount)) for r in got] == [("1", "12.00")]
+
+
 def test_malformed_dump_lines_are_stored(spark, scratch):
     dumps = spark.createDataFrame([("promotion_refer", "2026-03-31", "1\tname\t\t"), ("promotion_refer", "2026-03-31", "2\tstray\ttab\t\t")],
                                   "source_table string, dt string, line string")
