@@ -20,6 +20,7 @@ from shopflow.sources.behaviorlog import parse_log
 from shopflow.sources.changefeed import dedupe_payloads, fields, shop_changes
 from shopflow.sources.dumps import dump_table
 from shopflow.streaming import behavior, changes, facts, topics, windows
+from shopflow.streaming.clock import with_clock
 from shopflow.functions.keywords import explode_tokens
 
 
@@ -284,13 +285,14 @@ def keyword_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | N
     src = topics.read_topic(spark, tables_dir, "log_topic").filter(F.col("payload").isNotNull())
     recs = parse_log(src).filter(F.col("ts").isNotNull())
     # One event-time watermark serves both the duplicate drop and the window.
-    recs = (recs.withColumn("et", F.timestamp_millis("ts")).withWatermark("et", f"{delay_seconds} seconds")
-            .dropDuplicatesWithinWatermark(["payload"]))
+    clock = f"{out}/clock"
+    recs = (with_clock(recs.withColumn("et", F.timestamp_millis("ts")), "et", clock)
+            .withWatermark("et", f"{delay_seconds} seconds").dropDuplicatesWithinWatermark(["payload"]))
     searches = recs.filter((F.col("page.last_page_id") == "search") & (F.col("page.item_type") == "keyword")).select(
         "msg_offset", F.col("page.item").alias("text"), "ts", "et")
     tokens = explode_tokens(searches, "text", _t(spark, tables_dir, "keyword_vocab"))
     run_window_stream(tokens, seconds_of_millis("ts"), ["keyword"], [F.count(F.lit(1)).alias("keyword_count")],
-                      delay_seconds, f"{out}/serving", f"{out}/checkpoint", event_time="et")
+                      delay_seconds, f"{out}/serving", f"{out}/checkpoint", event_time="et", clock=clock)
     return read_serving(spark, f"{out}/serving", KEYWORD_SERVING)
 
 
@@ -308,7 +310,7 @@ def register_window_stream(spark: SparkSession, tables_dir: str, out_dir: str |
                                         timeline).filter(F.col("sink_table") == sink_table)
     sec = epoch_seconds_of_local_text(F.col("data")["create_time"])
     run_window_stream(routed.filter(sec.isNotNull()), sec, [], [F.count(F.lit(1)).alias("register_ct")],
-                      delay_seconds, f"{out}/serving", f"{out}/checkpoint")
+                      delay_seconds, f"{out}/serving", f"{out}/checkpoint", clock=f"{out}/clock")
     return read_serving(spark, f"{out}/serving", REGISTER_SERVING)
 
 
@@ -320,7 +322,8 @@ def order_detail_stream_run(spark: SparkSession, tables_dir: str, out_dir: str |
     parsed change stream; identical deliveries are dropped within it, and the
     joins are bounded to `bound_seconds` either way, so join state is dropped
     once the watermark passes the bound. Rows arriving later than the
-    watermark are dropped, as any stream does. Returns every emitted row (the
+    watermark are dropped, as any stream does. When the input is read it counts as ended,
+    so that lines without a promotion or coupon don't stay in state. Returns every emitted row (the
     messages of the line-keyed upsert topic).
     """
     from pyspark.sql import functions as F
@@ -331,8 +334,9 @@ def order_detail_stream_run(spark: SparkSession, tables_dir: str, out_dir: str |
     parsed = parse_change_feed(topics.read_topic(spark, tables_dir, "db_topic")).filter(
         (F.col("database") == "shopdb") & F.col("ts").isNotNull() & (F.col("type") == "insert")
         & F.col("source_table").isin("order_detail", "order_info", "order_detail_activity", "order_detail_coupon"))
-    ch = (parsed.withColumn("et", F.timestamp_seconds("ts")).withWatermark("et", f"{delay_seconds} seconds")
-          .dropDuplicatesWithinWatermark(["payload"]))
+    clock = f"{out}/clock"
+    ch = (with_clock(parsed.withColumn("et", F.timestamp_seconds("ts")), "et", clock)
+          .withWatermark("et", f"{delay_seconds} seconds").dropDuplicatesWithinWatermark(["payload"]))
 
     def side(table):
         return ch.filter(F.col("source_table") == table)
@@ -355,7 +359,7 @@ def order_detail_stream_run(spark: SparkSession, tables_dir: str, out_dir: str |
     j = j.join(cpn, (F.col("id") == F.col("c_id")) & near("c_time"), "leftOuter")
     rows = j.select(*facts.LINE_COLUMNS, "user_id", "province_id", "activity_id", "activity_rule_id", "coupon_id",
                     "ts", "msg_offset")
-    topics.run_to_files(rows, f"{out}/data", f"{out}/checkpoint")
+    topics.run_to_files(rows, f"{out}/data", f"{out}/checkpoint", clock=clock)
     return spark.read.parquet(f"{out}/data")
 
 
@@ -391,7 +395,7 @@ def cart_add_window_stream(spark: SparkSession, tables_dir: str, out_dir: str |
              .option("pathGlobFilter", "*.parquet").parquet(f"{out}/flags/rows"))
     run_window_stream(flags.filter(F.col("is_first") == 1), F.col("ts"), [],
                       [F.count(F.lit(1)).alias("cart_add_uu_ct")], delay_seconds, f"{out}/serving",
-                      f"{out}/checkpoint-window")
+                      f"{out}/checkpoint-window", clock=f"{out}/clock")
     return read_serving(spark, f"{out}/serving", CART_WINDOW_SERVING)
 
 
@@ -434,7 +438,7 @@ def traffic_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | N
                       [F.sum("is_first").cast("bigint").alias("uv_ct"),
                        F.count_if(is_blank(F.col("last_page_id"))).alias("sv_ct"),
                        F.count(F.lit(1)).alias("pv_ct"), F.sum("during_time").alias("dur_sum")],
-                      delay_seconds, f"{out}/serving", f"{out}/checkpoint-window")
+                      delay_seconds, f"{out}/serving", f"{out}/checkpoint-window", clock=f"{out}/clock")
     return read_serving(spark, f"{out}/serving", TRAFFIC_SERVING)
 
 
@@ -467,5 +471,5 @@ def home_detail_window_stream(spark: SparkSession, tables_dir: str, out_dir: str
     run_window_stream(flagged, seconds_of_millis("ts"), [], [
         F.count_if(F.col("page_id") == "home").alias("home_uv_ct"),
         F.count_if(F.col("page_id") == "good_detail").alias("good_detail_uv_ct")],
-        delay_seconds, f"{out}/serving", f"{out}/checkpoint-window")
+        delay_seconds, f"{out}/serving", f"{out}/checkpoint-window", clock=f"{out}/clock")
     return read_serving(spark, f"{out}/serving", HOME_DETAIL_SERVING)

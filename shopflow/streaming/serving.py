@@ -10,6 +10,7 @@ retried batch writes the same rows again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from shopflow.operators.windows import stream_tumbling
 from shopflow.scratch import stage
 from shopflow.sources.storage import path_exists, write_partitions
+from shopflow.streaming.clock import with_clock
 from shopflow.streaming.topics import run_foreach_batch
 
 
@@ -37,15 +39,27 @@ def upsert_windows(batch: DataFrame, table_path: str, keys: list[str]) -> None:
 
 
 def run_window_stream(rows: DataFrame, sec, keys: list[str], measures: list, delay_seconds: int,
-                      table_path: str, checkpoint: str, event_time: str | None = None) -> None:
+                      table_path: str, checkpoint: str, event_time: str | None = None, clock: str | None = None,
+                      complete: Callable[[DataFrame], DataFrame] = lambda windows: windows) -> None:
     """Aggregate a stream in 10-second event-time windows and upsert each closed window once.
 
     Windows are emitted once the watermark (latest event time minus the
     delay) passes their end; rows arriving for a closed window are dropped.
+    With a `clock` the input counts as ended once it is read, and the last
+    windows are emitted too; rows then need a `msg_offset`. `complete` may add columns to
+    the closed windows, such as names.
     """
+    if event_time is None:
+        event_time = "event_time"
+        rows = with_clock(rows.withColumn(event_time, F.timestamp_seconds(sec)), event_time, clock).withWatermark(
+            event_time, f"{delay_seconds} seconds")
+    if clock is not None:
+        measures = [*measures, F.count("msg_offset").alias("_rows")]  # none in a window that only the clock fell into
     agg = stream_tumbling(rows, sec, keys, measures, delay_seconds, event_time=event_time)
+    if clock is not None:
+        agg = agg.filter("_rows > 0").drop("_rows")
     key_cols = ["stt", "edt", "cur_date", *keys]
-    run_foreach_batch(agg, lambda b, _id: upsert_windows(b, table_path, key_cols), checkpoint)
+    run_foreach_batch(agg, lambda b, _id: upsert_windows(complete(b), table_path, key_cols), checkpoint, clock)
 
 
 def read_serving(spark, table_path: str, schema: str) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopflow.streaming.clock import drain
+
 TOPIC_SCHEMA = "msg_offset bigint, append_time timestamp, payload string"
 
 
@@ -49,19 +51,19 @@ def write_routed(df: DataFrame, path: str, checkpoint: str, sink_column: str = "
     return (w.trigger(availableNow=True) if trigger_once else w).start(path)
 
 
-def run_to_files(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None) -> None:
+def run_to_files(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
+                 clock: str | None = None) -> None:
     """Run a streaming DataFrame until its input is drained, appending to Parquet files."""
     w = df.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    q = w.trigger(availableNow=True).start(path)
-    q.awaitTermination()
+    drain(lambda: w.trigger(availableNow=True).start(path), clock)
 
 
-def run_foreach_batch(df: DataFrame, func, checkpoint: str) -> None:
+def run_foreach_batch(df: DataFrame, func, checkpoint: str, clock: str | None = None) -> None:
     """Run a streaming DataFrame until drained, handing each micro-batch to `func(batch, batch_id)`."""
-    q = df.writeStream.foreachBatch(func).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+    w = df.writeStream.foreachBatch(func).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    drain(w.start, clock)
 
 
 def upsert_changelog(changelog: DataFrame, key: str, order: list[str]) -> DataFrame:
