@@ -12,16 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.functions.keywords import explode_tokens
+from shopflow.functions.timecols import (
+    epoch_seconds_of_local_text, local_date_of_millis, local_date_of_seconds, seconds_of_millis)
 from shopflow.jobs import REPORT_DAY, _t
 from shopflow.operators.changelog import compact
 from shopflow.plans import dimensions as dims
 from shopflow.scratch import new_work_dir
-from shopflow.sources.behaviorlog import parse_log
-from shopflow.sources.changefeed import dedupe_payloads, fields, shop_changes
+from shopflow.sources.behaviorlog import is_blank, parse_log
+from shopflow.sources.changefeed import dedupe_payloads, fields, parse_change_feed, shop_changes
 from shopflow.sources.dumps import dump_table
 from shopflow.streaming import behavior, changes, facts, topics, windows
 from shopflow.streaming.clock import with_clock
-from shopflow.functions.keywords import explode_tokens
+from shopflow.streaming.firsts import first_of_day_writer
+from shopflow.streaming.serving import read_serving, run_window_stream
 
 
 # ------------------------------------------------------------------ change feed
@@ -154,8 +158,6 @@ def comment_fact_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
                         dedupe_horizon: str = "1 day") -> DataFrame:
     """Stream new comments (identical deliveries within the horizon once) with the rating name."""
     out = out_dir or new_work_dir(spark, "comments")
-    from shopflow.sources.changefeed import parse_change_feed
-
     src = _mentioning(topics.read_topic(spark, tables_dir, "db_topic"), "comment_info")
     parsed = parse_change_feed(src.withWatermark("append_time", dedupe_horizon)
                                .dropDuplicatesWithinWatermark(["payload"])).filter(
@@ -170,8 +172,6 @@ def cart_add_stream(spark: SparkSession, tables_dir: str, out_dir: str | None =
                     dedupe_horizon: str = "1 day") -> DataFrame:
     """Stream cart additions (identical deliveries within the horizon once)."""
     out = out_dir or new_work_dir(spark, "cart-adds")
-    from shopflow.sources.changefeed import parse_change_feed
-
     src = _mentioning(topics.read_topic(spark, tables_dir, "db_topic"), "cart_info")
     parsed = parse_change_feed(src.withWatermark("append_time", dedupe_horizon)
                                .dropDuplicatesWithinWatermark(["payload"])).filter(
@@ -276,11 +276,6 @@ REGISTER_SERVING = "stt string, edt string, register_ct bigint, cur_date string"
 def keyword_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                           delay_seconds: int = 10) -> DataFrame:
     """Keyword counts per 10-second window as a watermarked stream upserted into a serving table."""
-    from pyspark.sql import functions as F
-
-    from shopflow.functions.timecols import seconds_of_millis
-    from shopflow.streaming.serving import read_serving, run_window_stream
-
     out = out_dir or new_work_dir(spark, "keyword-window")
     src = topics.read_topic(spark, tables_dir, "log_topic").filter(F.col("payload").isNotNull())
     recs = parse_log(src).filter(F.col("ts").isNotNull())
@@ -299,11 +294,6 @@ def keyword_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | N
 def register_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            sink_table: str = "fact_user_register", delay_seconds: int = 3) -> DataFrame:
     """Registrations per 10-second window of registration time, as a watermarked stream."""
-    from pyspark.sql import functions as F
-
-    from shopflow.functions.timecols import epoch_seconds_of_local_text
-    from shopflow.streaming.serving import read_serving, run_window_stream
-
     out = out_dir or new_work_dir(spark, "register-window")
     timeline = changes.rule_timeline(_t(spark, tables_dir, "rule_changes"))
     routed = changes.route_fact_changes(changes.clean_changes(topics.read_topic(spark, tables_dir, "db_topic")),
@@ -326,10 +316,6 @@ def order_detail_stream_run(spark: SparkSession, tables_dir: str, out_dir: str |
     so that lines without a promotion or coupon don't stay in state. Returns every emitted row (the
     messages of the line-keyed upsert topic).
     """
-    from pyspark.sql import functions as F
-
-    from shopflow.sources.changefeed import parse_change_feed
-
     out = out_dir or new_work_dir(spark, "order-lines")
     parsed = parse_change_feed(topics.read_topic(spark, tables_dir, "db_topic")).filter(
         (F.col("database") == "shopdb") & F.col("ts").isNotNull() & (F.col("type") == "insert")
@@ -375,13 +361,6 @@ def cart_add_window_stream(spark: SparkSession, tables_dir: str, out_dir: str |
     against the stored seen pairs and writes the flags to a topic folder; the
     second windows that topic with a watermark and upserts the serving table.
     """
-    from pyspark.sql import functions as F
-
-    from shopflow.functions.timecols import local_date_of_seconds
-    from shopflow.sources.changefeed import parse_change_feed
-    from shopflow.streaming.firsts import first_of_day_writer
-    from shopflow.streaming.serving import read_serving, run_window_stream
-
     out = out_dir or new_work_dir(spark, "cart-add-window")
     src = _mentioning(topics.read_topic(spark, tables_dir, "db_topic"), "cart_info")
     parsed = parse_change_feed(src.withWatermark("append_time", dedupe_horizon)
@@ -411,13 +390,6 @@ def traffic_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | N
     device's first page view of the day against the stored seen pairs; a
     third windows the flagged views with a watermark into the serving table.
     """
-    from pyspark.sql import functions as F
-
-    from shopflow.functions.timecols import local_date_of_millis, seconds_of_millis
-    from shopflow.sources.behaviorlog import is_blank
-    from shopflow.streaming.firsts import first_of_day_writer
-    from shopflow.streaming.serving import read_serving, run_window_stream
-
     out = out_dir or new_work_dir(spark, "traffic-window")
     topics.run_foreach_batch(topics.read_topic(spark, tables_dir, "log_topic"),
                              behavior.log_batch_writer(spark, f"{out}/log"), f"{out}/checkpoint-log")
@@ -448,12 +420,6 @@ HOME_DETAIL_SERVING = "stt string, edt string, home_uv_ct bigint, good_detail_uv
 def home_detail_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                               delay_seconds: int = 3) -> DataFrame:
     """First home and product-detail views of the day per 10-second window, as three linked streams."""
-    from pyspark.sql import functions as F
-
-    from shopflow.functions.timecols import local_date_of_millis, seconds_of_millis
-    from shopflow.streaming.firsts import first_of_day_writer
-    from shopflow.streaming.serving import read_serving, run_window_stream
-
     out = out_dir or new_work_dir(spark, "home-detail-window")
     topics.run_foreach_batch(topics.read_topic(spark, tables_dir, "log_topic"),
                              behavior.log_batch_writer(spark, f"{out}/log"), f"{out}/checkpoint-log")

@@ -69,23 +69,32 @@ def latest_line_rows(rows: DataFrame) -> DataFrame:
         "id", *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
-def payment_success_rows(changes: DataFrame, lines: DataFrame, dic: DataFrame, before_seconds: int = 900,
-                         after_seconds: int = 5) -> DataFrame:
-    """Order lines of payments turning successful, lines timed in [pay - before, pay + after]."""
-    pays = payment_successes(changes).select(
+def payment_rows(changes: DataFrame) -> DataFrame:
+    """Payments turning successful: p_order_id, payment_type_code, callback_time, p_ts."""
+    return payment_successes(changes).select(
         F.col("data")["order_id"].alias("p_order_id"), F.col("data")["payment_type"].alias("payment_type_code"),
         F.col("data")["callback_time"].alias("callback_time"), F.col("ts").alias("p_ts"))
+
+
+def paid_line_rows(joined: DataFrame, dic: DataFrame, *more: str) -> DataFrame:
+    """The columns of paid order lines, from payments joined to lines, with the payment type's name."""
     names = dic.select(F.col("dic_code").alias("payment_type_code"), F.col("dic_name").alias("payment_type_name"))
-    j = pays.join(lines, (lines["order_id"] == pays["p_order_id"])
-                  & lines["ts"].between(F.col("p_ts") - before_seconds, F.col("p_ts") + after_seconds))
     zero = F.lit(0).cast(MONEY)
-    return j.join(names, "payment_type_code", "left").select(
+    return joined.join(names, "payment_type_code", "left").select(
         F.col("id").alias("order_detail_id"), "order_id", "user_id", "sku_id", "sku_name", "province_id",
         "activity_id", "activity_rule_id", "coupon_id", "payment_type_code", "payment_type_name", "callback_time",
         "sku_num", original_amount().alias("split_original_amount"),
         F.coalesce("split_activity_amount", zero).alias("split_activity_amount"),
         F.coalesce("split_coupon_amount", zero).alias("split_coupon_amount"),
-        F.coalesce("split_total_amount", zero).alias("split_payment_amount"), F.col("p_ts").alias("ts"))
+        F.coalesce("split_total_amount", zero).alias("split_payment_amount"), F.col("p_ts").alias("ts"), *more)
+
+
+def payment_success_rows(changes: DataFrame, lines: DataFrame, dic: DataFrame, before_seconds: int = 900,
+                         after_seconds: int = 5) -> DataFrame:
+    """Order lines of payments turning successful, lines timed in [pay - before, pay + after]."""
+    pays = payment_rows(changes)
+    near = lines["ts"].between(F.col("p_ts") - before_seconds, F.col("p_ts") + after_seconds)
+    return paid_line_rows(pays.join(lines, (lines["order_id"] == pays["p_order_id"]) & near), dic)
 
 
 def first_cart_add_flags(cart_rows: DataFrame) -> DataFrame:

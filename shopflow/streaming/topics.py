@@ -42,15 +42,6 @@ def write_topic(df: DataFrame, path: str, checkpoint: str, key: str | None = Non
     return (w.trigger(availableNow=True) if trigger_once else w).start(path)
 
 
-def write_routed(df: DataFrame, path: str, checkpoint: str, sink_column: str = "sink_table",
-                 trigger_once: bool = True) -> StreamingQuery:
-    """Append rows to one topic per row: folder `topic=topic_<sink_table>`."""
-    out = df.withColumn("topic", F.concat(F.lit("topic_"), F.col(sink_column)))
-    w = (out.writeStream.format("parquet").option("checkpointLocation", checkpoint).partitionBy("topic")
-         .outputMode("append"))
-    return (w.trigger(availableNow=True) if trigger_once else w).start(path)
-
-
 def run_to_files(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
                  clock: str | None = None) -> None:
     """Run a streaming DataFrame until its input is drained, appending to Parquet files."""

@@ -1,14 +1,16 @@
 """Streaming jobs: restarts neither lose nor repeat rows, and streams equal their batch definitions."""
 
 import os
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
 from conftest import data_dir
 from helpers import change, epoch, log_record, topic
-from shopflow import stream_jobs
-from shopflow.streaming import behavior, changes, topics
+from shopflow import linked_streams, stream_jobs
+from shopflow.streaming import behavior, changes, keyed, topics
 
 T = epoch("2026-03-31 10:00:00")
 
@@ -85,62 +87,54 @@ def test_sample_streams_equal_batch(spark):
     assert spark_rows(clean)[1] == spark_rows(again.select(clean.columns))[1]
 
 
-def test_order_line_stream_join_equals_batch_once_the_watermark_passes(spark, scratch):
-    import shutil
-
-    from helpers import change
-
-    d = data_dir("sf0.001")
-    shutil.copy(f"{d}/db_topic.parquet", f"{scratch}/db_topic.parquet")
-    # A made-up order far in the future moves the watermark past every held left-join row.
-    far = topic(spark, [change("order_info", "insert", epoch("2026-12-31 00:00:00"), {"id": -1})], 10**9)
-    far.toPandas().to_parquet(f"{scratch}/db_topic-later.parquet", index=False, coerce_timestamps="us")
-    os.utime(f"{scratch}/db_topic-later.parquet", (4_000_000_000, 4_000_000_000))
-    streamed = stream_jobs.order_detail_stream_run(spark, scratch, out_dir=f"{scratch}/out")
-    batch = stream_jobs._line_rows(spark, d)
-    assert spark_rows(streamed.select(batch.columns))[1] == spark_rows(batch)[1]
-
-
-def test_cart_window_streams_equal_batch_once_the_watermark_passes(spark, scratch):
-    import shutil
-
-    from helpers import change
-
-    d = data_dir("sf0.001")
-    shutil.copy(f"{d}/db_topic.parquet", f"{scratch}/db_topic.parquet")
-    # A made-up cart addition far in the future closes every earlier window.
-    far = topic(spark, [change("cart_info", "insert", epoch("2026-12-31 00:00:00"),
-                               {"id": -1, "user_id": -1, "sku_num": 1})], 10**9)
-    far.toPandas().to_parquet(f"{scratch}/db_topic-later.parquet", index=False, coerce_timestamps="us")
-    os.utime(f"{scratch}/db_topic-later.parquet", (4_000_000_000, 4_000_000_000))
-    streamed = stream_jobs.cart_add_window_stream(spark, scratch, out_dir=f"{scratch}/out")
-    batch = stream_jobs.cart_add_window(spark, d)
-    assert spark_rows(streamed.select(batch.columns))[1] == spark_rows(batch)[1]
-
-
-def test_traffic_window_streams_equal_batch_once_the_watermark_passes(spark, scratch):
-    import shutil
-
-    d = data_dir("sf0.001")
-    shutil.copy(f"{d}/log_topic.parquet", f"{scratch}/log_topic.parquet")
-    # A made-up page view far in the future closes every earlier window.
-    far = topic(spark, [log_record("mid_far", epoch("2026-12-31 00:00:00") * 1000)], 10**9)
-    far.toPandas().to_parquet(f"{scratch}/log_topic-later.parquet", index=False, coerce_timestamps="us")
-    os.utime(f"{scratch}/log_topic-later.parquet", (4_000_000_000, 4_000_000_000))
-    streamed = stream_jobs.traffic_window_stream(spark, scratch, out_dir=f"{scratch}/out")
-    batch = stream_jobs.traffic_window(spark, d)
-    assert spark_rows(streamed.select(batch.columns))[1] == spark_rows(batch)[1]
-
-
-def test_home_detail_window_streams_equal_batch_once_the_watermark_passes(spark, scratch):
-    import shutil
-
+@pytest.mark.parametrize("stream, batch", [
+    (stream_jobs.order_detail_stream_run, stream_jobs._line_rows),
+    (stream_jobs.keyword_window_stream, stream_jobs.keyword_window),
+    (stream_jobs.register_window_stream, stream_jobs.register_window),
+    (stream_jobs.cart_add_window_stream, stream_jobs.cart_add_window),
+    (stream_jobs.traffic_window_stream, stream_jobs.traffic_window),
+    (stream_jobs.home_detail_window_stream, stream_jobs.home_detail_window),
+    (linked_streams.login_window_stream, stream_jobs.login_window),
+    (linked_streams.sku_order_window_stream, stream_jobs.sku_order_window),
+    (linked_streams.province_order_window_stream, stream_jobs.province_order_window),
+    (linked_streams.payment_success_stream_run, stream_jobs.payment_success_stream),
+], ids=lambda job: job.__name__)
+def test_stream_over_ended_input_has_all_rows_of_the_batch_form(spark, stream, batch):
     d = data_dir("sf0.001")
-    shutil.copy(f"{d}/log_topic.parquet", f"{scratch}/log_topic.parquet")
-    # A made-up home view far in the future closes every earlier window.
-    far = topic(spark, [log_record("mid_far", epoch("2026-12-31 00:00:00") * 1000)], 10**9)
-    far.toPandas().to_parquet(f"{scratch}/log_topic-later.parquet", index=False, coerce_timestamps="us")
-    os.utime(f"{scratch}/log_topic-later.parquet", (4_000_000_000, 4_000_000_000))
-    streamed = stream_jobs.home_detail_window_stream(spark, scratch, out_dir=f"{scratch}/out")
-    batch = stream_jobs.home_detail_window(spark, d)
-    assert spark_rows(streamed.select(batch.columns))[1] == spark_rows(batch)[1]
+    want = batch(spark, d)
+    rows = spark_rows(want)[1]
+    assert rows and spark_rows(stream(spark, d).select(want.columns))[1] == rows
+
+
+def _run_in_batches(spark, scratch, schema, batches, transform):
+    """Write each list of made-up rows as one more file and run the stream again from its checkpoint."""
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        source = spark.readStream.schema(schema).parquet(f"{scratch}/in")
+        topics.run_to_files(transform(source), f"{scratch}/out", f"{scratch}/cp")
+    return spark.read.parquet(f"{scratch}/out").collect()
+
+
+def test_first_logins_remember_the_last_day_over_restarts(spark, scratch):
+    batches = [[(1, 500, "u", "2026-03-01"), (2, 400, "u", "2026-03-01")],
+               [(3, 600, "u", "2026-03-01"), (4, 700, "u", "2026-03-09"), (5, 100, "v", "2026-03-09")],
+               [(6, 800, "u", "2026-03-16"), (7, 1, "u", "2026-03-02")]]
+    got = _run_in_batches(spark, scratch, "msg_offset bigint, ts bigint, uid string, day string", batches, keyed.first_logins)
+    assert sorted((r.msg_offset, r.uid, r.back) for r in got) == [(2, "u", 0), (4, "u", 1), (5, "v", 0), (6, "u", 0)]
+
+
+def test_line_deltas_add_up_over_restarts(spark, scratch):
+    schema = ("id string, sku_id string, province_id string, order_id string, ts bigint, msg_offset bigint, sku_num bigint, "
+              "order_price decimal(16,2), split_total_amount decimal(16,2), split_activity_amount decimal(16,2), "
+              "split_coupon_amount decimal(16,2)")
+
+    def line(offset, ts, total, id_="a"):
+        return (id_, "s", "p", "o", T + ts, offset, 2, Decimal(total), Decimal(total), None, Decimal("0.10"))
+
+    # Line a is revised twice within 30 seconds, then sent again much later.
+    batches = [[line(1, 0, "5.25"), line(2, 1, "7.00"), line(3, 0, "1.00", "b")], [line(4, 20, "6.00")], [line(5, 200, "6.00")]]
+    got = _run_in_batches(spark, scratch, schema, batches, lambda rows: keyed.line_deltas(
+        rows.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", "30 seconds")))
+    assert sorted((r.msg_offset, str(r.total_delta), str(r.original_delta), str(r.coupon_delta)) for r in got) == [
+        (1, "5.25", "10.50", "0.10"), (2, "1.75", "3.50", "0.00"), (3, "1.00", "2.00", "0.10"),
+        (4, "-1.00", "-2.00", "0.00"), (5, "6.00", "12.00", "0.10")]
