@@ -10,6 +10,9 @@ overwrites the folder it is reading.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,9 +24,10 @@ from shopflow.plans import reports
 from shopflow.plans import summaries as sums
 from shopflow.plans.facts import latest_by_key, payment_successes, trade_flow_rows
 from shopflow.scratch import stage
-from shopflow.settings import OPEN_END, ORDER_RECEIVED, PAYMENT_SUCCESS
+from shopflow.settings import LOCAL_OFFSET_SECONDS, OPEN_END, ORDER_RECEIVED, PAYMENT_SUCCESS
 from shopflow.sources import storage
 from shopflow.sources.changefeed import fields, shop_changes
+from shopflow.sources.ingest import read_landed_changes, read_landed_log
 from shopflow.tables import read_table
 
 CATALOG_DIMENSIONS = {
@@ -150,19 +154,51 @@ def initial_load(spark: SparkSession, tables_dir: str, warehouse: str, load_day:
         storage.write_partitions(df, f"{warehouse}/{name}", ["dt"])
 
 
-def daily_load(spark: SparkSession, tables_dir: str, warehouse: str, day: str, replace_reports: bool = True) -> None:
-    """Advance the warehouse by one day: dimensions, facts, summaries and report histories."""
-    topic, log, dumps = (read_table(spark, tables_dir, n) for n in ("db_topic", "log_topic", "db_dumps"))
+def yesterday() -> str:
+    """The shop's last complete day."""
+    return (datetime.now(timezone(timedelta(seconds=LOCAL_OFFSET_SECONDS))) - timedelta(days=1)).date().isoformat()
+
+
+def landed_days(spark: SparkSession, landing: str, days: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The changes and the behaviour log that landed for some days; no other day's folder is read."""
+    landed = (read_landed_changes(spark, f"{landing}/changes"), read_landed_log(spark, f"{landing}/log"))
+    changes, log = (rows.filter(F.col("dt").isin(days)).select("msg_offset", "payload") for rows in landed)
+    return changes, log
+
+
+def daily_load(spark: SparkSession, tables_dir: str, warehouse: str, day: str | None = None, replace_reports: bool = True,
+               landing: str | None = None, tables: Collection[str] | None = None) -> None:
+    """Advance the warehouse by one day: dimensions, facts, summaries and report histories.
+
+    Args:
+        day: the day to load, yesterday unless given.
+        landing: folder in which `changes` and `log` landed by event day (see sources/ingest.py). Only the folders of the day
+            and the one before are read then, instead of the whole topics in `tables_dir`.
+        tables: the tables to write, all unless given. What they are built from must be in the warehouse.
+    """
+    day = day or yesterday()
     prev = add_days(day, -1)
+    dumps = read_table(spark, tables_dir, "db_dumps")
+    topic, log = (landed_days(spark, landing, [prev, day]) if landing
+                  else (read_table(spark, tables_dir, "db_topic"), read_table(spark, tables_dir, "log_topic")))
+
+    def wanted(name: str) -> bool:
+        return tables is None or name in tables
+
+    def write(df: DataFrame, name: str) -> None:
+        if wanted(name):
+            storage.write_partition(df, f"{warehouse}/{name}", day)
+
     for name, build in CATALOG_DIMENSIONS.items():
-        storage.write_partition(build(dumps, day), f"{warehouse}/{name}", day)
+        write(build(dumps, day), name)
 
     # Type-2 users: replace the open partition and the partition of versions closed today.
-    user_schema = dims.dim_user_init(topic, day).schema
-    users = stage(dims.dim_user_merge(_read(spark, f"{warehouse}/dim_user_zip", user_schema), topic, day))
-    storage.write_partition(users.filter(F.col("end_date") == OPEN_END), f"{warehouse}/dim_user_zip", OPEN_END,
-                            "end_date")
-    storage.write_partition(users.filter(F.col("end_date") == prev), f"{warehouse}/dim_user_zip", prev, "end_date")
+    if wanted("dim_user_zip"):
+        user_schema = dims.dim_user_init(topic, day).schema
+        history = _read(spark, f"{warehouse}/dim_user_zip", user_schema).filter(F.col("end_date").isin(OPEN_END, prev))
+        users = stage(dims.dim_user_merge(history, topic, day))  # versions closed earlier can't change any more
+        for end in (OPEN_END, prev):
+            storage.write_partition(users.filter(F.col("end_date") == end), f"{warehouse}/dim_user_zip", end, "end_date")
 
     built = {
         "fact_cart_add": facts.fact_cart_add(topic, [day]),
@@ -175,10 +211,11 @@ def daily_load(spark: SparkSession, tables_dir: str, warehouse: str, day: str, r
         "fact_login": facts.fact_login(log, [day]),
     }
     for name, df in built.items():
-        storage.write_partition(df, f"{warehouse}/{name}", day)
+        write(df, name)
     # A use that arrives after midnight belongs to the day before, next to the uses stored there.
     coupon_used = facts.fact_coupon_used(topic, [day])
-    merge_rows(spark, coupon_used, warehouse, "fact_coupon_used")
+    if wanted("fact_coupon_used"):
+        merge_rows(spark, coupon_used, warehouse, "fact_coupon_used")
     schema = {n: df.schema for n, df in built.items()}
     schema["fact_coupon_used"] = coupon_used.schema
     for name in CATALOG_DIMENSIONS:
@@ -189,9 +226,10 @@ def daily_load(spark: SparkSession, tables_dir: str, warehouse: str, day: str, r
 
     # Accumulating snapshot: finished orders join those of their finish day, OPEN is always replaced.
     schema["fact_trade_flow"] = facts.fact_trade_flow(topic, day, day).schema
-    flow = stage(trade_flow_merge(part("fact_trade_flow", OPEN_END), topic, day))
-    merge_rows(spark, flow.filter(F.col("dt") != OPEN_END), warehouse, "fact_trade_flow")
-    storage.write_partition(flow.filter(F.col("dt") == OPEN_END), f"{warehouse}/fact_trade_flow", OPEN_END)
+    if wanted("fact_trade_flow"):
+        flow = stage(trade_flow_merge(part("fact_trade_flow", OPEN_END), topic, day))
+        merge_rows(spark, flow.filter(F.col("dt") != OPEN_END), warehouse, "fact_trade_flow")
+        storage.write_partition(flow.filter(F.col("dt") == OPEN_END), f"{warehouse}/fact_trade_flow", OPEN_END)
 
     # Summaries.
     sku, province, coupon = part("dim_sku"), part("dim_province"), part("dim_coupon")
@@ -210,7 +248,7 @@ def daily_load(spark: SparkSession, tables_dir: str, warehouse: str, day: str, r
         "visitor_page_view_1d": sums.visitor_page_view_1d(part("fact_page_view")),
     }
     for name, df in one_day.items():
-        storage.write_partition(df, f"{warehouse}/{name}", day)
+        write(df, name)
         schema[name] = df.schema
     window = day_range(add_days(day, -29), day)
 
@@ -220,14 +258,16 @@ def daily_load(spark: SparkSession, tables_dir: str, warehouse: str, day: str, r
     nd_rows = sums.user_sku_order_nd(last30("user_sku_order_1d"), sku, day)
     prov_nd = sums.province_order_nd(last30("province_order_1d"), province, day)
     schema["user_sku_order_nd"], schema["province_order_nd"] = nd_rows.schema, prov_nd.schema
-    storage.write_partition(nd_rows, f"{warehouse}/user_sku_order_nd", day)
-    storage.write_partition(prov_nd, f"{warehouse}/province_order_nd", day)
+    write(nd_rows, "user_sku_order_nd")
+    write(prov_nd, "province_order_nd")
     schema["user_order_td"] = sums.user_order_td(lines, day).schema
     schema["user_login_td"] = sums.user_login_td(part("fact_login"), day).schema
-    orders_before = _previous(spark, warehouse, "user_order_td", prev, schema["user_order_td"])
-    storage.write_partition(sums.user_order_td(lines, day, orders_before), f"{warehouse}/user_order_td", day)
-    logins_before = _previous(spark, warehouse, "user_login_td", prev, schema["user_login_td"])
-    storage.write_partition(sums.user_login_td(part("fact_login"), day, logins_before), f"{warehouse}/user_login_td", day)
+    if wanted("user_order_td"):
+        before = _previous(spark, warehouse, "user_order_td", prev, schema["user_order_td"])
+        write(sums.user_order_td(lines, day, before), "user_order_td")
+    if wanted("user_login_td"):
+        before = _previous(spark, warehouse, "user_login_td", prev, schema["user_login_td"])
+        write(sums.user_login_td(part("fact_login"), day, before), "user_login_td")
 
     # Reports, each kept as a history with one more day.
     nd = part("user_sku_order_nd")
@@ -257,4 +297,5 @@ def daily_load(spark: SparkSession, tables_dir: str, warehouse: str, day: str, r
         "coupon_stats": reports.coupon_stats(part("user_coupon_used_1d"), day),
     }
     for name, df in out.items():
-        storage.append_report_history(spark, f"{warehouse}/ads/{name}", df, day, replace_day=replace_reports)
+        if wanted(name):
+            storage.append_report_history(spark, f"{warehouse}/ads/{name}", df, day, replace_day=replace_reports)

@@ -9,7 +9,7 @@ from helpers import change, epoch, topic
 from shopflow import jobs, warehouse
 from shopflow.plans import facts
 from shopflow.settings import OPEN_END
-from shopflow.sources import storage
+from shopflow.sources import ingest, storage
 
 
 def _same(a, b):
@@ -21,7 +21,12 @@ def test_loads_equal_recompute(spark, scratch):
     wh = f"{scratch}/warehouse"
     warehouse.initial_load(spark, d, wh, "2026-03-01")
     warehouse.daily_load(spark, d, wh, "2026-03-02")
-    warehouse.daily_load(spark, d, wh, "2026-03-02")
+    # The same day again, this time from the folders it landed in.
+    ingest.land_change_feed(spark.read.parquet(f"{d}/db_topic.parquet"), f"{scratch}/landing/changes")
+    ingest.land_behavior_log(spark.read.parquet(f"{d}/log_topic.parquet"), f"{scratch}/landing/log")
+    warehouse.daily_load(spark, d, wh, "2026-03-02", landing=f"{scratch}/landing")
+    pages = jobs.fact_page_view(spark, d, day="2026-03-02")
+    assert _same(warehouse._partition(spark, wh, "fact_page_view", "2026-03-02", pages.schema), pages)
     flow = jobs.fact_trade_flow(spark, d, day="2026-03-02")
     assert _same(warehouse._read(spark, f"{wh}/fact_trade_flow", flow.schema), flow)
     users = jobs.dim_user_zip(spark, d, day="2026-03-02")
@@ -31,6 +36,20 @@ def test_loads_equal_recompute(spark, scratch):
     assert _same(td, want)
 
 
+def test_landed_days_read_no_other_folder(spark, scratch):
+    d = data_dir("sf0.001")
+    ingest.land_change_feed(spark.read.parquet(f"{d}/db_topic.parquet"), f"{scratch}/changes")
+    ingest.land_behavior_log(spark.read.parquet(f"{d}/log_topic.parquet"), f"{scratch}/log")
+    for rows in warehouse.landed_days(spark, scratch, ["2026-03-02", "2026-03-03"]):
+        files = rows.select(F.input_file_name().alias("file")).distinct().collect()
+        assert files and all("dt=2026-03-02" in f.file or "dt=2026-03-03" in f.file for f in files)
+
+
+def test_chosen_tables_are_the_only_ones_written(spark, scratch):
+    warehouse.daily_load(spark, data_dir("sf0.001"), scratch, "2026-03-02", tables={"fact_cart_add", "user_cart_add_1d"})
+    assert sorted(storage.list_dirs(spark, scratch)) == ["fact_cart_add", "user_cart_add_1d"]
+
+
 def test_rerun_day_keeps_all_finished_orders(spark, scratch):
     """Made-up orders: 1 is opened the day before, 2 on the day itself; both finish on that day."""
     def order(i, at):
