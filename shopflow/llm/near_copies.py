@@ -6,15 +6,17 @@ flip bits of a short bitmap, and the number of bits in which two bitmaps
 differ tells how many samples differ, most exactly for similar documents.
 What is left is confirmed on the full sets of shingles.
 
-In a band shared by many documents each is compared with the smallest one
-only. That connects nearly all of a large group of copies. Documents that are
-alike but still apart form a cluster, in which all pairs of different groups
-are compared, in blocks of fixed size.
+In a band shared by many documents each is first compared with the smallest
+one only. That connects nearly all of a large group of copies into one cluster.
+Then the sketches of documents that share a band but no cluster are compared,
+which joins the clusters that may have links between them. In a cluster all
+pairs of different groups are compared. Both are done in blocks of fixed size.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -34,8 +36,9 @@ ROWS = 5
 SKETCH_BITS = 512
 #: Documents whose estimate reaches this are alike enough to look for links between their groups.
 ALIKE = 0.45
-#: Documents per side of a block of comparisons.
+#: Documents per side of a block of comparisons, of texts and of sketches.
 BLOCK = 512
+SKETCH_BLOCK = 4096
 #: Pairs are sorted out when their estimate lies this far below the limit, over five standard errors.
 ESTIMATE_MARGIN = 0.2
 
@@ -133,28 +136,64 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     return stored(both.filter(similar("a_text", "b_text")).select("a", "b"), "near-links")
 
 
-def _links_between_groups(clusters: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) between documents of one cluster that are in different groups.
+def _blocks_between_groups(clusters: DataFrame, block: int, with_content: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents of clusters with more than one group, dealt out to blocks (cluster, row, col).
 
-    `clusters` has doc_id, cluster and group. The documents outside a
-    cluster's largest group are compared with all of the cluster, block by
-    block; each finds one link at most to a group in a block.
+    `clusters` has doc_id, cluster and group; `with_content` adds what is
+    compared. Each document outside a cluster's largest group (`outside`) meets
+    all of the cluster, block by block.
     """
     groups = clusters.groupBy("cluster", "group").agg(F.count(F.lit(1)).alias("n"))
     sizes = groups.groupBy("cluster").agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("largest")).filter("n > largest.n")
-    sizes = sizes.select("cluster", F.col("largest.group").alias("largest"), F.ceil(F.col("n") / BLOCK).alias("blocks"),
-                         F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).alias("outside_blocks"))
-    open_ = stored(clusters.join(sizes, "cluster"), "open-clusters")
-    full = open_.join(_texts_of(open_.select("doc_id"), texts), "doc_id")
+    sizes = sizes.select("cluster", F.col("largest.group").alias("largest"), F.ceil(F.col("n") / block).alias("blocks"),
+                         F.ceil((F.col("n") - F.col("largest.n")) / block).alias("outside_blocks"))
+    full = with_content(stored(clusters.join(sizes, "cluster"), "open-clusters"))
+    content = [c for c in full.columns if c not in ("largest", "blocks", "outside_blocks", "cluster")]
 
     def spread(rows: DataFrame, outside: bool) -> DataFrame:
         own, other = ("outside_blocks", "blocks") if outside else ("blocks", "outside_blocks")
         own_block = F.pmod(F.xxhash64("doc_id"), F.col(own)).alias("own")
         every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias("other")
-        placed = rows.select("doc_id", "group", "text", "cluster", own_block, every)
+        placed = rows.select(*content, "cluster", own_block, every)
         ids = ("own", "other") if outside else ("other", "own")
-        return placed.select("cluster", F.col(ids[0]).alias("row"), F.col(ids[1]).alias("col"), F.lit(outside).alias("outside"),
-                             "doc_id", "group", "text")
+        return placed.select("cluster", F.col(ids[0]).alias("row"), F.col(ids[1]).alias("col"), F.lit(outside).alias("outside"), *content)
+
+    return spread(full.filter("group <> largest"), True).union(spread(full, False))
+
+
+def _likely_between_clusters(sharing: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that join all clusters with likely links between documents of one band.
+
+    `sharing` has doc_id, cluster (a band) and group (the document's cluster so far).
+    """
+    most_bits = most_differing_bits(percent / 100 - ESTIMATE_MARGIN)
+
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        outside = block.column("outside").to_numpy()
+        ids, group, n = (block.column(c).to_numpy() for c in ("doc_id", "group", "n"))
+        sketches = block.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), -1).T
+        members = np.flatnonzero(~outside)
+        theirs, their_group, their_n = np.ascontiguousarray(sketches[:, members]), group[members], n[members]
+        pairs = []
+        for one in np.flatnonzero(outside).tolist():
+            bits = np.bitwise_count(theirs ^ sketches[:, one:one + 1]).sum(axis=0, dtype=np.uint16)
+            likely = np.flatnonzero((bits <= most_bits) & (their_group != group[one]))
+            likely = likely[100 * np.minimum(their_n[likely], n[one]) >= percent * np.maximum(their_n[likely], n[one])]
+            _, first = np.unique(their_group[likely], return_index=True)
+            pairs += [(int(ids[one]), int(b)) for b in ids[members[likely[first]]]]
+        return pa.table([pa.array([pair[i] for pair in pairs], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+    blocks = _blocks_between_groups(sharing, SKETCH_BLOCK, lambda rows: rows.join(signed.select("doc_id", "n", "sketch"), "doc_id"))
+    return stored(blocks.groupBy("cluster", "row", "col").applyInArrow(compare, "a long, b long").distinct(), "likely-pairs")
+
+
+def _links_between_groups(clusters: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between documents of one cluster that are in different groups.
+
+    `clusters` has doc_id, cluster and group. A document finds one link at
+    most to a group in a block.
+    """
 
     def compare(block: pa.Table) -> pa.Table:
         outside = block.column("outside").to_numpy()
@@ -175,8 +214,8 @@ def _links_between_groups(clusters: DataFrame, texts: DataFrame, size: int, perc
                 links += [(int(ids[one]), int(b)) for b in ids[members[linked][first]]]
         return pa.table([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    sides = spread(full.filter("group <> largest"), True).union(spread(full, False))
-    return stored(sides.groupBy("cluster", "row", "col").applyInArrow(compare, "a long, b long"), "group-links")
+    blocks = _blocks_between_groups(clusters, BLOCK, lambda rows: rows.join(_texts_of(rows.select("doc_id"), texts), "doc_id"))
+    return stored(blocks.groupBy("cluster", "row", "col").applyInArrow(compare, "a long, b long"), "group-links")
 
 
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -200,7 +239,8 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     distinct = signed.join(classes.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     bands = distinct.select("doc_id", F.explode("bands").alias("band"))
     hubs = bands.groupBy("band").agg(F.min("doc_id").alias("b"), F.count(F.lit(1)).alias("members")).filter("members > 1")
-    pairs = bands.join(hubs, "band").select(F.col("doc_id").alias("a"), "b").filter("a <> b").distinct()
+    shared = stored(bands.join(hubs, "band"), "shared-bands")
+    pairs = shared.select(F.col("doc_id").alias("a"), "b").filter("a <> b").distinct()
     for side in "ab":
         pairs = pairs.join(distinct.select(F.col("doc_id").alias(side), F.col("n").alias(f"{side}_n"),
                                            F.col("sketch").alias(f"{side}_sketch")), side)
@@ -211,7 +251,14 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     links = _confirmed(close.select("a", "b"), texts, size, percent)
     grouped = components(links)
 
-    clusters = (components(alike.select("a", "b")).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+    clustered = components(alike.select("a", "b"))
+    # Two documents that share a band have been compared: one of them is the smallest.
+    sharing = (shared.filter("members > 2").join(clustered, F.col("doc_id") == F.col("node"), "left")
+               .select("doc_id", F.col("band").alias("cluster"), F.coalesce("component", "doc_id").alias("group")))
+    likely = _likely_between_clusters(sharing, distinct, percent)
+    if not likely.isEmpty():
+        clustered = components(alike.select("a", "b").unionByName(likely))
+    clusters = (clustered.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
                 .join(grouped, F.col("doc_id") == F.col("node"), "left")
                 .select("doc_id", "cluster", F.coalesce("component", "doc_id").alias("group")))
     more = _links_between_groups(clusters, texts, size, percent)

@@ -4,12 +4,13 @@ import hashlib
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from shopflow.llm.bloom import keys_filter, repeats_filter, with_membership
 from shopflow.llm.components import components
 from shopflow.llm.exact_copies import find_copies
-from shopflow.llm.near_copies import near_copies
+from shopflow.llm.near_copies import BANDS, band_keys, min_hashes, near_copies, shingles
 from shopflow.llm.passages import cut_repeats
 from shopflow.llm.site_lines import drop_boilerplate
 
@@ -148,6 +149,27 @@ def test_near_copies_equal_brute_force(documents):
         assert all(r.n_shingles == len(sets[i]) and r.kept == (group[i] == i) for i, r in got.items())
 
 
+def test_near_copies_are_found_behind_smaller_documents_of_their_bands(documents):
+    """For every band of two similar made-up texts, a smaller document shares the band but is like neither."""
+    rng = random.Random(4)
+    one = [f"w{i}" for i in range(150)]
+    other = [*one[:40], "new", *one[41:100], "newer", *one[101:]]
+    runs = [" ".join(one[i:i + 5]) for i in range(len(one) - 4)]
+    least_at = np.argmin([min_hashes(shingles(run.encode(), 5)) for run in runs], axis=0).reshape(BANDS, -1)
+
+    def keys(text):
+        return band_keys(min_hashes(shingles(text.encode(), 5)))
+
+    wanted, texts = keys(" ".join(one)), []
+    for band, places in enumerate(least_at.tolist()):
+        text = ""
+        while not text or keys(text)[band] != wanted[band]:
+            text = " ".join(f"{runs[at]} x{rng.randrange(10**6)}" for at in places)
+        texts.append(text)
+    got = {r.doc_id: r.component_id for r in near_copies(documents(*texts, " ".join(one), " ".join(other))).collect()}
+    assert got == {i: i for i in range(BANDS + 1)} | {BANDS + 1: BANDS}
+
+
 def test_near_copies_of_repeated_and_unnamed_rows(documents):
     docs = documents((4, "a b c"), (4, "a b c"), (None, "a b c"), (9, "a b c")).withColumn("band", F.lit(1))
     got = sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in near_copies(docs, 2).collect())
