@@ -45,11 +45,9 @@ class UnitIds(dict):
 def unit_ids(tokenizer_json: str) -> UnitIds:
     """The encoder of a tokenizer's JSON text, kept for the later tasks of a worker.
 
-    The strings of special tokens inside a text are ordinary text.
+    The string of a special token inside a text gives that token's id.
     """
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
-    return UnitIds(tokenizer)
+    return UnitIds(Tokenizer.from_str(tokenizer_json))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

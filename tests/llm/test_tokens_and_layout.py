@@ -24,8 +24,7 @@ from shopflow.llm.unit_ids import read_tokenizer, unit_ids
 def test_ids_by_units_equal_ids_of_whole_texts(name, tokenizers_dir, odd_texts):
     path = os.path.join(tokenizers_dir, name)
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
-    for text in filter(None, odd_texts):
+    for text in (*filter(None, odd_texts), "made up<|endoftext|>text <|endoftext|> with  <|endoftext|>\n<|endoftext|>tokens"):
         assert np.frombuffer(unit_ids(read_tokenizer(path)).encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
@@ -54,7 +53,6 @@ def test_token_files_hold_all_documents_in_order(documents, scratch, tokenizers_
     got = sorted(read_token_files(index, scratch).collect(), key=lambda r: r.start)
     assert [r.doc_id for r in got] == sorted(r.doc_id for r in docs.collect())
     tokenizer, start = Tokenizer.from_file(path), 0
-    tokenizer.encode_special_tokens = True
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     for r in got:
         want = [*tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids, 2]
@@ -100,7 +98,6 @@ def test_sequences_are_full_and_gapless(documents, tokenizers_dir, odd_texts):
     docs = documents(*odd_texts, *["some words " * n for n in range(60)], (3, "again"), (None, "no id")).withColumn("length", F.lit("x"))
     rows = pack_documents(docs, read_tokenizer(path), end_id=1, capacity=256).collect()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     want = sorted((r.doc_id or -1, piece, piece * 256, len(ids[piece * 256:][:256]), zlib.crc32(np.array(ids[piece * 256:][:256], "<u4").tobytes()))
                   for r in docs.collect() for ids in [[*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 1]]
                   for piece in range(-(-len(ids) // 256)))
