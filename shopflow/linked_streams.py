@@ -2,8 +2,8 @@
 
 Every step is a Structured Streaming query with a checkpoint of its own. It
 appends to a folder that the next one reads as its source, so a restarted
-job neither loses nor repeats rows. The input counts as ended once it is read:
-the last windows are emitted too.
+job neither loses nor repeats rows. The last windows wait for later events,
+unless the input has `ended`; without an `out_dir` to continue from it has.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from shopflow.sources.changefeed import parse_change_feed
 from shopflow.sources.dumps import dump_table
 from shopflow.stream_jobs import order_detail_stream_run
 from shopflow.streaming import behavior, facts, topics, windows
-from shopflow.streaming.clock import with_clock
+from shopflow.streaming.clock import input_ended, with_clock
 from shopflow.streaming.keyed import first_logins, line_deltas
 from shopflow.streaming.serving import read_serving, run_window_stream
 from shopflow.tables import read_table
@@ -41,7 +41,8 @@ def _written(spark: SparkSession, path: str) -> DataFrame:
 
 
 def login_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                        delay_seconds: int = 3) -> DataFrame:
+                        delay_seconds: int = 3,
+                        ended: bool | None = None) -> DataFrame:
     """Users' first logins of the day per 10-second window, and how many of them were away for over 7 days."""
     out = out_dir or new_work_dir(spark, "login-window")
     topics.run_foreach_batch(topics.read_topic(spark, tables_dir, "log_topic"),
@@ -53,13 +54,14 @@ def login_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
     topics.run_to_files(first_logins(logins), f"{out}/firsts", f"{out}/checkpoint-firsts")
     run_window_stream(_written(spark, f"{out}/firsts"), seconds_of_millis("ts"), [],
                       [F.sum("back").alias("back_ct"), F.count(F.lit(1)).alias("uu_ct")], delay_seconds,
-                      f"{out}/serving", f"{out}/checkpoint-window", clock=f"{out}/clock")
+                      f"{out}/serving", f"{out}/checkpoint-window", clock=f"{out}/clock",
+                      ended=input_ended(ended, out_dir))
     return read_serving(spark, f"{out}/serving", LOGIN_SERVING)
 
 
-def _line_delta_stream(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+def _line_delta_stream(spark: SparkSession, tables_dir: str, out: str, ended: bool) -> DataFrame:
     """Joined order lines with their revision deltas, as a stream."""
-    order_detail_stream_run(spark, tables_dir, out_dir=f"{out}/lines")
+    order_detail_stream_run(spark, tables_dir, out_dir=f"{out}/lines", ended=ended)
     lines = _written(spark, f"{out}/lines/data").withColumn("event_time", F.timestamp_seconds("ts"))
     topics.run_to_files(line_deltas(lines.withWatermark("event_time", "30 seconds")), f"{out}/deltas",
                         f"{out}/checkpoint-deltas")
@@ -67,7 +69,8 @@ def _line_delta_stream(spark: SparkSession, tables_dir: str, out: str) -> DataFr
 
 
 def sku_order_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None, day: str = REPORT_DAY,
-                            delay_seconds: int = 5) -> DataFrame:
+                            delay_seconds: int = 5,
+                            ended: bool | None = None) -> DataFrame:
     """Order amounts per 10-second window and SKU, lines that were sent again counted once.
 
     Names are looked up for closed windows only.
@@ -75,14 +78,17 @@ def sku_order_window_stream(spark: SparkSession, tables_dir: str, out_dir: str |
     out = out_dir or new_work_dir(spark, "sku-order-window")
     names = windows.sku_names(dims.dim_sku(read_table(spark, tables_dir, "db_dumps"), day))
     columns = [c.split()[0] for c in SKU_SERVING.split(", ")]
-    run_window_stream(_line_delta_stream(spark, tables_dir, out), F.col("ts"), ["sku_id"], windows.sku_amounts(),
+    deltas = _line_delta_stream(spark, tables_dir, out, input_ended(ended, out_dir))
+    run_window_stream(deltas, F.col("ts"), ["sku_id"], windows.sku_amounts(),
                       delay_seconds, f"{out}/serving", f"{out}/checkpoint-window", clock=f"{out}/clock",
+                      ended=input_ended(ended, out_dir),
                       complete=lambda closed: closed.join(names, "sku_id", "left").select(columns))
     return read_serving(spark, f"{out}/serving", SKU_SERVING)
 
 
 def province_order_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                                 day: str = REPORT_DAY, delay_seconds: int = 5) -> DataFrame:
+                                 day: str = REPORT_DAY, delay_seconds: int = 5,
+                                 ended: bool | None = None) -> DataFrame:
     """Orders and their amount per 10-second window and province, lines that were sent again counted once.
 
     A window's order ids are held until it closes, as streams have no exact distinct count.
@@ -92,14 +98,17 @@ def province_order_window_stream(spark: SparkSession, tables_dir: str, out_dir:
     columns = [c.split()[0] for c in PROVINCE_SERVING.split(", ")]
     measures = [F.size(F.collect_set("order_id")).cast("bigint").alias("order_count"),
                 F.sum("total_delta").cast(MONEY).alias("order_amount")]
-    run_window_stream(_line_delta_stream(spark, tables_dir, out), F.col("ts"), ["province_id"], measures,
+    deltas = _line_delta_stream(spark, tables_dir, out, input_ended(ended, out_dir))
+    run_window_stream(deltas, F.col("ts"), ["province_id"], measures,
                       delay_seconds, f"{out}/serving", f"{out}/checkpoint-window", clock=f"{out}/clock",
+                      ended=input_ended(ended, out_dir),
                       complete=lambda closed: closed.join(names, "province_id", "left").select(columns))
     return read_serving(spark, f"{out}/serving", PROVINCE_SERVING)
 
 
 def payment_success_stream_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                               before_seconds: int = 900, after_seconds: int = 5, delay_seconds: int = 5) -> DataFrame:
+                               before_seconds: int = 900, after_seconds: int = 5, delay_seconds: int = 5,
+                               ended: bool | None = None) -> DataFrame:
     """Order lines of successful payments, joined as two streams and written as a topic keyed by line.
 
     Lines are those timed from `before_seconds` before to `after_seconds` after
@@ -107,7 +116,7 @@ def payment_success_stream_run(spark: SparkSession, tables_dir: str, out_dir: st
     which the latest message of a line counts.
     """
     out, b = out_dir or new_work_dir(spark, "payment-success"), F.expr
-    order_detail_stream_run(spark, tables_dir, out_dir=f"{out}/lines")
+    order_detail_stream_run(spark, tables_dir, out_dir=f"{out}/lines", ended=input_ended(ended, out_dir))
     clock, delay = f"{out}/clock", f"{delay_seconds} seconds"
     lines = with_clock(_written(spark, f"{out}/lines/data").withColumn("line_time", F.timestamp_seconds("ts"))
                        .withColumnRenamed("ts", "line_ts"), "line_time", clock).withWatermark("line_time", delay)

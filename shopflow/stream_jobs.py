@@ -3,7 +3,9 @@
 Jobs that are streams by nature run as Structured Streaming queries over the
 topic tables in `tables_dir` (read from the earliest offset, drained with an
 available-now trigger, checkpointed under the session's checkpoint folder)
-and return what they wrote. The window metrics and the stateful flags return
+and return what they wrote. Jobs with an `ended` option wait with their last
+windows and unmatched rows for later events, unless the input has ended; without
+an `out_dir` to continue from it has. The window metrics and the stateful flags return
 their definition over the whole input.
 """
 
@@ -23,7 +25,7 @@ from shopflow.sources.behaviorlog import is_blank, parse_log
 from shopflow.sources.changefeed import dedupe_payloads, fields, parse_change_feed, shop_changes
 from shopflow.sources.dumps import dump_table
 from shopflow.streaming import behavior, changes, facts, topics, windows
-from shopflow.streaming.clock import with_clock
+from shopflow.streaming.clock import input_ended, with_clock
 from shopflow.streaming.firsts import first_of_day_writer
 from shopflow.streaming.serving import read_serving, run_window_stream
 
@@ -274,7 +276,8 @@ REGISTER_SERVING = "stt string, edt string, register_ct bigint, cur_date string"
 
 
 def keyword_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                          delay_seconds: int = 10) -> DataFrame:
+                          delay_seconds: int = 10,
+                          ended: bool | None = None) -> DataFrame:
     """Keyword counts per 10-second window as a watermarked stream upserted into a serving table."""
     out = out_dir or new_work_dir(spark, "keyword-window")
     src = topics.read_topic(spark, tables_dir, "log_topic").filter(F.col("payload").isNotNull())
@@ -287,12 +290,14 @@ def keyword_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | N
         "msg_offset", F.col("page.item").alias("text"), "ts", "et")
     tokens = explode_tokens(searches, "text", _t(spark, tables_dir, "keyword_vocab"))
     run_window_stream(tokens, seconds_of_millis("ts"), ["keyword"], [F.count(F.lit(1)).alias("keyword_count")],
-                      delay_seconds, f"{out}/serving", f"{out}/checkpoint", event_time="et", clock=clock)
+                      delay_seconds, f"{out}/serving", f"{out}/checkpoint", event_time="et", clock=clock,
+                      ended=input_ended(ended, out_dir))
     return read_serving(spark, f"{out}/serving", KEYWORD_SERVING)
 
 
 def register_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                           sink_table: str = "fact_user_register", delay_seconds: int = 3) -> DataFrame:
+                           sink_table: str = "fact_user_register", delay_seconds: int = 3,
+                           ended: bool | None = None) -> DataFrame:
     """Registrations per 10-second window of registration time, as a watermarked stream."""
     out = out_dir or new_work_dir(spark, "register-window")
     timeline = changes.rule_timeline(_t(spark, tables_dir, "rule_changes"))
@@ -300,19 +305,21 @@ def register_window_stream(spark: SparkSession, tables_dir: str, out_dir: str |
                                         timeline).filter(F.col("sink_table") == sink_table)
     sec = epoch_seconds_of_local_text(F.col("data")["create_time"])
     run_window_stream(routed.filter(sec.isNotNull()), sec, [], [F.count(F.lit(1)).alias("register_ct")],
-                      delay_seconds, f"{out}/serving", f"{out}/checkpoint", clock=f"{out}/clock")
+                      delay_seconds, f"{out}/serving", f"{out}/checkpoint", clock=f"{out}/clock",
+                      ended=input_ended(ended, out_dir))
     return read_serving(spark, f"{out}/serving", REGISTER_SERVING)
 
 
 def order_detail_stream_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                            bound_seconds: int = 5, delay_seconds: int = 4) -> DataFrame:
+                            bound_seconds: int = 5, delay_seconds: int = 4,
+                            ended: bool | None = None) -> DataFrame:
     """Order lines joined to header (inner), promotion and coupon (left) as a watermarked stream.
 
     One event-time watermark (change time minus `delay_seconds`) is set on the
     parsed change stream; identical deliveries are dropped within it, and the
     joins are bounded to `bound_seconds` either way, so join state is dropped
     once the watermark passes the bound. Rows arriving later than the
-    watermark are dropped, as any stream does. When the input is read it counts as ended,
+    watermark are dropped, as any stream does. Once the input has `ended`, nothing waits any more,
     so that lines without a promotion or coupon don't stay in state. Returns every emitted row (the
     messages of the line-keyed upsert topic).
     """
@@ -345,7 +352,8 @@ def order_detail_stream_run(spark: SparkSession, tables_dir: str, out_dir: str |
     j = j.join(cpn, (F.col("id") == F.col("c_id")) & near("c_time"), "leftOuter")
     rows = j.select(*facts.LINE_COLUMNS, "user_id", "province_id", "activity_id", "activity_rule_id", "coupon_id",
                     "ts", "msg_offset")
-    topics.run_to_files(rows, f"{out}/data", f"{out}/checkpoint", clock=clock)
+    topics.run_to_files(rows, f"{out}/data", f"{out}/checkpoint",
+                        clock=clock if input_ended(ended, out_dir) else None)
     return spark.read.parquet(f"{out}/data")
 
 
@@ -354,7 +362,8 @@ CART_WINDOW_SERVING = "stt string, edt string, cart_add_uu_ct bigint, cur_date s
 
 
 def cart_add_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                           delay_seconds: int = 3, dedupe_horizon: str = "1 day") -> DataFrame:
+                           delay_seconds: int = 3, dedupe_horizon: str = "1 day",
+                           ended: bool | None = None) -> DataFrame:
     """Users' first cart addition of the day per 10-second window, as two linked streams.
 
     The first stream flags each user's first addition of every UTC+8 day
@@ -374,7 +383,8 @@ def cart_add_window_stream(spark: SparkSession, tables_dir: str, out_dir: str |
              .option("pathGlobFilter", "*.parquet").parquet(f"{out}/flags/rows"))
     run_window_stream(flags.filter(F.col("is_first") == 1), F.col("ts"), [],
                       [F.count(F.lit(1)).alias("cart_add_uu_ct")], delay_seconds, f"{out}/serving",
-                      f"{out}/checkpoint-window", clock=f"{out}/clock")
+                      f"{out}/checkpoint-window", clock=f"{out}/clock",
+                      ended=input_ended(ended, out_dir))
     return read_serving(spark, f"{out}/serving", CART_WINDOW_SERVING)
 
 
@@ -383,7 +393,8 @@ TRAFFIC_SERVING = ("stt string, edt string, vc string, ch string, ar string, is_
 
 
 def traffic_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                          delay_seconds: int = 3) -> DataFrame:
+                          delay_seconds: int = 3,
+                          ended: bool | None = None) -> DataFrame:
     """Traffic per 10-second window as three linked streams.
 
     The log job writes repaired page records; a second stream flags each
@@ -410,7 +421,8 @@ def traffic_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | N
                       [F.sum("is_first").cast("bigint").alias("uv_ct"),
                        F.count_if(is_blank(F.col("last_page_id"))).alias("sv_ct"),
                        F.count(F.lit(1)).alias("pv_ct"), F.sum("during_time").alias("dur_sum")],
-                      delay_seconds, f"{out}/serving", f"{out}/checkpoint-window", clock=f"{out}/clock")
+                      delay_seconds, f"{out}/serving", f"{out}/checkpoint-window", clock=f"{out}/clock",
+                      ended=input_ended(ended, out_dir))
     return read_serving(spark, f"{out}/serving", TRAFFIC_SERVING)
 
 
@@ -418,7 +430,8 @@ HOME_DETAIL_SERVING = "stt string, edt string, home_uv_ct bigint, good_detail_uv
 
 
 def home_detail_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                              delay_seconds: int = 3) -> DataFrame:
+                              delay_seconds: int = 3,
+                              ended: bool | None = None) -> DataFrame:
     """First home and product-detail views of the day per 10-second window, as three linked streams."""
     out = out_dir or new_work_dir(spark, "home-detail-window")
     topics.run_foreach_batch(topics.read_topic(spark, tables_dir, "log_topic"),
@@ -437,5 +450,6 @@ def home_detail_window_stream(spark: SparkSession, tables_dir: str, out_dir: str
     run_window_stream(flagged, seconds_of_millis("ts"), [], [
         F.count_if(F.col("page_id") == "home").alias("home_uv_ct"),
         F.count_if(F.col("page_id") == "good_detail").alias("good_detail_uv_ct")],
-        delay_seconds, f"{out}/serving", f"{out}/checkpoint-window", clock=f"{out}/clock")
+        delay_seconds, f"{out}/serving", f"{out}/checkpoint-window", clock=f"{out}/clock",
+        ended=input_ended(ended, out_dir))
     return read_serving(spark, f"{out}/serving", HOME_DETAIL_SERVING)

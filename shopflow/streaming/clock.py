@@ -4,7 +4,8 @@ Windows and stream joins wait for the watermark, which only later events
 move. When an input has ended, no later event comes and the last results
 would stay in state. A clock is a second, tiny source that holds nothing but
 event times: one time written to it after the last event lets the watermark
-pass everything that still waits.
+pass everything that still waits. A topic that goes on needs its clock left
+alone, as rows older than it count as late.
 """
 
 from __future__ import annotations
@@ -35,6 +36,11 @@ def with_clock(rows: DataFrame, event_time: str, clock: str | None) -> DataFrame
     return rows.unionByName(times, allowMissingColumns=True)
 
 
+def input_ended(ended: bool | None, out_dir: str | None) -> bool:
+    """Whether a job's input ends with this run: if not said, when no later run can continue from its folder."""
+    return out_dir is None if ended is None else ended
+
+
 def drain(start: Callable[[], StreamingQuery], clock: str | None = None) -> None:
     """Run a stream until its input is read; with a clock, also until nothing waits in its state.
 

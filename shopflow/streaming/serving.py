@@ -40,12 +40,12 @@ def upsert_windows(batch: DataFrame, table_path: str, keys: list[str]) -> None:
 
 def run_window_stream(rows: DataFrame, sec, keys: list[str], measures: list, delay_seconds: int,
                       table_path: str, checkpoint: str, event_time: str | None = None, clock: str | None = None,
-                      complete: Callable[[DataFrame], DataFrame] = lambda windows: windows) -> None:
+                      complete: Callable[[DataFrame], DataFrame] = lambda windows: windows, ended: bool = False) -> None:
     """Aggregate a stream in 10-second event-time windows and upsert each closed window once.
 
     Windows are emitted once the watermark (latest event time minus the
     delay) passes their end; rows arriving for a closed window are dropped.
-    With a `clock` the input counts as ended once it is read, and the last
+    With a `clock` the input can be `ended` once it is read, and the last
     windows are emitted too; rows then need a `msg_offset`. `complete` may add columns to
     the closed windows, such as names.
     """
@@ -59,7 +59,8 @@ def run_window_stream(rows: DataFrame, sec, keys: list[str], measures: list, del
     if clock is not None:
         agg = agg.filter("_rows > 0").drop("_rows")
     key_cols = ["stt", "edt", "cur_date", *keys]
-    run_foreach_batch(agg, lambda b, _id: upsert_windows(complete(b), table_path, key_cols), checkpoint, clock)
+    run_foreach_batch(agg, lambda b, _id: upsert_windows(complete(b), table_path, key_cols), checkpoint,
+                      clock if ended else None)
 
 
 def read_serving(spark, table_path: str, schema: str) -> DataFrame:

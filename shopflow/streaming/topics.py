@@ -44,7 +44,7 @@ def write_topic(df: DataFrame, path: str, checkpoint: str, key: str | None = Non
 
 def run_to_files(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
                  clock: str | None = None) -> None:
-    """Run a streaming DataFrame until its input is drained, appending to Parquet files."""
+    """Run a streaming DataFrame until its input is drained, appending to Parquet files. A `clock` ends the input."""
     w = df.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -52,7 +52,7 @@ def run_to_files(df: DataFrame, path: str, checkpoint: str, partition_by: list[s
 
 
 def run_foreach_batch(df: DataFrame, func, checkpoint: str, clock: str | None = None) -> None:
-    """Run a streaming DataFrame until drained, handing each micro-batch to `func(batch, batch_id)`."""
+    """Run a streaming DataFrame until drained, handing each micro-batch to `func(batch, batch_id)`. A `clock` ends the input."""
     w = df.writeStream.foreachBatch(func).option("checkpointLocation", checkpoint).trigger(availableNow=True)
     drain(w.start, clock)
 

@@ -106,6 +106,19 @@ def test_stream_over_ended_input_has_all_rows_of_the_batch_form(spark, stream, b
     assert rows and spark_rows(stream(spark, d).select(want.columns))[1] == rows
 
 
+def test_window_job_run_again_counts_later_rows(spark, scratch):
+    """Made-up cart additions arrive between runs; the last run ends the input."""
+    windows = []
+    for run in range(3):
+        added = [change("cart_info", "insert", T + 60 * run + at, {"id": run, "user_id": f"u{run}-{at}", "sku_id": 1, "sku_num": 1})
+                 for at in (0, 30)]
+        _publish(spark, f"{scratch}/in", "db_topic", added, 2 * run)
+        got = stream_jobs.cart_add_window_stream(spark, f"{scratch}/in", out_dir=f"{scratch}/out", ended=run == 2)
+        windows.append(sorted((r.stt[-8:], r.cart_add_uu_ct) for r in got.collect()))
+    every = [(f"10:0{m}:{s}", 1) for m in range(3) for s in ("00", "30")]
+    assert windows == [every[:1], every[:3], every]
+
+
 def _run_in_batches(spark, scratch, schema, batches, transform):
     """Write each list of made-up rows as one more file and run the stream again from its checkpoint."""
     for rows in batches:
