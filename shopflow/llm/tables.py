@@ -14,6 +14,7 @@ from shopflow.llm.exact_copies import find_copies
 from shopflow.llm.frames import WORD_BREAK
 from shopflow.llm.near_copies import near_copies
 from shopflow.llm.packing import pack_documents
+from shopflow.llm.page_text import extract_text
 from shopflow.llm.passages import cut_repeats
 from shopflow.llm.pieces import decode_pieces, encode_pieces, read_model
 from shopflow.llm.quality import held_out, score_quality, train
@@ -98,3 +99,9 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     model = train(docs, read_table(spark, tables_dir, "labels"))
     return score_quality(docs.select("doc_id", "text"), model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = extract_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
