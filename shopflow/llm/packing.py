@@ -101,6 +101,7 @@ def cut_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.int32() if i == 1 else pa.int64()) for i, c in enumerate(columns)],
                 names=["doc_id", "piece", "start", "length", "ids_crc32", "part", "place_in_part"])
+        encoder.clear()
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return stored(texts.mapInArrow(cut, PIECES), "pieces")

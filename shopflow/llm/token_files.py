@@ -62,6 +62,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
             yield pa.RecordBatch.from_arrays([
                 pa.array([part] * len(sizes), pa.int64()), pa.array([name] * len(sizes), pa.string()), batch.column("doc_id"),
                 pa.array(places, pa.int64()), pa.array(sizes, pa.int64())], names=["part", "file", "doc_id", "place", "n_tokens"])
+        encoder.clear()
         if writer:
             writer.finish()
             writer.file.close()

@@ -74,3 +74,22 @@ def test_stages_keep_the_columns_and_the_good_documents(spark):
         assert docs.filter(F.length("text") != F.col("n_chars")).count() == 0
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_stages_leave_other_columns_alone(spark):
+    """Odd rows and columns named like those that the steps add; all values are made up."""
+    texts = [None, "", "one", "some words " * 30, *[f"menu\nstory {i} " + " ".join(f"w{i * j % 97}" for j in range(60)) for i in range(1, 20)]]
+    rows = [(i, t, "s", None if t is None else len(t), 0.5, 7, -1, -2, "n", f"own {i}") for i, t in enumerate(texts)]
+    rows += [rows[5], (None, "no id", None, 5, 0.5, 7, -1, -2, "n", "own")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long, score double, predicted int, "
+                                       "n_words long, n_removed long, n_dropped_lines string, `a.b` string")
+    for table in (docs, docs.limit(0)):
+        kept = table
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            kept = stage(spark, kept, data_dir("sf0.001")).cache()
+            assert kept.columns == docs.columns
+        assert kept.count() <= table.count() and (kept.count() >= 20) == (table is docs)
+        for r in kept.collect():
+            assert tuple(r)[4:9] == (0.5, 7, -1, -2, "n") and r["a.b"] == ("own" if r.doc_id is None else f"own {r.doc_id}")
+            assert r.text is None or "menu" not in r.text
+        assert corpus_pipeline.STAGES[-1][1](spark, kept, "").count() == kept.count()

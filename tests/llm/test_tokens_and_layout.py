@@ -23,8 +23,10 @@ from shopflow.llm.unit_ids import read_tokenizer, unit_ids
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_by_units_equal_ids_of_whole_texts(name, tokenizers_dir, odd_texts):
     path = os.path.join(tokenizers_dir, name)
-    whole = Tokenizer.from_file(path)
-    for text in (*filter(None, odd_texts), "made up<|endoftext|>text <|endoftext|> with  <|endoftext|>\n<|endoftext|>tokens"):
+    whole, rng = Tokenizer.from_file(path), random.Random(6)
+    parts = (" ", " ", " ", "\n", "\t", "a", "Word", "é", "ß", "İ", "K", "\u0301", "1", "'s", ".", "***", ",", "&", "\xa0")
+    mixed = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(20_000)]
+    for text in (*mixed, *filter(None, odd_texts), "made up<|endoftext|>text <|endoftext|> with  <|endoftext|>\n<|endoftext|>tokens"):
         assert np.frombuffer(unit_ids(read_tokenizer(path)).encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
