@@ -244,6 +244,10 @@ def brand_order_1d(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY)
     return sums.brand_order_1d(_lines(spark, tables_dir, [day]), dims.dim_sku(_t(spark, tables_dir, "db_dumps"), day))
 
 
+def brand_user_order_1d(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:
+    return sums.brand_user_order_1d(_lines(spark, tables_dir, [day]), dims.dim_sku(_t(spark, tables_dir, "db_dumps"), day))
+
+
 def brand_order_nd(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:
     return sums.brand_order_nd(_lines(spark, tables_dir, _last_days(day, 30)),
                                dims.dim_sku(_t(spark, tables_dir, "db_dumps"), day), day)
@@ -387,3 +391,22 @@ def append_report_history(spark: SparkSession, tables_dir: str, history_path: st
     for d in days:
         out = _append(spark, path, coupon_stats(spark, tables_dir, d), d, replace_day=replace_day)
     return out
+
+
+# ------------------------------------------------------------------ loads
+
+def warehouse_initial_load(spark: SparkSession, tables_dir: str, load_day: str = LOAD_DAY, folder: str | None = None) -> DataFrame:
+    """Build a new warehouse from the first day's dump and list what was stored."""
+    return warehouse.initial_load(spark, tables_dir, folder or new_work_dir(spark, "warehouse"), load_day)
+
+
+def warehouse_daily_load(spark: SparkSession, tables_dir: str, load_day: str = LOAD_DAY, day: str = REPORT_DAY,
+                         folder: str | None = None) -> DataFrame:
+    """Land both topics, bring a new warehouse up to the day before, load `day` and list what that stored."""
+    from shopflow.sources import ingest
+
+    folder, landing = folder or new_work_dir(spark, "warehouse"), new_work_dir(spark, "landing")
+    ingest.land_change_feed(_t(spark, tables_dir, "db_topic"), f"{landing}/changes")
+    ingest.land_behavior_log(_t(spark, tables_dir, "log_topic"), f"{landing}/log")
+    warehouse.catch_up(spark, tables_dir, folder, load_day, add_days(day, -1))
+    return warehouse.daily_load(spark, tables_dir, folder, day, landing=landing)

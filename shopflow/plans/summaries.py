@@ -218,6 +218,13 @@ def brand_order_1d(order_detail: DataFrame, dim_sku: DataFrame) -> DataFrame:
     ).select("tm_id", "tm_name", "order_count_1d", "order_user_count_1d", "dt")
 
 
+def brand_user_order_1d(order_detail: DataFrame, dim_sku: DataFrame) -> DataFrame:
+    """Per brand, user and day: distinct orders. Lines of unknown SKUs or users form groups of their own."""
+    brands = dim_sku.select(F.col("id").alias("sku_id"), "tm_id", "tm_name")
+    return order_detail.join(brands, "sku_id", "left").groupBy("tm_id", "tm_name", "user_id", "dt").agg(
+        F.count_distinct("order_id").alias("order_count_1d")).select("tm_id", "tm_name", "user_id", "order_count_1d", "dt")
+
+
 def brand_order_nd(order_detail: DataFrame, dim_sku: DataFrame, day: str) -> DataFrame:
     """Per brand: last 7 and 30 days' orders and distinct buyers, in one aggregation.
 

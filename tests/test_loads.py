@@ -7,7 +7,7 @@ from compare import spark_rows
 from conftest import data_dir
 from helpers import change, epoch, topic
 from shopflow import jobs, warehouse
-from shopflow.plans import facts
+from shopflow.plans import facts, summaries
 from shopflow.settings import OPEN_END
 from shopflow.sources import ingest, storage
 
@@ -82,8 +82,42 @@ def test_late_coupon_use_keeps_the_day_before(spark, scratch):
 
 
 def test_running_totals_need_the_day_before(spark, scratch):
-    with pytest.raises(FileNotFoundError, match="2026-03-04"):
-        warehouse._previous(spark, scratch, "user_order_td", "2026-03-04", spark.range(1).schema)
+    with pytest.raises(FileNotFoundError, match="2026-03-03"):
+        warehouse.daily_load(spark, data_dir("sf0.001"), scratch, "2026-03-04", tables={"user_order_td"}, with_inputs=True)
+
+
+def test_first_load_of_chosen_tables_with_all_they_are_built_from(spark, scratch):
+    d = data_dir("sf0.001")
+    with pytest.raises(ValueError, match="no_such_table"):
+        warehouse.initial_load(spark, d, scratch, "2026-03-01", tables={"no_such_table"})
+    listed = warehouse.initial_load(spark, d, scratch, "2026-03-01", tables={"brand_order_1d"}, with_inputs=True)
+    assert {r.table_name for r in listed.collect()} == {"brand_order_1d", "fact_order_detail", "dim_sku"}
+    again = warehouse.initial_load(spark, d, scratch, "2026-03-01", tables={"brand_order_1d"})  # from what is stored
+    assert sorted(again.collect()) == sorted(listed.filter("table_name = 'brand_order_1d'").collect())
+
+
+def test_daily_load_lists_every_table_as_computed_alone(spark, scratch):
+    """The load after a catch-up in one pass holds what each table's own job gives; a second run changes nothing."""
+    d, day = data_dir("sf0.01"), "2026-03-31"
+    listed = {(r.table_name, r.dt): r.row_count for r in jobs.warehouse_daily_load(spark, d, folder=scratch).collect()}
+    apart = {"dim_user_zip": "end_date", "fact_trade_flow": "dt"}
+    for name in {table for table, _ in listed} - {*apart, "fact_coupon_used"}:
+        assert getattr(jobs, name)(spark, d).count() == listed[name, day], name
+    for name, column in apart.items():
+        rows = {r[0]: r["count"] for r in getattr(jobs, name)(spark, d).groupBy(column).count().collect()}
+        assert {dt: n for (table, dt), n in listed.items() if table == name} == {dt: rows[dt] for table, dt in listed if table == name}
+    assert ("dim_user_zip", OPEN_END) in listed and ("fact_trade_flow", day) in listed
+    again = warehouse.daily_load(spark, d, scratch, day)
+    assert {(r.table_name, r.dt): r.row_count for r in again.collect()} == listed
+
+
+def test_brand_orders_per_user_add_up_to_the_buyers(spark):
+    """Made-up lines: two SKUs of one brand in one order, an unknown SKU, a missing user."""
+    lines = spark.createDataFrame([("o1", "u1", "1"), ("o1", "u1", "2"), ("o2", "u1", "1"), ("o3", None, "1"), ("o4", "u2", "9")],
+                                  "order_id string, user_id string, sku_id string").withColumn("dt", F.lit("d"))
+    skus = spark.createDataFrame([("1", "t", "Brand"), ("2", "t", "Brand")], "id string, tm_id string, tm_name string")
+    got = {(r.tm_id, r.user_id): r.order_count_1d for r in summaries.brand_user_order_1d(lines, skus).collect()}
+    assert got == {("t", "u1"): 2, ("t", None): 1, (None, "u2"): 1}
 
 
 def test_merged_day_and_finished_orders_are_the_whole_snapshot(spark):
