@@ -34,25 +34,19 @@ PROVINCE_SERVING = ("stt string, edt string, province_id string, province_name s
                     f"order_amount {MONEY}, cur_date string")
 
 
-def _written(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that an earlier step wrote, as a stream."""
-    return (spark.readStream.schema(spark.read.parquet(path).schema).option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.parquet").parquet(path))
-
-
 def login_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                        delay_seconds: int = 3,
+                        delay_seconds: int = 5,
                         ended: bool | None = None) -> DataFrame:
     """Users' first logins of the day per 10-second window, and how many of them were away for over 7 days."""
     out = out_dir or new_work_dir(spark, "login-window")
     topics.run_foreach_batch(topics.read_topic(spark, tables_dir, "log_topic"),
                              behavior.log_batch_writer(spark, f"{out}/log"), f"{out}/checkpoint-log")
     last = F.col("page.last_page_id")
-    logins = _written(spark, f"{out}/log/page").filter(
+    logins = topics.read_written(spark, f"{out}/log/page").filter(
         ~is_blank(F.col("common.uid")) & (is_blank(last) | (last == "login"))).select(
         "msg_offset", "ts", F.col("common.uid").alias("uid"), local_date_of_millis("ts").alias("day"))
     topics.run_to_files(first_logins(logins), f"{out}/firsts", f"{out}/checkpoint-firsts")
-    run_window_stream(_written(spark, f"{out}/firsts"), seconds_of_millis("ts"), [],
+    run_window_stream(topics.read_written(spark, f"{out}/firsts"), seconds_of_millis("ts"), [],
                       [F.sum("back").alias("back_ct"), F.count(F.lit(1)).alias("uu_ct")], delay_seconds,
                       f"{out}/serving", f"{out}/checkpoint-window", clock=f"{out}/clock",
                       ended=input_ended(ended, out_dir))
@@ -62,10 +56,10 @@ def login_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def _line_delta_stream(spark: SparkSession, tables_dir: str, out: str, ended: bool) -> DataFrame:
     """Joined order lines with their revision deltas, as a stream."""
     order_detail_stream_run(spark, tables_dir, out_dir=f"{out}/lines", ended=ended)
-    lines = _written(spark, f"{out}/lines/data").withColumn("event_time", F.timestamp_seconds("ts"))
+    lines = topics.read_written(spark, f"{out}/lines/data").withColumn("event_time", F.timestamp_seconds("ts"))
     topics.run_to_files(line_deltas(lines.withWatermark("event_time", "30 seconds")), f"{out}/deltas",
                         f"{out}/checkpoint-deltas")
-    return _written(spark, f"{out}/deltas")
+    return topics.read_written(spark, f"{out}/deltas")
 
 
 def sku_order_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None, day: str = REPORT_DAY,
@@ -118,7 +112,7 @@ def payment_success_stream_run(spark: SparkSession, tables_dir: str, out_dir: st
     out, b = out_dir or new_work_dir(spark, "payment-success"), F.expr
     order_detail_stream_run(spark, tables_dir, out_dir=f"{out}/lines", ended=input_ended(ended, out_dir))
     clock, delay = f"{out}/clock", f"{delay_seconds} seconds"
-    lines = with_clock(_written(spark, f"{out}/lines/data").withColumn("line_time", F.timestamp_seconds("ts"))
+    lines = with_clock(topics.read_written(spark, f"{out}/lines/data").withColumn("line_time", F.timestamp_seconds("ts"))
                        .withColumnRenamed("ts", "line_ts"), "line_time", clock).withWatermark("line_time", delay)
     changes = parse_change_feed(topics.read_topic(spark, tables_dir, "db_topic")).filter(
         (F.col("database") == "shopdb") & F.col("ts").isNotNull() & (F.col("source_table") == "payment_info"))

@@ -26,7 +26,7 @@ from shopflow.sources.changefeed import dedupe_payloads, fields, parse_change_fe
 from shopflow.sources.dumps import dump_table
 from shopflow.streaming import behavior, changes, facts, topics, windows
 from shopflow.streaming.clock import input_ended, with_clock
-from shopflow.streaming.firsts import first_of_day_writer
+from shopflow.streaming.firsts import first_of_day_stream
 from shopflow.streaming.serving import read_serving, run_window_stream
 
 
@@ -45,25 +45,32 @@ def current_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.current_rules(_t(spark, tables_dir, "rule_changes"))
 
 
+def _run_router(spark: SparkSession, tables_dir: str, out: str, route) -> None:
+    """Route the change feed in micro-batches, each under the rules as they are captured when it starts."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        timeline = changes.rule_timeline(_t(spark, tables_dir, "rule_changes{,-*}"))
+        (route(changes.clean_changes(batch), timeline).write.mode("overwrite").partitionBy("sink_table")
+         .parquet(f"{out}/data/batch={batch_id}"))
+
+    topics.run_foreach_batch(topics.read_topic(spark, tables_dir, "db_topic"), write, f"{out}/checkpoint")
+
+
 def route_dimension_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream cleaned changes joined to the rule timeline (a static side re-read per batch)."""
+    """Stream cleaned changes to every dimension rule of their table. Rules added while the job runs hold from the next micro-batch."""
     out = out_dir or new_work_dir(spark, "routed-dims")
-    timeline = changes.rule_timeline(_t(spark, tables_dir, "rule_changes"))
-    src = changes.clean_changes(topics.read_topic(spark, tables_dir, "db_topic"))
-    topics.run_to_files(changes.route_dimension_changes(src, timeline), f"{out}/data", f"{out}/checkpoint")
-    return spark.read.schema("msg_offset bigint, sink_table string, type string, ts bigint, row_key string, "
-                             "data map<string,string>").parquet(f"{out}/data")
+    _run_router(spark, tables_dir, out, changes.route_dimension_changes)
+    return spark.read.schema("msg_offset bigint, type string, ts bigint, row_key string, data map<string,string>, batch bigint, "
+                             "sink_table string").parquet(f"{out}/data").select(
+        "msg_offset", "sink_table", "type", "ts", "row_key", "data")
 
 
 def route_fact_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream cleaned changes to one topic folder per fact sink table; return all routed rows."""
+    """Stream cleaned changes to one folder per fact table; return all routed rows. Rules change as for dimensions."""
     out = out_dir or new_work_dir(spark, "routed-facts")
-    timeline = changes.rule_timeline(_t(spark, tables_dir, "rule_changes"))
-    src = changes.clean_changes(topics.read_topic(spark, tables_dir, "db_topic"))
-    topics.run_to_files(changes.route_fact_changes(src, timeline), f"{out}/data", f"{out}/checkpoint",
-                        partition_by=["sink_table"])
-    return spark.read.schema("msg_offset bigint, ts bigint, data map<string,string>, sink_table string").option(
-        "basePath", f"{out}/data").parquet(f"{out}/data").select("msg_offset", "sink_table", "ts", "data")
+    _run_router(spark, tables_dir, out, changes.route_fact_changes)
+    return spark.read.schema("msg_offset bigint, ts bigint, data map<string,string>, batch bigint, sink_table string").parquet(
+        f"{out}/data").select("msg_offset", "sink_table", "ts", "data")
 
 
 def dimension_store_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -157,12 +164,11 @@ def _deduped_changes(spark, d, tables):
 
 
 def comment_fact_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                        dedupe_horizon: str = "1 day") -> DataFrame:
-    """Stream new comments (identical deliveries within the horizon once) with the rating name."""
+                        dedupe_horizon: str | None = None) -> DataFrame:
+    """Stream new comments (identical deliveries once) with the rating name."""
     out = out_dir or new_work_dir(spark, "comments")
     src = _mentioning(topics.read_topic(spark, tables_dir, "db_topic"), "comment_info")
-    parsed = parse_change_feed(src.withWatermark("append_time", dedupe_horizon)
-                               .dropDuplicatesWithinWatermark(["payload"])).filter(
+    parsed = parse_change_feed(topics.each_payload_once(src, dedupe_horizon)).filter(
         (F.col("database") == "shopdb") & F.col("ts").isNotNull())
     topics.run_to_files(facts.comment_facts(parsed, _dic(spark, tables_dir)), f"{out}/data", f"{out}/checkpoint")
     return spark.read.schema("id string, user_id string, sku_id string, order_id string, appraise string, "
@@ -171,12 +177,11 @@ def comment_fact_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def cart_add_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                    dedupe_horizon: str = "1 day") -> DataFrame:
-    """Stream cart additions (identical deliveries within the horizon once)."""
+                    dedupe_horizon: str | None = None) -> DataFrame:
+    """Stream cart additions (identical deliveries once)."""
     out = out_dir or new_work_dir(spark, "cart-adds")
     src = _mentioning(topics.read_topic(spark, tables_dir, "db_topic"), "cart_info")
-    parsed = parse_change_feed(src.withWatermark("append_time", dedupe_horizon)
-                               .dropDuplicatesWithinWatermark(["payload"])).filter(
+    parsed = parse_change_feed(topics.each_payload_once(src, dedupe_horizon)).filter(
         (F.col("database") == "shopdb") & F.col("ts").isNotNull())
     topics.run_to_files(facts.cart_add_rows(parsed), f"{out}/data", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/data")
@@ -357,31 +362,25 @@ def order_detail_stream_run(spark: SparkSession, tables_dir: str, out_dir: str |
     return spark.read.parquet(f"{out}/data")
 
 
-CART_FLAG_SCHEMA = "msg_offset bigint, user_id string, ts bigint, day string, is_first int"
 CART_WINDOW_SERVING = "stt string, edt string, cart_add_uu_ct bigint, cur_date string"
 
 
 def cart_add_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                           delay_seconds: int = 3, dedupe_horizon: str = "1 day",
+                           delay_seconds: int = 3, dedupe_horizon: str | None = None,
                            ended: bool | None = None) -> DataFrame:
-    """Users' first cart addition of the day per 10-second window, as two linked streams.
+    """Users' first cart addition of the day per 10-second window, as linked streams.
 
-    The first stream flags each user's first addition of every UTC+8 day
-    against the stored seen pairs and writes the flags to a topic folder; the
-    second windows that topic with a watermark and upserts the serving table.
+    The first ones find each user's first addition of every UTC+8 day, the last
+    one counts these per window with a watermark and upserts the serving table.
     """
     out = out_dir or new_work_dir(spark, "cart-add-window")
     src = _mentioning(topics.read_topic(spark, tables_dir, "db_topic"), "cart_info")
-    parsed = parse_change_feed(src.withWatermark("append_time", dedupe_horizon)
-                               .dropDuplicatesWithinWatermark(["payload"])).filter(
+    parsed = parse_change_feed(topics.each_payload_once(src, dedupe_horizon)).filter(
         (F.col("database") == "shopdb") & F.col("ts").isNotNull())
     rows = facts.cart_add_rows(parsed).filter(F.col("user_id").isNotNull()).select(
         "msg_offset", "user_id", "ts", local_date_of_seconds("ts").alias("day"))
-    topics.run_foreach_batch(rows, first_of_day_writer(spark, f"{out}/flags", ["user_id"], "day", ["ts", "msg_offset"]),
-                             f"{out}/checkpoint-flags")
-    flags = (spark.readStream.schema(CART_FLAG_SCHEMA).option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.parquet").parquet(f"{out}/flags/rows"))
-    run_window_stream(flags.filter(F.col("is_first") == 1), F.col("ts"), [],
+    firsts = first_of_day_stream(spark, rows, f"{out}/firsts", ["user_id"], ["ts", "msg_offset"])
+    run_window_stream(firsts, F.col("ts"), [],
                       [F.count(F.lit(1)).alias("cart_add_uu_ct")], delay_seconds, f"{out}/serving",
                       f"{out}/checkpoint-window", clock=f"{out}/clock",
                       ended=input_ended(ended, out_dir))
@@ -395,32 +394,30 @@ TRAFFIC_SERVING = ("stt string, edt string, vc string, ch string, ar string, is_
 def traffic_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                           delay_seconds: int = 3,
                           ended: bool | None = None) -> DataFrame:
-    """Traffic per 10-second window as three linked streams.
+    """Traffic per 10-second window as linked streams.
 
-    The log job writes repaired page records; a second stream flags each
-    device's first page view of the day against the stored seen pairs; a
-    third windows the flagged views with a watermark into the serving table.
+    The log job writes repaired page records, the next streams find each
+    device's first page view of the day, and the last one counts both per window
+    with a watermark into the serving table.
     """
     out = out_dir or new_work_dir(spark, "traffic-window")
     topics.run_foreach_batch(topics.read_topic(spark, tables_dir, "log_topic"),
                              behavior.log_batch_writer(spark, f"{out}/log"), f"{out}/checkpoint-log")
-    page_schema = spark.read.parquet(f"{out}/log/page").schema
-    pages = (spark.readStream.schema(page_schema).option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.parquet").parquet(f"{out}/log/page"))
+    pages = topics.read_written(spark, f"{out}/log/page")
     views = pages.select(
         "msg_offset", "ts", F.col("common.mid").alias("mid"), local_date_of_millis("ts").alias("day"),
         *[F.col(f"common.{c}").alias(c) for c in ("vc", "ch", "ar", "is_new")],
         F.col("page.last_page_id").alias("last_page_id"),
         F.col("page.during_time").try_cast("bigint").alias("during_time"))
-    topics.run_foreach_batch(views, first_of_day_writer(spark, f"{out}/flags", ["mid"], "day", ["ts", "msg_offset"]),
-                             f"{out}/checkpoint-flags")
-    flag_schema = spark.read.parquet(f"{out}/flags/rows").schema
-    flagged = (spark.readStream.schema(flag_schema).option("recursiveFileLookup", "true")
-               .option("pathGlobFilter", "*.parquet").parquet(f"{out}/flags/rows"))
-    run_window_stream(flagged, seconds_of_millis("ts"), ["vc", "ch", "ar", "is_new"],
-                      [F.sum("is_first").cast("bigint").alias("uv_ct"),
-                       F.count_if(is_blank(F.col("last_page_id"))).alias("sv_ct"),
-                       F.count(F.lit(1)).alias("pv_ct"), F.sum("during_time").alias("dur_sum")],
+    firsts = first_of_day_stream(spark, views, f"{out}/firsts", ["mid"], ["ts", "msg_offset"])
+    # First views are added to the totals of their window, so the views themselves are never joined or shuffled for a flag.
+    keys = ["vc", "ch", "ar", "is_new"]
+    counted = views.select("msg_offset", "ts", *keys, F.lit(0).alias("first"), is_blank(F.col("last_page_id")).cast("int").alias("starts"),
+                           F.lit(1).alias("views"), "during_time").union(
+        firsts.select("msg_offset", "ts", *keys, F.lit(1), F.lit(0), F.lit(0), F.lit(None).cast("bigint")))
+    run_window_stream(counted, seconds_of_millis("ts"), keys,
+                      [F.sum("first").alias("uv_ct"), F.sum("starts").alias("sv_ct"), F.sum("views").alias("pv_ct"),
+                       F.sum("during_time").alias("dur_sum")],
                       delay_seconds, f"{out}/serving", f"{out}/checkpoint-window", clock=f"{out}/clock",
                       ended=input_ended(ended, out_dir))
     return read_serving(spark, f"{out}/serving", TRAFFIC_SERVING)
@@ -432,22 +429,16 @@ HOME_DETAIL_SERVING = "stt string, edt string, home_uv_ct bigint, good_detail_uv
 def home_detail_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                               delay_seconds: int = 3,
                               ended: bool | None = None) -> DataFrame:
-    """First home and product-detail views of the day per 10-second window, as three linked streams."""
+    """First home and product-detail views of the day per 10-second window, as linked streams."""
     out = out_dir or new_work_dir(spark, "home-detail-window")
     topics.run_foreach_batch(topics.read_topic(spark, tables_dir, "log_topic"),
                              behavior.log_batch_writer(spark, f"{out}/log"), f"{out}/checkpoint-log")
-    page_schema = spark.read.parquet(f"{out}/log/page").schema
-    pages = (spark.readStream.schema(page_schema).option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.parquet").parquet(f"{out}/log/page"))
+    pages = topics.read_written(spark, f"{out}/log/page")
     views = pages.filter(F.col("page.page_id").isin("home", "good_detail")).select(
         "msg_offset", "ts", F.col("common.mid").alias("mid"), F.col("page.page_id").alias("page_id"),
         local_date_of_millis("ts").alias("day"))
-    topics.run_foreach_batch(views, first_of_day_writer(spark, f"{out}/flags", ["mid", "page_id"], "day",
-                                                        ["ts", "msg_offset"]), f"{out}/checkpoint-flags")
-    flag_schema = spark.read.parquet(f"{out}/flags/rows").schema
-    flagged = (spark.readStream.schema(flag_schema).option("recursiveFileLookup", "true")
-               .option("pathGlobFilter", "*.parquet").parquet(f"{out}/flags/rows")).filter(F.col("is_first") == 1)
-    run_window_stream(flagged, seconds_of_millis("ts"), [], [
+    firsts = first_of_day_stream(spark, views, f"{out}/firsts", ["mid", "page_id"], ["ts", "msg_offset"])
+    run_window_stream(firsts, seconds_of_millis("ts"), [], [
         F.count_if(F.col("page_id") == "home").alias("home_uv_ct"),
         F.count_if(F.col("page_id") == "good_detail").alias("good_detail_uv_ct")],
         delay_seconds, f"{out}/serving", f"{out}/checkpoint-window", clock=f"{out}/clock",

@@ -1,56 +1,64 @@
-"""First-of-day flags on a stream, with the seen (key, day) pairs kept as a table.
-
-Each micro-batch finds its first row per key and day (by the given order),
-drops pairs already seen in earlier batches, flags the rest and adds them to
-the seen table. Pairs of days older than `keep_days` before the newest day in
-the batch are dropped from the table, as no later row can belong to them
-once they are that far behind. Days after the present one come from wrong
-clocks and don't count as the newest. Outputs are written per batch id, and a
-retried batch whose output is complete is skipped.
+"""The first row of every key and day on a stream, with what was seen before in Spark's keyed state.
+
+This takes two linked streams. The first reduces each micro-batch to its own
+first row per key and day, so that a key with a large share of all rows
+fills no task. The second passes those on whose key has none of that day yet.
+It reads and writes the state of its own keys only, so its cost follows the size
+of the micro-batch and not the number of keys ever seen.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from shopflow.streaming import topics
+
+
+def _first_of_batch(path: str, keys: list[str], order: list[str]) -> Callable[[DataFrame, int], None]:
+    """Writes each micro-batch's first rows into a folder of its own, which a retry replaces."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first = F.min_by(F.struct(*batch.columns), F.struct(*order)).alias("first")
+        (batch.groupBy(*keys).agg(first).select("first.*", F.lit(batch_id).cast("bigint").alias("batch_id"))
+         .write.mode("overwrite").parquet(f"{path}/batch={batch_id}"))
+
+    return write
+
+
+def unseen(found: DataFrame, keys: list[str], order: list[str], keep_days: int = 2) -> DataFrame:
+    """Of a stream of rows with `day` and `batch_id`, the first one per key.
+
+    The keys include `day`. Once a row is `keep_days` newer than a day, rows of that day are late and
+    dropped, and what was seen of it is forgotten: a late row is never first a second time. Days to
+    come, from wrong clocks, count as the present one.
+    """
+    carried = [c for c in found.columns if c != "batch_id"]
+
+    def pass_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+        elif not state.exists:
+            rows = pd.concat(batches).sort_values(["batch_id", *order])
+            state.update((True,))
+            state.setTimeoutTimestamp(max(int(rows["day_ms"].iloc[0]), state.getCurrentWatermarkMs()) + 1)
+            yield rows[carried].head(1)
+
+    day_time = F.least(F.to_timestamp("day"), F.current_timestamp())
+    timed = found.withColumn("day_time", day_time).withColumn("day_ms", F.unix_millis("day_time"))
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in found.schema if f.name != "batch_id")
+    return (timed.withWatermark("day_time", f"{keep_days} days").groupBy(*keys)
+            .applyInPandasWithState(pass_first, schema, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout))
+
 
-from shopflow.functions.timecols import local_date_of_seconds
-from shopflow.operators.firsts import first_of_day
-from shopflow.sources.storage import list_dirs, path_exists
-
-
-def first_of_day_writer(spark: SparkSession, out_path: str, keys: list[str], day_col: str, order: list[str],
-                        id_col: str = "msg_offset", keep_days: int = 2):
-    seen_schema = ", ".join([f"{k} string" for k in keys] + [f"{day_col} string"])
-
-    def done(bid):
-        return path_exists(spark, f"{out_path}/rows/batch={bid}/_SUCCESS") and path_exists(
-            spark, f"{out_path}/seen/batch={bid}/_SUCCESS")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if done(batch_id):
-            return
-        prior = sorted(int(x.split("=")[1]) for x in list_dirs(spark, f"{out_path}/seen")
-                       if x.startswith("batch=") and int(x.split("=")[1]) < batch_id and done(int(x.split("=")[1])))
-        rows = batch.persist()
-        flagged = first_of_day(rows, keys, day_col, order, id_col)
-        fresh = flagged.filter(F.col("is_first") == 1).select(*keys, day_col).distinct()
-        if prior:
-            seen = spark.read.schema(seen_schema).parquet(f"{out_path}/seen/batch={prior[-1]}")
-            again = fresh.join(seen, [*keys, day_col], "left_semi").select(*keys, day_col, F.lit(1).alias("_seen"))
-            flagged = flagged.join(again, [*keys, day_col], "left").withColumn(
-                "is_first", F.when(F.col("_seen").isNotNull(), F.lit(0)).otherwise(F.col("is_first"))).drop("_seen")
-            fresh = fresh.join(seen, [*keys, day_col], "left_anti")
-            seen_now = seen.unionByName(fresh)
-        else:
-            seen_now = fresh
-        today = local_date_of_seconds(F.unix_timestamp())
-        newest = rows.filter(F.col(day_col) <= today).agg(F.max(day_col)).first()[0]
-        if newest is not None:
-            horizon = F.date_sub(F.to_date(F.lit(newest)), keep_days).cast("string")
-            seen_now = seen_now.filter(F.col(day_col) >= horizon)
-        flagged.write.mode("overwrite").parquet(f"{out_path}/rows/batch={batch_id}")
-        seen_now.write.mode("overwrite").parquet(f"{out_path}/seen/batch={batch_id}")
-        rows.unpersist()
-
-    return handle
+def first_of_day_stream(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], order: list[str]) -> DataFrame:
+    """Run both streams over `rows` until they are drained; returns the first rows as a stream for the next step."""
+    keys = [*keys, "day"]
+    topics.run_foreach_batch(rows, _first_of_batch(f"{path}/found", keys, order), f"{path}/checkpoint-found")
+    found = topics.read_written(spark, f"{path}/found")
+    topics.run_to_files(unseen(found, keys, order), f"{path}/firsts", f"{path}/checkpoint-firsts")
+    return topics.read_written(spark, f"{path}/firsts")

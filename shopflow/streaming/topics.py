@@ -32,6 +32,24 @@ def read_topic(spark: SparkSession, location: str, name: str, format: str = "fil
             .parquet(f"{location.rstrip('/')}/{name}{{,-*}}.parquet"))
 
 
+def read_written(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that an earlier step wrote, as a stream."""
+    return (spark.readStream.schema(spark.read.option("recursiveFileLookup", "true").parquet(path).schema)
+            .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(path))
+
+
+def each_payload_once(topic: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Drop repeated deliveries, however late they come.
+
+    What stays in state is 16 bytes of hash per message, for good. With a `horizon` it is dropped after that
+    much arrival time, and later repeats pass.
+    """
+    hashed = topic.withColumn("payload_hash", F.unhex(F.md5("payload")))
+    once = (hashed.withWatermark("append_time", horizon).dropDuplicatesWithinWatermark(["payload_hash"]) if horizon
+            else hashed.dropDuplicates(["payload_hash"]))
+    return once.drop("payload_hash")
+
+
 def write_topic(df: DataFrame, path: str, checkpoint: str, key: str | None = None,
                 trigger_once: bool = True) -> StreamingQuery:
     """Append rows as JSON messages (`key`, `value`) to a topic folder."""

@@ -10,7 +10,7 @@ from compare import spark_rows
 from conftest import data_dir
 from helpers import change, epoch, log_record, topic
 from shopflow import linked_streams, stream_jobs
-from shopflow.streaming import behavior, changes, keyed, topics
+from shopflow.streaming import behavior, changes, firsts, keyed, topics
 
 T = epoch("2026-03-31 10:00:00")
 
@@ -151,3 +151,43 @@ def test_line_deltas_add_up_over_restarts(spark, scratch):
     assert sorted((r.msg_offset, str(r.total_delta), str(r.original_delta), str(r.coupon_delta)) for r in got) == [
         (1, "5.25", "10.50", "0.10"), (2, "1.75", "3.50", "0.00"), (3, "1.00", "2.00", "0.10"),
         (4, "-1.00", "-2.00", "0.00"), (5, "6.00", "12.00", "0.10")]
+
+
+def test_first_of_day_is_never_first_twice(spark, scratch):
+    """Made-up rows arrive over four runs; one comes days late, one from a clock far ahead."""
+    schema = "msg_offset bigint, ts bigint, user string, day string"
+    batches = [[(1, 9, "u", "2026-03-01"), (2, 5, "u", "2026-03-01"), (3, 1, "v", "2026-03-01"), (4, 1, "v", "2099-01-01")],
+               [(5, 1, "u", "2026-03-01"), (6, 2, "u", "2026-03-02")],
+               [(7, 1, "u", "2026-03-08"), (8, 1, "w", "2026-03-08")],
+               [(9, 0, "u", "2026-03-01"), (10, 0, "w", "2026-03-08")]]
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        firsts.first_of_day_stream(spark, spark.readStream.schema(schema).parquet(f"{scratch}/in"), f"{scratch}/out", ["user"],
+                                   ["ts", "msg_offset"])
+    got = sorted(r.msg_offset for r in spark.read.parquet(f"{scratch}/out/firsts").collect())
+    assert got[:3] == [2, 3, 4] and not {1, 5, 9, 10} & set(got)
+
+
+def test_payload_delivered_again_days_later_counts_once(spark, scratch):
+    added = change("cart_info", "insert", T, {"id": 1, "user_id": "u", "sku_id": 1, "sku_num": 1})
+    other = change("cart_info", "insert", T + 1, {"id": 2, "user_id": "u", "sku_id": 1, "sku_num": 1})
+    for run, payloads in enumerate(([added], [other], [added])):
+        rows = topic(spark, payloads, run).withColumn("append_time", F.timestamp_seconds(F.lit(T + 3 * 86_400 * run))).toPandas()
+        os.makedirs(f"{scratch}/in", exist_ok=True)
+        rows.to_parquet(f"{scratch}/in/db_topic-{run}.parquet", index=False, coerce_timestamps="us")
+        got = stream_jobs.cart_add_stream(spark, f"{scratch}/in", out_dir=f"{scratch}/out")
+    assert sorted(r.id for r in got.collect()) == ["1", "2"]
+
+
+def test_rule_added_between_micro_batches_routes_the_next_one(spark, scratch):
+    def publish_rule(seq, sink):
+        payload = (f'{{"before":null,"after":{{"source_table":"cart_info","source_type":"insert","sink_table":"{sink}","sink_family":null,'
+                   f'"sink_columns":"id","sink_row_key":null}},"source":{{}},"op":"c","ts_ms":0}}')
+        spark.createDataFrame([(seq, "fact", payload)], "change_seq bigint, rule_kind string, payload string").toPandas().to_parquet(
+            f"{scratch}/in/rule_changes-{seq}.parquet", index=False)
+
+    for run, sink in enumerate(("first", "second")):
+        _publish(spark, f"{scratch}/in", "db_topic", [change("cart_info", "insert", T + run, {"id": run, "sku_id": 5})], run)
+        publish_rule(run, sink)
+        got = stream_jobs.route_fact_changes(spark, f"{scratch}/in", out_dir=f"{scratch}/out")
+    assert sorted((r.msg_offset, r.sink_table) for r in got.collect()) == [(0, "first"), (1, "first"), (1, "second")]
