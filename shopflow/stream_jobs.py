@@ -26,6 +26,7 @@ from shopflow.sources.changefeed import dedupe_payloads, fields, parse_change_fe
 from shopflow.sources.dumps import dump_table
 from shopflow.streaming import behavior, changes, facts, topics, windows
 from shopflow.streaming.clock import input_ended, with_clock
+from shopflow.streaming.dimension_store import compact_store, read_store, store_batch_writer
 from shopflow.streaming.firsts import first_of_day_stream
 from shopflow.streaming.serving import read_serving, run_window_stream
 
@@ -76,9 +77,10 @@ def route_fact_changes(spark: SparkSession, tables_dir: str, out_dir: str | None
 def dimension_store_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Maintain the dimension store from the change feed in micro-batches; return its final state."""
     out = out_dir or new_work_dir(spark, "dim-store")
-    writer = changes.store_batch_writer(spark, f"{out}/store", lambda: _t(spark, tables_dir, "rule_changes"))
+    writer = store_batch_writer(spark, f"{out}/store", lambda: _t(spark, tables_dir, "rule_changes"))
     topics.run_foreach_batch(topics.read_topic(spark, tables_dir, "db_topic"), writer, f"{out}/checkpoint")
-    return changes.read_store(spark, f"{out}/store")
+    compact_store(spark, f"{out}/store")
+    return read_store(spark, f"{out}/store")
 
 
 def dimension_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,8 +92,10 @@ def dimension_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dimension_lookup(spark: SparkSession, tables_dir: str, sink_table: str = "dim_sku_info",
-                     key_range: tuple[str, str] = ("100", "200")) -> DataFrame:
-    return changes.dimension_lookup(dimension_store(spark, tables_dir), sink_table, key_range=key_range)
+                     key_range: tuple[str, str] = ("100", "200"), store_dir: str | None = None) -> DataFrame:
+    """Current rows of a dimension table by key range, from a kept store or else from one built for this lookup."""
+    store = read_store(spark, f"{store_dir}/store") if store_dir else dimension_store_stream(spark, tables_dir)
+    return changes.dimension_lookup(store, sink_table, key_range=key_range)
 
 
 CART_STATE = ["id", "user_id", "sku_id", "cart_price", "sku_num", "is_checked", "is_ordered", "order_time",

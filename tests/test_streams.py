@@ -10,7 +10,7 @@ from compare import spark_rows
 from conftest import data_dir
 from helpers import change, epoch, log_record, topic
 from shopflow import linked_streams, stream_jobs
-from shopflow.streaming import behavior, changes, firsts, keyed, topics
+from shopflow.streaming import behavior, changes, dimension_store, firsts, keyed, topics
 
 T = epoch("2026-03-31 10:00:00")
 
@@ -51,12 +51,16 @@ def test_dimension_store_stream_equals_batch_over_batches(spark, scratch):
         [change("sku_info", "insert", T + 3, {"id": 2, "name": "c"}), change("sku_info", "update", T + 4, {"id": 1, "name": " "})],
     ]
     start = 0
-    writer = changes.store_batch_writer(spark, f"{scratch}/store", lambda: rules)
+    writer = dimension_store.store_batch_writer(spark, f"{scratch}/store", lambda: rules)
     for b in batches:
         _publish(spark, src, "db", b, start)
         start += len(b)
         topics.run_foreach_batch(_stream(spark, src, "db"), writer, f"{scratch}/cp")
-    streamed = {(r.row_key, r.column_name): r.value for r in changes.read_store(spark, f"{scratch}/store").collect()}
+        if b is batches[1]:
+            dimension_store.compact_store(spark, f"{scratch}/store")
+    added = spark.read.parquet(f"{scratch}/store/changes/batch=0")
+    assert added.count() == 4  # a batch holds its own changes only
+    streamed = {(r.row_key, r.column_name): r.value for r in dimension_store.read_store(spark, f"{scratch}/store").collect()}
     everything = topic(spark, [p for b in batches for p in b])
     routed = changes.route_dimension_changes(changes.clean_changes(everything), changes.rule_timeline(rules))
     batch = {(r.row_key, r.column_name): r.value for r in changes.dimension_store(routed, rules).collect()}
@@ -191,3 +195,24 @@ def test_rule_added_between_micro_batches_routes_the_next_one(spark, scratch):
         publish_rule(run, sink)
         got = stream_jobs.route_fact_changes(spark, f"{scratch}/in", out_dir=f"{scratch}/out")
     assert sorted((r.msg_offset, r.sink_table) for r in got.collect()) == [(0, "first"), (1, "first"), (1, "second")]
+
+
+def test_lookup_reads_keys_ranges_and_values(spark, scratch):
+    """Made-up rows of two tables; filters on table and key reach the stored files."""
+    cells = [(t, f"{k:03d}", c, v, k, k) for t in ("dim_a", "dim_b") for k in range(200) for c, v in (("id", str(k)), ("kind", "odd" if k % 2 else "even"))]
+    spark.createDataFrame(cells, changes.CELL_SCHEMA).write.parquet(f"{scratch}/changes/batch=0")
+    spark.createDataFrame([("dim_a", 0), ("dim_b", 0)], dimension_store.EPOCH_SCHEMA).write.parquet(f"{scratch}/epochs/batch=0")
+    assert dimension_store.read_store(spark, f"{scratch}/none").count() == 0
+    dimension_store.compact_store(spark, scratch)
+    store = dimension_store.read_store(spark, scratch)
+    assert store.count() == len(cells)
+
+    def keys(**how):
+        return sorted({r.row_key for r in changes.dimension_lookup(store, "dim_a", **how).collect()})
+
+    assert keys(keys=["007", "199", "none"]) == ["007", "199"] and keys(key_range=("010", "013")) == ["010", "011", "012"]
+    assert len(keys(where=("kind", "odd"))) == 100 and keys(where=("kind", "odd"), key_range=("000", "004")) == ["001", "003"]
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    plan = changes.dimension_lookup(store, "dim_a", key_range=("010", "013"))._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "through=0" in line]
+    assert scans and all("GreaterThanOrEqual(row_key,010)" in line and "EqualTo(sink_table,dim_a)" in line for line in scans)
