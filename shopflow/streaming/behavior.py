@@ -46,18 +46,24 @@ def device_first_days(records: DataFrame) -> DataFrame:
 def repair_new_visitor(records: DataFrame, known: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Repair `common.is_new` of cleaned records.
 
-    `known` is the stored device state (mid, first_day) from earlier batches;
-    returns (repaired records, updated state). Columns of the records are
-    kept, with `is_new_raw` added and `common.is_new` replaced.
+    `known` is the device state (mid, first_day) of earlier batches; returns
+    (repaired records, state of the devices that are new). Columns of the
+    records are kept, with `is_new_raw` added and `common.is_new` replaced.
+
+    A device is reduced to one row before its state is looked up, so records
+    meet a table of their own batch's devices only.
     """
-    fresh = device_first_days(records)
-    state = fresh if known is None else known.unionByName(fresh.join(known, "mid", "left_anti"))
+    new = state = device_first_days(records)
+    if known is not None:
+        seen = known.join(state.select("mid"), "mid", "left_semi")
+        new = state.join(seen, "mid", "left_anti")
+        state = seen.unionByName(new)
     joined = records.join(state, records["common.mid"] == state["mid"], "left")
     raw = F.col("common.is_new")
     fixed = F.when(raw == "1", F.when(F.col("dt") == F.col("first_day"), F.lit("1")).otherwise(F.lit("0"))).otherwise(raw)
     common = F.struct(*[(fixed if f == "is_new" else F.col(f"common.{f}")).alias(f) for f in COMMON_FIELDS])
     out = joined.withColumn("is_new_raw", raw).withColumn("common", common).drop("mid", "first_day")
-    return out, state
+    return out, new
 
 
 def repaired_flags(repaired: DataFrame) -> DataFrame:
@@ -118,7 +124,7 @@ def log_batch_writer(spark: SparkSession, out_path: str):
     """foreachBatch function of the whole log job.
 
     Cleans the micro-batch, repairs flags against the stored device state,
-    writes the five outputs and the new state under `batch=<id>` folders. A
+    writes the five outputs and the state of new devices under `batch=<id>` folders. A
     retried batch whose outputs are complete is skipped, so restarts neither
     lose nor repeat rows.
     """
@@ -134,16 +140,16 @@ def log_batch_writer(spark: SparkSession, out_path: str):
             return
         prior = sorted(int(d.split("=")[1]) for d in list_dirs(spark, f"{out_path}/state")
                        if d.startswith("batch=") and int(d.split("=")[1]) < batch_id and done(int(d.split("=")[1])))
-        known = (spark.read.schema(DEVICE_STATE_SCHEMA).parquet(f"{out_path}/state/batch={prior[-1]}")
+        known = (spark.read.schema(DEVICE_STATE_SCHEMA).parquet(*[f"{out_path}/state/batch={b}" for b in prior])
                  if prior else None)
         from shopflow.tables import spread
 
         records = clean_log(spread(batch)).persist()
-        repaired, state = repair_new_visitor(records, known)
+        repaired, new_devices = repair_new_visitor(records, known)
         repaired = repaired.persist()
         for name, df in split_log(repaired).items():
             df.write.mode("overwrite").parquet(f"{out_path}/{name}/batch={batch_id}")
-        state.write.mode("overwrite").parquet(f"{out_path}/state/batch={batch_id}")
+        new_devices.write.mode("overwrite").parquet(f"{out_path}/state/batch={batch_id}")
         repaired.unpersist()
         records.unpersist()
 
