@@ -40,7 +40,7 @@ FILTER_BITS = 1 << 28
 #: Lower bits of a hash that the search for anchors leaves out.
 UNUSED_BITS = np.uint64(22)
 #: Words whose hashes a task holds at once.
-CHUNK_WORDS = 1 << 21
+CHUNK_WORDS = 1 << 19
 #: Bytes of text per bucket of hashes.
 BUCKET_BYTES = 1 << 24
 
