@@ -11,7 +11,7 @@ _BATCH = ["DIM_SKU", "DIM_COUPON", "DIM_ACTIVITY", "DIM_PROVINCE", "DIM_PROMOTIO
           "FACT_TRADE_FLOW", "USER_SKU_ORDER_1D", "USER_ORDER_1D", "USER_CART_ADD_1D", "USER_PAYMENT_1D",
           "PROVINCE_ORDER_1D", "USER_COUPON_USED_1D", "SKU_FAVOR_ADD_1D", "SESSION_PAGE_VIEW_1D",
           "VISITOR_PAGE_VIEW_1D", "USER_SKU_ORDER_ND", "PROVINCE_ORDER_ND", "USER_ORDER_TD", "USER_LOGIN_TD",
-          "BRAND_ORDER_1D", "BRAND_ORDER_ND", "TRAFFIC_STATS_BY_CHANNEL", "PAGE_PATH", "USER_CHANGE",
+          "BRAND_ORDER_1D", "BRAND_USER_ORDER_1D", "BRAND_ORDER_ND", "TRAFFIC_STATS_BY_CHANNEL", "PAGE_PATH", "USER_CHANGE",
           "USER_RETENTION", "USER_STATS", "USER_ACTION_FUNNEL", "NEW_ORDER_USER_STATS",
           "ORDER_CONTINUOUSLY_USER_COUNT", "REPEAT_PURCHASE_BY_BRAND", "ORDER_STATS_BY_BRAND",
           "ORDER_STATS_BY_CATEGORY", "SKU_CART_TOP3_BY_CATEGORY", "SKU_FAVOR_TOP3_BY_BRAND",

@@ -507,6 +507,10 @@ SELECT s.tm_id, max(s.tm_name) AS tm_name, count(DISTINCT l.order_id) AS order_c
        count(DISTINCT l.user_id) AS order_user_count_1d, l.dt
 FROM fact_lines l JOIN dim_sku s ON l.sku_id = s.id GROUP BY s.tm_id, l.dt"""
 
+BRAND_USER_ORDER_1D = f"""WITH {CHANGES}, {order_lines(_ON_D)}, {SKU_DIM}
+SELECT s.tm_id, s.tm_name, l.user_id, count(DISTINCT l.order_id) AS order_count_1d, l.dt
+FROM fact_lines l LEFT JOIN dim_sku s ON l.sku_id = s.id GROUP BY s.tm_id, s.tm_name, l.user_id, l.dt"""
+
 BRAND_ORDER_ND = f"""WITH {CHANGES}, {order_lines(_BETWEEN_30)}, {SKU_DIM},
 daily AS (
   SELECT s.tm_id, max(s.tm_name) AS tm_name, l.dt, count(DISTINCT l.order_id) AS n
