@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.functions.timecols import local_date_of_millis, seconds_of_millis
+from shopflow.functions.timecols import local_date_of_millis, local_date_of_seconds, seconds_of_millis
 from shopflow.jobs import REPORT_DAY
 from shopflow.plans import dimensions as dims
 from shopflow.scratch import new_work_dir
@@ -22,11 +22,12 @@ from shopflow.sources.dumps import dump_table
 from shopflow.stream_jobs import order_detail_stream_run
 from shopflow.streaming import behavior, facts, topics, windows
 from shopflow.streaming.clock import input_ended, with_clock
-from shopflow.streaming.keyed import first_logins, line_deltas
+from shopflow.streaming.keyed import first_logins, firsts_of_days, line_deltas
 from shopflow.streaming.serving import read_serving, run_window_stream
 from shopflow.tables import read_table
 
 LOGIN_SERVING = "stt string, edt string, back_ct bigint, uu_ct bigint, cur_date string"
+ORDER_SERVING = "stt string, edt string, order_uu_ct bigint, order_new_ct bigint, cur_date string"
 SKU_SERVING = ("stt string, edt string, sku_id string, " + ", ".join(f"{c} string" for c in windows.SKU_NAMES)
                + f", original_amount {MONEY}, activity_reduce_amount {MONEY}, coupon_reduce_amount {MONEY}, "
                f"order_amount {MONEY}, cur_date string")
@@ -53,10 +54,34 @@ def login_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return read_serving(spark, f"{out}/serving", LOGIN_SERVING)
 
 
+def _line_messages(spark: SparkSession, out: str) -> DataFrame:
+    """Every message of the order-line topic, as a stream."""
+    return topics.read_messages(spark, f"{out}/lines/topic", facts.LINE_MESSAGE, streaming=True)
+
+
+def order_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None, delay_seconds: int = 3,
+                        ended: bool | None = None) -> DataFrame:
+    """Users' first order of the day per 10-second window, and how many of them had never ordered before.
+
+    A user's last day with an order stays in keyed state.
+    """
+    out = out_dir or new_work_dir(spark, "order-window")
+    order_detail_stream_run(spark, tables_dir, out_dir=f"{out}/lines", ended=input_ended(ended, out_dir))
+    orders = _line_messages(spark, out).filter("user_id IS NOT NULL").select(
+        "msg_offset", "ts", F.col("user_id").alias("uid"), local_date_of_seconds("ts").alias("day"))
+    topics.run_to_files(firsts_of_days(orders), f"{out}/firsts", f"{out}/checkpoint-firsts")
+    never_before = F.col("away_days").isNull().cast("bigint")
+    run_window_stream(topics.read_written(spark, f"{out}/firsts"), F.col("ts"), [],
+                      [F.count("uid").alias("order_uu_ct"), F.sum(F.when(F.col("uid").isNotNull(), never_before)).alias("order_new_ct")],
+                      delay_seconds, f"{out}/serving", f"{out}/checkpoint-window", clock=f"{out}/clock",
+                      ended=input_ended(ended, out_dir))
+    return read_serving(spark, f"{out}/serving", ORDER_SERVING)
+
+
 def _line_delta_stream(spark: SparkSession, tables_dir: str, out: str, ended: bool) -> DataFrame:
     """Joined order lines with their revision deltas, as a stream."""
     order_detail_stream_run(spark, tables_dir, out_dir=f"{out}/lines", ended=ended)
-    lines = topics.read_written(spark, f"{out}/lines/data").withColumn("event_time", F.timestamp_seconds("ts"))
+    lines = _line_messages(spark, out).withColumn("event_time", F.timestamp_seconds("ts"))
     topics.run_to_files(line_deltas(lines.withWatermark("event_time", "30 seconds")), f"{out}/deltas",
                         f"{out}/checkpoint-deltas")
     return topics.read_written(spark, f"{out}/deltas")
@@ -112,7 +137,7 @@ def payment_success_stream_run(spark: SparkSession, tables_dir: str, out_dir: st
     out, b = out_dir or new_work_dir(spark, "payment-success"), F.expr
     order_detail_stream_run(spark, tables_dir, out_dir=f"{out}/lines", ended=input_ended(ended, out_dir))
     clock, delay = f"{out}/clock", f"{delay_seconds} seconds"
-    lines = with_clock(topics.read_written(spark, f"{out}/lines/data").withColumn("line_time", F.timestamp_seconds("ts"))
+    lines = with_clock(_line_messages(spark, out).withColumn("line_time", F.timestamp_seconds("ts"))
                        .withColumnRenamed("ts", "line_ts"), "line_time", clock).withWatermark("line_time", delay)
     changes = parse_change_feed(topics.read_topic(spark, tables_dir, "db_topic")).filter(
         (F.col("database") == "shopdb") & F.col("ts").isNotNull() & (F.col("source_table") == "payment_info"))

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.keywords import explode_tokens
 from shopflow.functions.timecols import (
-    epoch_seconds_of_local_text, local_date_of_millis, local_date_of_seconds, seconds_of_millis)
-from shopflow.jobs import REPORT_DAY, _t
+    add_days, day_range, epoch_seconds_of_local_text, local_date_of_millis, local_date_of_seconds, seconds_of_millis)
+from shopflow.jobs import LOAD_DAY, REPORT_DAY, _t
 from shopflow.operators.changelog import compact
 from shopflow.plans import dimensions as dims
+from shopflow.plans.reconciliation import reconcile, stored_order_lines, stored_paid_lines
 from shopflow.scratch import new_work_dir
 from shopflow.sources.behaviorlog import is_blank, parse_log
 from shopflow.sources.changefeed import dedupe_payloads, fields, parse_change_feed, shop_changes
@@ -211,6 +212,18 @@ def payment_success_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts.payment_success_rows(pays, order_detail_stream(spark, tables_dir), _dic(spark, tables_dir))
 
 
+def stream_batch_reconciliation(spark: SparkSession, tables_dir: str, load_day: str = LOAD_DAY,
+                                day: str = REPORT_DAY) -> DataFrame:
+    """Each day's order and payment lines in the daily loads beside those of the streams, from the day after `load_day`."""
+    days = day_range(add_days(load_day, 1), day)
+    topic = _t(spark, tables_dir, "db_topic")
+    return reconcile(
+        {"order_detail": stored_order_lines(topic, days), "payment": stored_paid_lines(topic, days)},
+        {"order_detail": order_detail_stream(spark, tables_dir).select("id", "ts", F.col("split_total_amount").alias("amount")),
+         "payment": payment_success_stream(spark, tables_dir).select(
+             F.col("order_detail_id").alias("id"), "ts", F.col("split_payment_amount").alias("amount"))}, days)
+
+
 def first_of_day_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts.first_cart_add_flags(_cart_rows(spark, tables_dir))
 
@@ -262,6 +275,10 @@ def cart_add_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.cart_add_window(first_of_day_flags(spark, tables_dir))
 
 
+def order_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return windows.order_window(_line_rows(spark, tables_dir))
+
+
 def _lines_and_deltas(spark, d):
     lines = _line_rows(spark, d)
     raw = facts.order_line_changes(_t(spark, d, "db_topic"))
@@ -329,8 +346,8 @@ def order_detail_stream_run(spark: SparkSession, tables_dir: str, out_dir: str |
     joins are bounded to `bound_seconds` either way, so join state is dropped
     once the watermark passes the bound. Rows arriving later than the
     watermark are dropped, as any stream does. Once the input has `ended`, nothing waits any more,
-    so that lines without a promotion or coupon don't stay in state. Returns every emitted row (the
-    messages of the line-keyed upsert topic).
+    so that lines without a promotion or coupon don't stay in state. The rows go to a topic keyed by
+    line id, `<out_dir>/topic`, in which the latest message of a line counts. Returns all its messages.
     """
     out = out_dir or new_work_dir(spark, "order-lines")
     parsed = parse_change_feed(topics.read_topic(spark, tables_dir, "db_topic")).filter(
@@ -361,9 +378,8 @@ def order_detail_stream_run(spark: SparkSession, tables_dir: str, out_dir: str |
     j = j.join(cpn, (F.col("id") == F.col("c_id")) & near("c_time"), "leftOuter")
     rows = j.select(*facts.LINE_COLUMNS, "user_id", "province_id", "activity_id", "activity_rule_id", "coupon_id",
                     "ts", "msg_offset")
-    topics.run_to_files(rows, f"{out}/data", f"{out}/checkpoint",
-                        clock=clock if input_ended(ended, out_dir) else None)
-    return spark.read.parquet(f"{out}/data")
+    topics.run_to_topic(rows, f"{out}/topic", f"{out}/checkpoint", "id", clock if input_ended(ended, out_dir) else None)
+    return topics.read_messages(spark, f"{out}/topic", facts.LINE_MESSAGE)
 
 
 CART_WINDOW_SERVING = "stt string, edt string, cart_add_uu_ct bigint, cur_date string"

@@ -8,7 +8,7 @@ closed form instead.
 
 from __future__ import annotations
 
-from shopflow.plans.duckdb_sql import CHANGES, D, blank, d, dump, local_day, money, num
+from shopflow.plans.duckdb_sql import CHANGES, D, blank, d, dump, local_day, money, num, order_lines
 
 CURRENT_RULES = """
 WITH p AS (SELECT rule_kind, change_seq, json_extract_string(payload, '$.op') AS op, payload FROM rule_changes),
@@ -220,3 +220,33 @@ firsts AS (SELECT uid, dt, s FROM logins
 flagged AS (SELECT s, CASE WHEN date_diff('day', CAST(lag(dt) OVER (PARTITION BY uid ORDER BY dt) AS DATE),
                                            CAST(dt AS DATE)) > 7 THEN 1 ELSE 0 END AS back FROM firsts)
 SELECT {_labels('s')}, sum(back)::BIGINT AS back_ct, count(*) AS uu_ct FROM flagged GROUP BY s"""
+
+ORDER_WINDOW = f"""WITH {CHANGES}, {LINE_ROWS},
+firsts AS (SELECT user_id, ts, row_number() OVER (PARTITION BY user_id ORDER BY ts, msg_offset) AS ever FROM line_rows
+           WHERE user_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY user_id, {local_day('ts')} ORDER BY ts, msg_offset) = 1),
+w AS (SELECT (ts // 10) * 10 AS s, count(*) AS order_uu_ct, count_if(ever = 1)::BIGINT AS order_new_ct FROM firsts GROUP BY 1)
+SELECT {_labels('s')}, order_uu_ct, order_new_ct FROM w"""
+
+_COMPARED = f"BETWEEN '2026-03-02' AND '{D}'"
+STREAM_BATCH_RECONCILIATION = f"""WITH {CHANGES}, {order_lines("BETWEEN '2026-03-01' AND '" + D + "'")},
+paid AS (SELECT DISTINCT {d('order_id')} AS order_id, dt FROM changes
+         WHERE tbl = 'payment_info' AND type = 'update' AND dt {_COMPARED} AND json_exists(payload, '$.old.payment_status')
+           AND {d('payment_status')} = '1602'),
+batch AS (
+  SELECT dt, 'order_detail' AS fact, id, split_total_amount AS amount FROM fact_lines WHERE dt {_COMPARED}
+  UNION ALL
+  SELECT p.dt, 'payment', l.id, l.split_total_amount FROM paid p JOIN fact_lines l
+    ON l.order_id = p.order_id AND date_diff('day', CAST(l.dt AS DATE), CAST(p.dt AS DATE)) IN (0, 1)),
+stream AS (
+  SELECT {local_day('ts')} AS dt, 'order_detail' AS fact, id, split_total_amount AS amount FROM ({ORDER_DETAIL_STREAM})
+  UNION ALL
+  SELECT {local_day('ts')}, 'payment', order_detail_id, split_payment_amount FROM ({PAYMENT_SUCCESS_STREAM})),
+b AS (SELECT dt, fact, count(DISTINCT id) AS n, sum(coalesce(amount, 0)) AS amount FROM batch GROUP BY ALL),
+s AS (SELECT dt, fact, count(DISTINCT id) AS n, sum(coalesce(amount, 0)) AS amount FROM stream WHERE dt {_COMPARED} GROUP BY ALL),
+common AS (SELECT dt, fact, count(*) AS n FROM
+           (SELECT dt, fact, id FROM batch WHERE id IS NOT NULL INTERSECT SELECT dt, fact, id FROM stream) GROUP BY ALL)
+SELECT dt, fact, coalesce(b.n, 0) AS batch_count, coalesce(s.n, 0) AS stream_count,
+       coalesce(b.n, 0) - coalesce(common.n, 0) AS only_batch_count, coalesce(s.n, 0) - coalesce(common.n, 0) AS only_stream_count,
+       coalesce(b.amount, 0)::DECIMAL(16,2) AS batch_amount, coalesce(s.amount, 0)::DECIMAL(16,2) AS stream_amount
+FROM b FULL JOIN s USING (dt, fact) LEFT JOIN common USING (dt, fact)"""

@@ -21,6 +21,11 @@ CART_COLUMNS = ["id", "user_id", "sku_id", "cart_price", "sku_num", "img_url", "
 LINE_COLUMNS = ["id", "order_id", "sku_id", "sku_name", "order_price", "sku_num", "create_time", "split_total_amount",
                 "split_activity_amount", "split_coupon_amount"]
 
+#: The fields of an order line's message in its topic.
+LINE_MESSAGE = (f"id string, order_id string, sku_id string, sku_name string, order_price {MONEY}, sku_num bigint, create_time string, "
+                f"split_total_amount {MONEY}, split_activity_amount {MONEY}, split_coupon_amount {MONEY}, user_id string, "
+                "province_id string, activity_id string, activity_rule_id string, coupon_id string, ts bigint, msg_offset bigint")
+
 
 def comment_facts(changes: DataFrame, dic: DataFrame) -> DataFrame:
     """New comments with the rating's name; unknown ratings are dropped (inner match)."""

@@ -20,28 +20,35 @@ from shopflow.streaming.facts import line_amounts
 AWAY_DAYS = 7
 
 
-def _first_logins(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(batches).sort_values(["day", "ts", "msg_offset"]).drop_duplicates("day")
+def _firsts_of_days(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     last = state.get[0] if state.exists else None
-    if last is not None:
-        rows = rows[rows["day"] > last]
-    if len(rows):
-        before = pd.Series([last, *rows["day"][:-1]], index=rows.index)
-        away = (pd.to_datetime(rows["day"]) - pd.to_datetime(before)).dt.days
-        state.update((rows["day"].iloc[-1],))
-        yield rows[["msg_offset", "ts"]].assign(uid=key[0], back=(away > AWAY_DAYS).astype("int64"))
+    firsts = None
+    for rows in batches:  # what is held grows with the user's days, not with their rows
+        rows = rows if last is None else rows[rows["day"] > last]
+        firsts = pd.concat([firsts, rows]).sort_values(["day", "ts", "msg_offset"]).drop_duplicates("day")
+    if firsts is not None and len(firsts):
+        before = pd.Series([last, *firsts["day"][:-1]], index=firsts.index)
+        away = (pd.to_datetime(firsts["day"]) - pd.to_datetime(before)).dt.days
+        state.update((firsts["day"].iloc[-1],))
+        yield firsts[["msg_offset", "ts"]].assign(uid=key[0], away_days=away.astype("Int64"))
+
+
+def firsts_of_days(rows: DataFrame) -> DataFrame:
+    """Each user's first row of every day: msg_offset, ts, uid, away_days.
+
+    `rows` is a stream of msg_offset, ts, day and uid. `away_days` counts the
+    days since the user's last day with a row, null if there was none. That
+    day is kept for good. A row of a day before it, arriving late, is no first one.
+    """
+    return rows.groupBy("uid").applyInPandasWithState(
+        _firsts_of_days, "msg_offset bigint, ts bigint, uid string, away_days bigint", "last_day string", "append",
+        GroupStateTimeout.NoTimeout)
 
 
 def first_logins(logins: DataFrame) -> DataFrame:
-    """Each user's first login of every day: msg_offset, ts, uid, back.
-
-    `logins` is a stream of msg_offset, ts (milliseconds), day and uid. `back`
-    is 1 after more than 7 days without a login. A user's last login day is
-    kept for good. A login of a day before it, arriving late, is no first one.
-    """
-    return logins.groupBy("uid").applyInPandasWithState(
-        _first_logins, "msg_offset bigint, ts bigint, uid string, back bigint", "last_day string", "append",
-        GroupStateTimeout.NoTimeout)
+    """Each user's first login of every day, with `back` = 1 after more than 7 days without one."""
+    back = F.coalesce(F.col("away_days") > AWAY_DAYS, F.lit(False)).cast("bigint")
+    return firsts_of_days(logins).select("msg_offset", "ts", "uid", back.alias("back"))
 
 
 def line_deltas(lines: DataFrame, ttl_seconds: int = 30) -> DataFrame:

@@ -60,6 +60,17 @@ def write_topic(df: DataFrame, path: str, checkpoint: str, key: str | None = Non
     return (w.trigger(availableNow=True) if trigger_once else w).start(path)
 
 
+def run_to_topic(df: DataFrame, path: str, checkpoint: str, key: str, clock: str | None = None) -> None:
+    """Run a streaming DataFrame until drained, appending keyed messages to a topic folder. A `clock` ends the input."""
+    drain(lambda: write_topic(df, path, checkpoint, key), clock)
+
+
+def read_messages(spark: SparkSession, path: str, schema: str, streaming: bool = False) -> DataFrame:
+    """The rows in the values of a keyed topic folder, every message or as a stream of them."""
+    reader = spark.readStream if streaming else spark.read
+    return reader.schema("key string, value string").parquet(path).select(F.from_json("value", schema).alias("m")).select("m.*")
+
+
 def run_to_files(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
                  clock: str | None = None) -> None:
     """Run a streaming DataFrame until its input is drained, appending to Parquet files. A `clock` ends the input."""

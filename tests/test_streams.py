@@ -99,6 +99,7 @@ def test_sample_streams_equal_batch(spark):
     (stream_jobs.traffic_window_stream, stream_jobs.traffic_window),
     (stream_jobs.home_detail_window_stream, stream_jobs.home_detail_window),
     (linked_streams.login_window_stream, stream_jobs.login_window),
+    (linked_streams.order_window_stream, stream_jobs.order_window),
     (linked_streams.sku_order_window_stream, stream_jobs.sku_order_window),
     (linked_streams.province_order_window_stream, stream_jobs.province_order_window),
     (linked_streams.payment_success_stream_run, stream_jobs.payment_success_stream),
@@ -123,6 +124,45 @@ def test_window_job_run_again_counts_later_rows(spark, scratch):
     assert windows == [every[:1], every[:3], every]
 
 
+def _order(order: int, user: str, ts: int) -> list[str]:
+    """Made-up changes of one order with one line."""
+    return [change("order_info", "insert", ts, {"id": order, "user_id": user, "province_id": 1}),
+            change("order_detail", "insert", ts, {"id": 10 * order, "order_id": order, "sku_id": 7, "order_price": 5, "sku_num": 1,
+                                                  "split_total_amount": 5})]
+
+
+@pytest.mark.parametrize("job, columns, want", [
+    (linked_streams.order_window_stream, ["order_uu_ct", "order_new_ct"], [("30 10:00:00", 1, 1), ("30 10:01:00", 1, 1), ("31 10:00:00", 1, 0)]),
+    (linked_streams.sku_order_window_stream, ["sku_id", "order_amount"],
+     [("30 10:00:00", "7", 5), ("30 10:01:00", "7", 5), ("31 10:00:00", "7", 5)]),
+    (linked_streams.province_order_window_stream, ["province_id", "order_count"],
+     [("30 10:00:00", "1", 1), ("30 10:01:00", "1", 1), ("31 10:00:00", "1", 1)]),
+], ids=lambda job: getattr(job, "__name__", ""))
+def test_order_windows_run_again_count_later_orders(spark, scratch, job, columns, want):
+    os.makedirs(f"{scratch}/in", exist_ok=True)
+    spark.read.parquet(f"{data_dir('sf0.001')}/db_dumps.parquet").toPandas().to_parquet(f"{scratch}/in/db_dumps.parquet", index=False)
+    day = 86_400
+    for run, (user, ts) in enumerate([("u", T - day), ("v", T - day + 60), ("u", T)]):
+        _publish(spark, f"{scratch}/in", "db_topic", _order(run + 1, user, ts), 2 * run)
+        got = job(spark, f"{scratch}/in", out_dir=f"{scratch}/out", ended=run == 2)
+    assert sorted((r.stt[-11:], *[r[c] for c in columns]) for r in got.collect()) == want
+
+
+def test_reconciliation_shows_what_a_stream_lacks(spark, scratch):
+    """Made-up orders: one is paid 20 minutes later, one at once, one a day later after midnight, one never."""
+    paid = [(1, T + 1200), (2, T + 60), (3, T + 15 * 3600)]
+    payments = [change("payment_info", "update", ts, {"id": o, "order_id": o, "payment_status": "1602"}, {"payment_status": "1601"})
+                for o, ts in paid]
+    orders = [c for o in (1, 2, 3, 4) for c in _order(o, "u", T)]
+    rows = topic(spark, orders + payments)
+    os.makedirs(f"{scratch}/in")
+    rows.toPandas().to_parquet(f"{scratch}/in/db_topic.parquet", index=False, coerce_timestamps="us")
+    spark.read.parquet(f"{data_dir('sf0.001')}/db_dumps.parquet").toPandas().to_parquet(f"{scratch}/in/db_dumps.parquet", index=False)
+    got = stream_jobs.stream_batch_reconciliation(spark, f"{scratch}/in", day="2026-04-01").orderBy("dt", "fact").collect()
+    assert [(r.dt[-5:], r.fact, *map(int, r[2:])) for r in got] == [
+        ("03-31", "order_detail", 4, 4, 0, 0, 20, 20), ("03-31", "payment", 2, 1, 1, 0, 10, 5), ("04-01", "payment", 1, 0, 1, 0, 5, 0)]
+
+
 def _run_in_batches(spark, scratch, schema, batches, transform):
     """Write each list of made-up rows as one more file and run the stream again from its checkpoint."""
     for rows in batches:
