@@ -28,10 +28,12 @@ class Band(NamedTuple):
     most: float
 
 
-#: Natural prose lies well inside each band; below 64 bytes the ratio says nothing.
+#: About 0.1 wider than the ratios of 3,300 texts marked as good (see `measured_bands`), and more where they were few.
+#: Below 64 bytes the ratio says nothing.
 BANDS = (
-    Band(64, 0.0, float("inf")), Band(256, 0.75, 2.6), Band(1024, 1.1, 3.0), Band(4096, 1.35, 3.5),
-    Band(65_536, 1.4, 4.0), Band(float("inf"), 1.4, 5.0),
+    Band(64, 0.0, float("inf")), Band(128, 0.75, 1.5), Band(256, 0.95, 1.75), Band(512, 1.2, 1.9), Band(1024, 1.3, 2.1),
+    Band(2048, 1.5, 2.25), Band(4096, 1.7, 2.35), Band(8192, 1.8, 2.45), Band(16_384, 1.9, 2.55), Band(65_536, 1.9, 2.7),
+    Band(float("inf"), 1.9, 3.0),
 )
 CHUNK_BYTES = 4096
 
@@ -83,7 +85,7 @@ def repeated_words(words: list[bytes], window: int = 5) -> int:
     return int(np.count_nonzero(np.cumsum(edges)))
 
 
-def judge(data: bytes) -> tuple:
+def judge(data: bytes, bands: tuple[Band, ...] = BANDS) -> tuple:
     """The values of RESULT for one text in UTF-8."""
     words = data.split()
     lines = [line for line in data.split(b"\n") if line and not line.isspace()]
@@ -97,12 +99,31 @@ def judge(data: bytes) -> tuple:
         if len(chunks) > 1 and len(chunks[-1]) < CHUNK_BYTES // 2:
             chunks[-2:] = [chunks[-2] + chunks[-1]]  # no short last chunk
         ratios = [ratio(c) for c in chunks] or [1.0]
-    fits = within_band(len(data), whole) and all(within_band(len(c), r) for c, r in zip(chunks, ratios, strict=False))
+    fits = within_band(len(data), whole, bands) and all(within_band(len(c), r, bands) for c, r in zip(chunks, ratios, strict=False))
     return (len(words), len(data.translate(None, _NOT_CHARS)), len(data) - len(data.translate(None, SYMBOLS)),
             len(lines) - len(set(lines)), repeats, failed, whole, max(ratios), min(ratios), not failed and fits)
 
 
-def compression_verdicts(docs: DataFrame) -> DataFrame:
+def measured_bands(accepted: DataFrame, slack: float = 0.1, bands: tuple[Band, ...] = BANDS) -> tuple[Band, ...]:
+    """Bands for another kind of text, from texts that are known to be good.
+
+    The limits lie `slack` outside all but the lowest and highest thousandth of
+    the ratios of their length. A length without such texts keeps the limits of `bands`.
+    """
+
+    @F.arrow_udf("double")
+    def text_ratio(text: pa.Array) -> pa.Array:
+        return pa.array([ratio(data) for data in as_bytes(text)], pa.float64())
+
+    size = F.octet_length("text")
+    band = sum(((size > b.max_bytes).cast("int") for b in bands[:-1]), F.lit(0)).alias("band")
+    limits = accepted.filter("text <> ''").select(band, text_ratio(F.col("text").cast("string")).alias("ratio")).groupBy("band").agg(
+        F.percentile_approx("ratio", [0.001, 0.999], 10_000).alias("limits"))
+    found = {row["band"]: row["limits"] for row in limits.collect()}  # one row a band
+    return tuple(Band(b.max_bytes, found[i][0] - slack, found[i][1] + slack) if i in found else b for i, b in enumerate(bands))
+
+
+def compression_verdicts(docs: DataFrame, bands: tuple[Band, ...] = BANDS) -> DataFrame:
     """One row per document: doc_id, counts of its words, symbols and repeats, compression ratios, `kept`.
 
     `base_failed` marks texts with fewer than 10 words or with over 20 % of
@@ -117,7 +138,7 @@ def compression_verdicts(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf(f"struct<{RESULT.replace(' ', ':').replace(',:', ',')}>")
     def verdict(text: pa.Array) -> pa.Array:
-        rows = [judge(data) for data in as_bytes(text)]
+        rows = [judge(data, bands) for data in as_bytes(text)]
         return pa.array([dict(zip(names, row, strict=True)) for row in rows], verdict_type)
 
     verdict_type = pa.struct([(n, {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}[f.split()[1]])

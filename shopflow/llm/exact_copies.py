@@ -2,7 +2,8 @@
 
 Two passes: the first counts Bloom filter bits of every text's hash, the
 second probes them. Only rows whose hash may be repeated are shuffled and
-grouped; the others are known to be unique and pass straight through.
+grouped; the others are known to be unique and pass straight through. A large
+group of copies is counted and marked in parts, so that no task holds it whole.
 """
 
 from __future__ import annotations
@@ -10,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.bloom import repeats_filter, with_membership
+from shopflow.llm.bloom import bits_for, repeats_filter, with_membership
 from shopflow.llm.frames import WORD_BREAK, stored, text_or_empty
 
+#: Parts of a group of equal texts.
+PARTS = 64
+
 
 def find_copies(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept, text_sha256.
@@ -32,12 +36,16 @@ def find_copies(docs: DataFrame) -> DataFrame:
         "doc_id", F.length(text).alias("n_chars"),
         F.unhex(F.sha2(F.regexp_replace(text, WORD_BREAK, "").cast("binary"), 256)).alias("sha"),
     ), "text-hashes")
-    probed = with_membership(hashed, "sha", repeats_filter(hashed, "sha"), "maybe_repeated")
-
-    maybe = probed.filter("maybe_repeated").select("doc_id", "n_chars", "sha")
-    groups = maybe.groupBy("sha").agg(
-        F.max(F.struct("n_chars", (-F.col("doc_id")).alias("order"))).alias("best"), F.count(F.lit(1)).alias("group_size"))
-    grouped = maybe.join(groups, "sha").select("doc_id", (-F.col("best.order")).alias("keep_id"), "group_size", "sha")
+    bits = bits_for(hashed.count())
+    probed = with_membership(hashed, "sha", repeats_filter(hashed, "sha", bits), "maybe_repeated", bits)
+
+    part = F.pmod(F.xxhash64("doc_id", "n_chars"), F.lit(PARTS)).alias("part")
+    maybe = probed.filter("maybe_repeated").select("doc_id", "n_chars", "sha", part)
+    parts = maybe.groupBy("sha", "part").agg(
+        F.max(F.struct("n_chars", (-F.col("doc_id")).alias("order"))).alias("best"), F.count(F.lit(1)).alias("rows"))
+    groups = parts.groupBy("sha").agg(F.max("best").alias("best"), F.sum("rows").alias("group_size"))
+    decided = parts.select("sha", "part").join(groups, "sha")
+    grouped = maybe.join(decided, ["sha", "part"]).select("doc_id", (-F.col("best.order")).alias("keep_id"), "group_size", "sha")
     unique = probed.filter("NOT maybe_repeated").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "sha")
     return grouped.unionByName(unique).select(

@@ -36,13 +36,13 @@ def boilerplate_lines(docs: DataFrame, site: str, max_share: float, min_pages: i
 
 
 def drop_boilerplate(docs: DataFrame, site: str = "source", max_share: float = 0.1,
-                     min_pages: int = 5) -> DataFrame:
+                     min_pages: int = 3) -> DataFrame:
     """Documents without their site's boilerplate lines; adds `n_dropped_lines`.
 
     Args:
         docs: has `text` and the site column; further columns are kept.
         max_share: largest share of a site's pages that a line may appear on.
-        min_pages: a line on fewer pages is never boilerplate, so that small sites keep their text.
+        min_pages: a line on fewer pages is never boilerplate, so that a site of one or two pages keeps its text.
 
     A page counts once for a line that it repeats. Lines are compared without
     leading and trailing spaces, by 64-bit hash. Blank lines, rows without a

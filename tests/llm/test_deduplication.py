@@ -7,7 +7,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from shopflow.llm.bloom import keys_filter, repeats_filter, with_membership
+from shopflow.llm.bloom import bits_for, keys_filter, repeats_filter, with_membership
 from shopflow.llm.components import components
 from shopflow.llm.exact_copies import find_copies
 from shopflow.llm.near_copies import BANDS, band_keys, min_hashes, near_copies, shingles
@@ -27,7 +27,7 @@ def prose(rng, n, vocabulary=400):
 
 def test_lines_common_on_their_site_go(spark):
     rows = [(i, f"menu\nstory {i}\n\nmenu\nfooter {i % 3}", "big") for i in range(30)]
-    rows += [(100 + i, f"menu\nnote {i}", "small") for i in range(4)] + [(200, "menu", None), (201, None, "big"), (202, "", "big")]
+    rows += [(100 + i, f"menu\nnote {i}", "small") for i in range(2)] + [(200, "menu", None), (201, None, "big"), (202, "", "big")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, site string")
     got = {r.doc_id: r for r in drop_boilerplate(docs, "site", max_share=0.5).collect()}
     assert len(got) == len(rows)
@@ -36,6 +36,22 @@ def test_lines_common_on_their_site_go(spark):
     assert got[200].text == "menu" and got[201].text is None and got[202].text == "" and got[201].n_dropped_lines == 0
 
 
+def test_site_lines_equal_brute_force(spark):
+    rng = random.Random(4)
+    sites = ["large"] * 60 + ["small"] * 4 + ["pair"] * 2
+    rows = [(i, "\n".join(rng.choice(["menu", " menu ", "share", f"line {rng.randrange(40)}", ""]) for _ in range(6)), site)
+            for i, site in enumerate(sites)]
+    pages = {site: [{line.strip(" ") for line in text.split("\n")} for _, text, s in rows if s == site] for site in sites}
+
+    def stays(line, site):
+        having = sum(line.strip(" ") in page for page in pages[site])
+        return not line.strip(" ") or having < 3 or having <= 0.1 * len(pages[site])
+
+    got = {r.doc_id: r.text for r in drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == {i: "\n".join(line for line in text.split("\n") if stays(line, site)) for i, text, site in rows}
+    assert "menu" not in got[60]
+
+
 def test_site_lines_keep_clashing_columns(spark):
     docs = spark.createDataFrame([(1, "a", "s", 5, "k")], "doc_id long, text string, source string, site int, boilerplate_keys string")
     got = drop_boilerplate(docs).first()
@@ -66,6 +82,21 @@ def test_equal_texts_share_the_longest_then_first(documents):
     assert find_copies(docs).count() == 10 and find_copies(docs.limit(0)).count() == 0
 
 
+def test_equal_texts_equal_brute_force(documents):
+    """Half of the made-up rows are copies of one text, with white space of their own."""
+    rng = random.Random(5)
+    texts = [(i, rng.choice(["", " "]) * rng.randrange(3) + ("same text" if i % 2 else f"text {rng.randrange(300)}")) for i in range(2000)]
+    groups = {}
+    for doc_id, text in texts:
+        groups.setdefault("".join(words(text)), []).append((-len(text), doc_id))
+    want = {doc_id: (min(members)[1], len(members)) for members in groups.values() for _, doc_id in members}
+    assert {r.doc_id: (r.keep_id, r.group_size) for r in find_copies(documents(*texts)).collect()} == want
+
+
+def test_filter_grows_with_its_keys():
+    assert [bits_for(n) for n in (0, 1 << 15, (1 << 15) + 1, 10**6, 10**12)] == [1 << 20, 1 << 20, 1 << 21, 1 << 25, 1 << 30]
+
+
 # ------------------------------------------------------------------ passages
 
 def brute_force_cut(texts, size=20):

@@ -2,13 +2,15 @@
 
 import os
 import random
+import string
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from conftest import data_dir
-from shopflow.llm.compression import compression_verdicts, repeated_words
+from shopflow.llm.compression import BANDS, compression_verdicts, measured_bands, ratio, repeated_words, within_band
 from shopflow.llm.quality import fit, held_out, score_quality, train
 
 
@@ -93,3 +95,26 @@ def test_stages_leave_other_columns_alone(spark):
             assert tuple(r)[4:9] == (0.5, 7, -1, -2, "n") and r["a.b"] == ("own" if r.doc_id is None else f"own {r.doc_id}")
             assert r.text is None or "menu" not in r.text
         assert corpus_pipeline.STAGES[-1][1](spark, kept, "").count() == kept.count()
+
+
+def test_bands_reject_repetitive_and_encoded_texts_of_every_length():
+    """Made-up texts of five words, and random letters as in encoded data; up to 128 bytes the latter look like prose."""
+    rng = random.Random(6)
+    few = ["".join(rng.choices("etaoinshr", k=7)) for _ in range(5)]
+    letters = string.ascii_letters + string.digits + "+/"
+    for shorter, band in pairwise(BANDS[:-1]):
+        size, least = int(band.max_bytes), int(shorter.max_bytes) + 1
+        assert not within_band(size, ratio(" ".join(rng.choices(few, k=size))[:size].encode())), band
+        assert within_band(least, ratio("".join(rng.choices(letters, k=least)).encode())) == (band.max_bytes == 128), band
+
+
+def test_one_repetitive_chunk_rejects_a_long_text(documents):
+    """Made-up prose; the bands are measured on it."""
+    rng = random.Random(7)
+    vocabulary = ["".join(rng.choices("etaoinshrdlu", k=rng.randrange(2, 10))) for _ in range(3000)]
+    prose = [" ".join(rng.choices(vocabulary, k=3000)) for _ in range(30)]
+    few = rng.choices(vocabulary, k=12)
+    spoilt = prose[0][:4096] + " ".join(rng.choices(few, k=700)) + prose[0][4096:]
+    bands = measured_bands(documents(*prose, *[text[:4096] for text in prose], *[text[:6000] for text in prose]))
+    kept = {r.doc_id: r.kept for r in compression_verdicts(documents(*prose, spoilt), bands).collect()}
+    assert kept == {i: i < 30 for i in range(31)}
