@@ -19,7 +19,8 @@ _BATCH = ["DIM_SKU", "DIM_COUPON", "DIM_ACTIVITY", "DIM_PROVINCE", "DIM_PROMOTIO
 _STREAM = ["CURRENT_RULES", "COMPACT_KEYED_CHANGELOG", "CART_ADD_STREAM", "FIRST_OF_DAY_FLAGS", "CART_ADD_WINDOW",
            "COMMENT_FACT_STREAM", "ORDER_DETAIL_STREAM", "PAYMENT_SUCCESS_STREAM", "REVISION_DELTAS",
            "PROVINCE_ORDER_WINDOW", "CLEAN_LOG_STREAM", "REPAIR_NEW_VISITOR", "TRAFFIC_WINDOW",
-           "HOME_DETAIL_WINDOW", "LOGIN_WINDOW", "ORDER_WINDOW", "STREAM_BATCH_RECONCILIATION"]
+           "HOME_DETAIL_WINDOW", "LOGIN_WINDOW", "ORDER_WINDOW", "STREAM_BATCH_RECONCILIATION",
+           "PAYMENT_SUCCESS_WINDOW", "ORDER_CANCEL_STREAM", "ORDER_REFUND_STREAM"]
 
 ORACLE_SQL: dict[str, str] = {
     **{n.lower(): getattr(batch, n) for n in _BATCH},

@@ -15,6 +15,7 @@ BOOTSTRAP_MARKERS = ("bootstrap-start", "bootstrap-complete")
 
 # Business codes.
 PAYMENT_SUCCESS = "1602"  # payment_status: paid
+ORDER_CANCELLED = "1003"  # order_status: cancelled
 ORDER_RECEIVED = "1004"  # order_status: received by the customer
 
 # Money columns are decimal(16,2) everywhere.

@@ -60,7 +60,7 @@ COLUMN_TYPES: dict[str, str] = {
     "coupon_reduce_amount": MONEY, "original_total_amount": MONEY, "freight_fee": MONEY,
     "freight_fee_reduce": MONEY, "price": MONEY, "weight": MONEY, "condition_amount": MONEY,
     "benefit_amount": MONEY, "benefit_discount": MONEY, "refund_amount": MONEY,
-    "sku_num": "bigint", "condition_num": "bigint", "limit_num": "bigint", "taken_count": "bigint",
+    "sku_num": "bigint", "condition_num": "bigint", "limit_num": "bigint", "taken_count": "bigint", "refund_num": "bigint",
 }
 
 

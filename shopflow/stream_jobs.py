@@ -212,6 +212,16 @@ def payment_success_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts.payment_success_rows(pays, order_detail_stream(spark, tables_dir), _dic(spark, tables_dir))
 
 
+def order_cancel_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines of orders cancelled within half an hour."""
+    return facts.cancelled_line_rows(_deduped_changes(spark, tables_dir, ["order_info"]), order_detail_stream(spark, tables_dir))
+
+
+def order_refund_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refund requests with the province of their order."""
+    return facts.refund_rows(_deduped_changes(spark, tables_dir, ["order_refund_info", "order_info"]))
+
+
 def stream_batch_reconciliation(spark: SparkSession, tables_dir: str, load_day: str = LOAD_DAY,
                                 day: str = REPORT_DAY) -> DataFrame:
     """Each day's order and payment lines in the daily loads beside those of the streams, from the day after `load_day`."""
@@ -279,6 +289,10 @@ def order_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.order_window(_line_rows(spark, tables_dir))
 
 
+def payment_success_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return windows.payment_success_window(payment_success_stream(spark, tables_dir))
+
+
 def _lines_and_deltas(spark, d):
     lines = _line_rows(spark, d)
     raw = facts.order_line_changes(_t(spark, d, "db_topic"))

@@ -250,3 +250,29 @@ SELECT dt, fact, coalesce(b.n, 0) AS batch_count, coalesce(s.n, 0) AS stream_cou
        coalesce(b.n, 0) - coalesce(common.n, 0) AS only_batch_count, coalesce(s.n, 0) - coalesce(common.n, 0) AS only_stream_count,
        coalesce(b.amount, 0)::DECIMAL(16,2) AS batch_amount, coalesce(s.amount, 0)::DECIMAL(16,2) AS stream_amount
 FROM b FULL JOIN s USING (dt, fact) LEFT JOIN common USING (dt, fact)"""
+
+PAYMENT_SUCCESS_WINDOW = f"""WITH paid AS ({PAYMENT_SUCCESS_STREAM}),
+days AS (SELECT user_id, {local_day('ts')} AS day, min(ts) AS ts FROM paid WHERE user_id IS NOT NULL GROUP BY ALL),
+flagged AS (SELECT (ts // 10) * 10 AS s, day = min(day) OVER (PARTITION BY user_id) AS never_before FROM days)
+SELECT {_labels('s')}, count(*) AS payment_uu_ct, count_if(never_before)::BIGINT AS payment_new_ct FROM flagged GROUP BY s"""
+
+ORDER_CANCEL_STREAM = f"""WITH {CHANGES}, order_lines AS ({ORDER_DETAIL_STREAM}),
+cancelled AS (SELECT {d('id')} AS order_id, {d('operate_time')} AS cancel_time, ts, msg_offset FROM changes
+              WHERE tbl = 'order_info' AND type = 'update' AND json_exists(payload, '$.old.order_status')
+                AND {d('order_status')} = '1003')
+SELECT l.id, l.order_id, user_id, province_id, sku_id, sku_name, activity_id, activity_rule_id, coupon_id, sku_num, order_price,
+       split_total_amount, split_activity_amount, split_coupon_amount, cancel_time, c.ts
+FROM order_lines l JOIN cancelled c ON l.order_id = c.order_id AND l.ts BETWEEN c.ts - 1805 AND c.ts
+QUALIFY row_number() OVER (PARTITION BY l.id ORDER BY c.ts DESC, c.msg_offset DESC) = 1"""
+
+ORDER_REFUND_STREAM = f"""WITH {CHANGES},
+headers AS (SELECT {d('id')} AS order_id, {d('province_id')} AS province_id FROM changes
+            WHERE tbl = 'order_info' AND type IN ('insert', 'bootstrap-insert')
+            QUALIFY row_number() OVER (PARTITION BY {d('id')} ORDER BY ts DESC, msg_offset DESC) = 1),
+refunds AS (SELECT * FROM changes WHERE tbl = 'order_refund_info' AND type = 'insert' AND {d('id')} IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY {d('id')} ORDER BY ts DESC, msg_offset DESC) = 1)
+SELECT {d('id')} AS id, {d('order_id')} AS order_id, {d('user_id')} AS user_id, {d('sku_id')} AS sku_id, province_id,
+       {d('refund_type')} AS refund_type, {num('refund_num')} AS refund_num, {money('refund_amount')} AS refund_amount,
+       {d('refund_reason_type')} AS refund_reason_type, {d('refund_reason_txt')} AS refund_reason_txt,
+       {d('create_time')} AS create_time, ts
+FROM refunds LEFT JOIN headers ON {d('order_id')} = headers.order_id"""

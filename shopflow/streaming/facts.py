@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.timecols import local_date_of_seconds
 from shopflow.operators.firsts import first_of_day, revision_deltas
-from shopflow.plans.facts import cart_additions, original_amount, payment_successes
-from shopflow.settings import MONEY
+from shopflow.plans.facts import cart_additions, latest_by_key, original_amount, payment_successes
+from shopflow.settings import MONEY, ORDER_CANCELLED
 from shopflow.sources.changefeed import field, fields, shop_changes
 
 CART_COLUMNS = ["id", "user_id", "sku_id", "cart_price", "sku_num", "img_url", "sku_name", "is_checked",
@@ -102,6 +102,38 @@ def payment_success_rows(changes: DataFrame, lines: DataFrame, dic: DataFrame, b
     return paid_line_rows(pays.join(lines, (lines["order_id"] == pays["p_order_id"]) & near), dic)
 
 
+def cancelled_line_rows(changes: DataFrame, lines: DataFrame, before_seconds: int = 1805) -> DataFrame:
+    """Order lines whose order was cancelled up to `before_seconds` after them; of several cancellations the latest counts.
+
+    A cancellation is an update that sets the order's status, so later updates of a cancelled order give nothing.
+    """
+    old = F.coalesce(F.col("old"), F.create_map().cast("map<string,string>"))
+    cancelled = changes.filter(
+        (F.col("source_table") == "order_info") & (F.col("type") == "update") & F.map_contains_key(old, F.lit("order_status"))
+        & (F.col("data")["order_status"] == ORDER_CANCELLED)
+    ).select(F.col("data")["id"].alias("order_id"), F.col("data")["operate_time"].alias("cancel_time"), F.col("ts").alias("cancel_ts"),
+             F.col("msg_offset").alias("cancel_offset"))
+    joined = cancelled.join(lines, "order_id").filter(F.col("ts").between(F.col("cancel_ts") - before_seconds, F.col("cancel_ts")))
+    copied = ["order_id", "user_id", "province_id", "sku_id", "sku_name", "activity_id", "activity_rule_id", "coupon_id", "sku_num",
+              "order_price", "split_total_amount", "split_activity_amount", "split_coupon_amount", "cancel_time"]
+    last = F.max_by(F.struct(*copied, F.col("cancel_ts").alias("ts")), F.struct("cancel_ts", "cancel_offset"))
+    return joined.groupBy("id").agg(last.alias("last")).select("id", "last.*")
+
+
+def refund_rows(changes: DataFrame) -> DataFrame:
+    """Refund requests by id as they were sent last, with the province of the refunded order, however old that is."""
+    asked = changes.filter((F.col("source_table") == "order_refund_info") & (F.col("type") == "insert")
+                           & F.col("data")["id"].isNotNull())
+    copied = ["order_id", "user_id", "sku_id", "refund_type", "refund_num", "refund_amount", "refund_reason_type", "refund_reason_txt",
+              "create_time"]
+    refunds = latest_by_key(asked.select(*fields(["id", *copied]), "ts", "msg_offset", F.col("ts").alias("asked")), ["id"], [*copied, "asked"])
+    placed = changes.filter((F.col("source_table") == "order_info") & F.col("type").isin("insert", "bootstrap-insert"))
+    headers = latest_by_key(placed.select(F.col("data")["id"].alias("order_id"), field("province_id"), "ts", "msg_offset"),
+                            ["order_id"], ["province_id"])
+    return refunds.join(headers, "order_id", "left").select(
+        "id", "order_id", "user_id", "sku_id", "province_id", *copied[3:], F.col("asked").alias("ts"))
+
+
 def first_cart_add_flags(cart_rows: DataFrame) -> DataFrame:
     """Each user's first cart addition of every UTC+8 day is_first = 1 (by ts, then msg_offset)."""
     rows = cart_rows.filter(F.col("user_id").isNotNull()).select(

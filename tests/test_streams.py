@@ -10,7 +10,8 @@ from compare import spark_rows
 from conftest import data_dir
 from helpers import change, epoch, log_record, topic
 from shopflow import linked_streams, stream_jobs
-from shopflow.streaming import behavior, changes, dimension_store, firsts, keyed, topics
+from shopflow.sources.changefeed import shop_changes
+from shopflow.streaming import behavior, changes, dimension_store, facts, firsts, keyed, topics
 
 T = epoch("2026-03-31 10:00:00")
 
@@ -163,6 +164,27 @@ def test_reconciliation_shows_what_a_stream_lacks(spark, scratch):
         ("03-31", "order_detail", 4, 4, 0, 0, 20, 20), ("03-31", "payment", 2, 1, 1, 0, 10, 5), ("04-01", "payment", 1, 0, 1, 0, 5, 0)]
 
 
+def test_cancelled_lines_and_refunds(spark):
+    """Made-up orders: cancelled at the last second, a second too late, twice, and updated after their cancellation."""
+    def cancel(order, ts, old, at):
+        return change("order_info", "update", ts, {"id": order, "order_status": "1003", "operate_time": at}, old)
+
+    status = {"order_status": "1001"}
+    feed = [c for o in (1, 2, 3) for c in _order(o, "u", T)] + [
+        cancel(1, T + 1805, status, "a"), cancel(2, T + 1806, status, "b"), cancel(3, T + 5, status, "c"), cancel(3, T + 9, status, "d"),
+        cancel(3, T + 10, {"operate_time": "d"}, "e")]
+    refund = {"id": 1, "order_id": 2, "refund_num": 1, "refund_amount": 0.1}
+    feed += [change("order_refund_info", "insert", T + 9, refund | {"refund_amount": 4.35}), change("order_refund_info", "insert", T + 8, refund),
+             change("order_refund_info", "insert", T, refund | {"id": 2, "order_id": 99}),
+             change("order_refund_info", "insert", T, refund | {"id": None})]
+    parsed = shop_changes(topic(spark, feed))
+    lines = facts.latest_line_rows(facts.order_line_rows(parsed))
+    got = facts.cancelled_line_rows(parsed, lines).collect()
+    assert sorted((r.id, r.cancel_time, r.ts - T) for r in got) == [("10", "a", 1805), ("30", "d", 9)]
+    got = facts.refund_rows(parsed).collect()
+    assert sorted((r.id, r.province_id, str(r.refund_amount)) for r in got) == [("1", "1", "4.35"), ("2", None, "0.10")]
+
+
 def _run_in_batches(spark, scratch, schema, batches, transform):
     """Write each list of made-up rows as one more file and run the stream again from its checkpoint."""
     for rows in batches:
