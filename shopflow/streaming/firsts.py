@@ -9,56 +9,51 @@ of the micro-batch and not the number of keys ever seen.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from shopflow.sources.storage import path_exists
 from shopflow.streaming import topics
 
 
-def _first_of_batch(path: str, keys: list[str], order: list[str]) -> Callable[[DataFrame, int], None]:
-    """Writes each micro-batch's first rows into a folder of its own, which a retry replaces."""
+def _first_of_batch(path: str, keys: list[str], order: list[str], then: Callable[[], None]) -> Callable[[DataFrame, int], None]:
+    """Writes each micro-batch's first rows into a folder of its own and calls `then`. A retry keeps a complete folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        first = F.min_by(F.struct(*batch.columns), F.struct(*order)).alias("first")
-        (batch.groupBy(*keys).agg(first).select("first.*", F.lit(batch_id).cast("bigint").alias("batch_id"))
-         .write.mode("overwrite").parquet(f"{path}/batch={batch_id}"))
+        folder = f"{path}/batch={batch_id}"
+        if not path_exists(batch.sparkSession, f"{folder}/_SUCCESS"):
+            first = F.min_by(F.struct(*batch.columns), F.struct(*order)).alias("first")
+            batch.groupBy(*keys).agg(first).select("first.*").write.mode("overwrite").parquet(folder)
+        then()
 
     return write
 
 
-def unseen(found: DataFrame, keys: list[str], order: list[str], keep_days: int = 2) -> DataFrame:
-    """Of a stream of rows with `day` and `batch_id`, the first one per key.
+def unseen(found: DataFrame, keys: list[str], keep_days: int = 2) -> DataFrame:
+    """Of a stream of rows with `day`, at most one per key in a micro-batch, those whose key was not seen before.
 
     The keys include `day`. Once a row is `keep_days` newer than a day, rows of that day are late and
     dropped, and what was seen of it is forgotten: a late row is never first a second time. Days to
     come, from wrong clocks, count as the present one.
     """
-    carried = [c for c in found.columns if c != "batch_id"]
-
-    def pass_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-        elif not state.exists:
-            rows = pd.concat(batches).sort_values(["batch_id", *order])
-            state.update((True,))
-            state.setTimeoutTimestamp(max(int(rows["day_ms"].iloc[0]), state.getCurrentWatermarkMs()) + 1)
-            yield rows[carried].head(1)
-
-    day_time = F.least(F.to_timestamp("day"), F.current_timestamp())
-    timed = found.withColumn("day_time", day_time).withColumn("day_ms", F.unix_millis("day_time"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in found.schema if f.name != "batch_id")
-    return (timed.withWatermark("day_time", f"{keep_days} days").groupBy(*keys)
-            .applyInPandasWithState(pass_first, schema, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout))
-
-
-def first_of_day_stream(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], order: list[str]) -> DataFrame:
-    """Run both streams over `rows` until they are drained; returns the first rows as a stream for the next step."""
+    timed = found.withColumn("day_time", F.least(F.to_timestamp("day"), F.current_timestamp()))
+    return timed.withWatermark("day_time", f"{keep_days} days").dropDuplicatesWithinWatermark(keys).drop("day_time")
+
+
+def first_of_day_stream(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], order: list[str],
+                        rule: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Run both streams over `rows` until they are drained; returns the first rows as a stream for the next step.
+
+    The second stream takes up each micro-batch of the first before the next one starts, so an earlier one's rows go first.
+    It passes on what is `unseen`, or what another stateful `rule` makes of the rows.
+    """
     keys = [*keys, "day"]
-    topics.run_foreach_batch(rows, _first_of_batch(f"{path}/found", keys, order), f"{path}/checkpoint-found")
-    found = topics.read_written(spark, f"{path}/found")
-    topics.run_to_files(unseen(found, keys, order), f"{path}/firsts", f"{path}/checkpoint-firsts")
+
+    def pass_on() -> None:
+        found = topics.read_written(spark, f"{path}/found")
+        topics.run_to_files(rule(found) if rule else unseen(found, keys), f"{path}/firsts", f"{path}/checkpoint-firsts")
+
+    topics.run_foreach_batch(rows, _first_of_batch(f"{path}/found", keys, order, pass_on), f"{path}/checkpoint-found")
     return topics.read_written(spark, f"{path}/firsts")
