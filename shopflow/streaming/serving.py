@@ -23,6 +23,16 @@ from shopflow.streaming.clock import with_clock
 from shopflow.streaming.topics import run_foreach_batch
 
 
+def not_replaced(stored: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """The stored rows whose key no new row has.
+
+    Never a broadcast: a batch that only closes windows has no input by which Spark could estimate its
+    size, and all its rows would go through the driver.
+    """
+    same = reduce(lambda a, b: a & b, [stored[k].eqNullSafe(new[k]) for k in keys])
+    return stored.join(new.hint("merge"), same, "left_anti")
+
+
 def upsert_windows(batch: DataFrame, table_path: str, keys: list[str]) -> None:
     """Replace rows with the same key (nulls compare equal) in the touched cur_date partitions."""
     spark = batch.sparkSession
@@ -32,9 +42,7 @@ def upsert_windows(batch: DataFrame, table_path: str, keys: list[str]) -> None:
         stored = spark.read.schema(new.schema).option("basePath", table_path).parquet(table_path)
         days = [r["cur_date"] for r in new.select("cur_date").distinct().collect()]  # few: a batch's windows
         touched = stored.filter(F.col("cur_date").isin(days))
-        same = reduce(lambda a, b: a & b, [touched[k].eqNullSafe(new[k]) for k in keys])
-        kept = touched.join(new, same, "left_anti")
-        merged = stage(kept.unionByName(new))
+        merged = stage(not_replaced(touched, new, keys).unionByName(new))
     write_partitions(merged.select(*new.columns), table_path, ["cur_date"])
 
 

@@ -17,3 +17,10 @@ def test_first_rows_are_found_without_a_python_call_per_key(spark, scratch):
     found = spark.readStream.schema("user string, day string, msg_offset bigint").parquet(scratch)
     plan = _plan(firsts.unseen(found, ["user", "day"]))
     assert "DeduplicateWithinWatermark" in plan and "Pandas" not in plan
+
+
+def test_closed_windows_are_not_broadcast(spark):
+    rows = spark.createDataFrame([("a", None, 1), ("b", "x", 2)], "stt string, ch string, n int")
+    kept = serving.not_replaced(rows, rows.filter("n = 1"), ["stt", "ch"])
+    assert [r.n for r in kept.collect()] == [2]
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
