@@ -51,36 +51,44 @@ def first_logins(logins: DataFrame) -> DataFrame:
     return firsts_of_days(logins).select("msg_offset", "ts", "uid", back.alias("back"))
 
 
-def line_deltas(lines: DataFrame, ttl_seconds: int = 30) -> DataFrame:
+def line_deltas(lines: DataFrame, ttl_seconds: int = 30, groups: int = 512) -> DataFrame:
     """Order lines with the amounts by which each message changes its line's totals (`<name>_delta`).
 
     A message that revises its line less than `ttl_seconds` after the last one
     gives the difference, any other its whole amounts. `lines` is a stream
-    with a watermark; a line's amounts leave the state once that passes the span.
+    with a watermark; a line's amounts leave the state once that passes the span. As most lines
+    have one message only, they are worked on and kept in `groups` by the hash of their id.
     """
     names = list(line_amounts())
     carried = ["sku_id", "province_id", "order_id", "ts", "msg_offset"]
+    kept = ["id", "ts", *names]
 
     def differences(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(batches).sort_values("msg_offset")
-        last_ts, *last = state.get if state.exists else (None, *[0] * len(names))
-        before = rows[names].shift(fill_value=0)
-        before.iloc[0] = last
-        before_ts = rows["ts"].shift()
-        before_ts.iloc[0] = last_ts
-        alive = before_ts.astype("float64") >= rows["ts"] - ttl_seconds  # false where there is none
-        newest = rows.iloc[-1]
-        state.update((int(newest["ts"]), *[int(newest[n]) for n in names]))
-        state.setTimeoutTimestamp(max((int(newest["ts"]) + ttl_seconds) * 1000, state.getCurrentWatermarkMs() + 1))
-        yield rows[carried].join(rows[names] - before.where(alive, 0, axis=0))
+        new = pd.concat(batches).sort_values("msg_offset")
+        last = pd.DataFrame(dict(zip(kept, state.get))) if state.exists else new[kept].head(0)
+        rows = pd.concat([last, new[kept]], ignore_index=True) if len(last) else new[kept].reset_index(drop=True)
+        before = rows.groupby("id", dropna=False)[["ts", *names]].shift()
+        alive = before["ts"] >= rows["ts"] - ttl_seconds  # false where there is none
+        deltas = (rows[names] - before[names].where(alive, 0)).astype("int64").iloc[len(last):]
+        watermark = state.getCurrentWatermarkMs()
+        newest = rows.drop_duplicates("id", keep="last")
+        newest = newest[(newest["ts"] + ttl_seconds) * 1000 >= watermark]
+        if len(newest):
+            state.update(tuple(newest[c].tolist() for c in kept))
+            state.setTimeoutTimestamp(max((int(newest["ts"].max()) + ttl_seconds) * 1000, watermark + 1))
+        elif state.exists:
+            state.remove()
+        yield new[carried].reset_index(drop=True).join(deltas.reset_index(drop=True))
 
     # Amounts travel as whole cents.
     cents = [(F.coalesce(amount, F.lit(0)) * 100).cast("bigint").alias(n) for n, amount in line_amounts().items()]
-    found = lines.select("id", "event_time", *carried, *cents).groupBy("id").applyInPandasWithState(
+    group = F.pmod(F.xxhash64("id"), F.lit(groups)).alias("line_group")
+    found = lines.select(group, "id", "event_time", *carried, *cents).groupBy("line_group").applyInPandasWithState(
         differences, "sku_id string, province_id string, order_id string, ts bigint, msg_offset bigint, "
-        + ", ".join(f"{n} bigint" for n in names), "ts bigint, " + ", ".join(f"{n} bigint" for n in names), "append",
+        + ", ".join(f"{n} bigint" for n in names),
+        "id array<string>, ts array<bigint>, " + ", ".join(f"{n} array<bigint>" for n in names), "append",
         GroupStateTimeout.EventTimeTimeout)
     return found.select(*carried, *[(F.col(n) / 100).cast(MONEY).alias(f"{n}_delta") for n in names])

@@ -24,3 +24,21 @@ def test_closed_windows_are_not_broadcast(spark):
     kept = serving.not_replaced(rows, rows.filter("n = 1"), ["stt", "ch"])
     assert [r.n for r in kept.collect()] == [2]
     assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_share_groups_of_state(spark, scratch):
+    """Made-up lines with one message each: there are far fewer calls and states than lines."""
+    schema = ("id string, sku_id string, province_id string, order_id string, ts bigint, msg_offset bigint, sku_num bigint, "
+              "order_price decimal(16,2), split_total_amount decimal(16,2), split_activity_amount decimal(16,2), "
+              "split_coupon_amount decimal(16,2)")
+    lines = spark.range(500).selectExpr("string(id) id", "'s' sku_id", "'p' province_id", "'o' order_id", f"{T} ts", "id msg_offset", "2L sku_num",
+                                        *[f"cast(1.25 as decimal(16,2)) {c}" for c in (
+                                            "order_price", "split_total_amount", "split_activity_amount", "split_coupon_amount")])
+    lines.write.parquet(f"{scratch}/in")
+    source = spark.readStream.schema(schema).parquet(f"{scratch}/in").withColumn("event_time", F.timestamp_seconds("ts"))
+    deltas = keyed.line_deltas(source.withWatermark("event_time", "30 seconds"), groups=4)
+    query = deltas.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True).start(f"{scratch}/out")
+    query.awaitTermination()
+    assert max(p.stateOperators[0].numRowsUpdated for p in query.recentProgress) <= 4
+    got = spark.read.parquet(f"{scratch}/out")
+    assert (got.count(), str(got.agg(F.sum("total_delta")).first()[0])) == (500, "625.00")
