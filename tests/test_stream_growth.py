@@ -42,3 +42,17 @@ def test_lines_share_groups_of_state(spark, scratch):
     assert max(p.stateOperators[0].numRowsUpdated for p in query.recentProgress) <= 4
     got = spark.read.parquet(f"{scratch}/out")
     assert (got.count(), str(got.agg(F.sum("total_delta")).first()[0])) == (500, "625.00")
+
+
+def test_lines_in_one_group_keep_their_own_amounts(spark, scratch):
+    """Made-up lines arrive over two runs: one is revised, one is sent again unchanged, one is new."""
+    for first, amounts in enumerate([[("a", 5), ("b", 7), ("c", 9)], [("b", 8), ("c", 9), ("d", 1)]]):
+        rows = [(i, "s", "p", "o", T + first, 3 * first + k, 1, n, n, 0, 0) for k, (i, n) in enumerate(amounts)]
+        plain = spark.createDataFrame(rows, "id string, sku_id string, province_id string, order_id string, ts long, msg_offset long, sku_num long, "
+                                      "order_price int, split_total_amount int, split_activity_amount int, split_coupon_amount int")
+        lines = plain.select(*[F.col(c).cast("decimal(16,2)").alias(c) if k == "int" else F.col(c) for c, k in plain.dtypes])
+        lines.write.mode("append").parquet(f"{scratch}/in")
+        source = spark.readStream.schema(lines.schema).parquet(f"{scratch}/in").withColumn("event_time", F.timestamp_seconds("ts"))
+        topics.run_to_files(keyed.line_deltas(source.withWatermark("event_time", "30 seconds"), groups=1), f"{scratch}/out", f"{scratch}/cp")
+    got = spark.read.parquet(f"{scratch}/out").collect()
+    assert [int(r.total_delta) for r in sorted(got, key=lambda r: r.msg_offset)] == [5, 7, 9, 1, 0, 1]
