@@ -19,6 +19,9 @@ from shopflow.sources.behaviorlog import is_blank, parse_log
 COMMON_FIELDS = ["ar", "ba", "ch", "is_new", "md", "mid", "os", "sid", "uid", "vc"]
 DEVICE_STATE_SCHEMA = "mid string, first_day string"
 
+#: Parts into which each device's records are dealt to look up its state.
+DEVICE_PARTS = 32
+
 
 def clean_log(log_topic: DataFrame) -> DataFrame:
     """Records holding a page or start section, a non-blank device id and a numeric ts.
@@ -51,18 +54,22 @@ def repair_new_visitor(records: DataFrame, known: DataFrame | None = None) -> tu
     records are kept, with `is_new_raw` added and `common.is_new` replaced.
 
     A device is reduced to one row before its state is looked up, so records
-    meet a table of their own batch's devices only.
+    meet a table of their own batch's devices only. That table is repeated for
+    each of `DEVICE_PARTS` parts of a device's records, so that a shared device with a large share
+    of all records fills no task.
     """
     new = state = device_first_days(records)
     if known is not None:
         seen = known.join(state.select("mid"), "mid", "left_semi")
         new = state.join(seen, "mid", "left_anti")
         state = seen.unionByName(new)
-    joined = records.join(state, records["common.mid"] == state["mid"], "left")
+    state = state.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(DEVICE_PARTS - 1))))
+    part = F.pmod(F.xxhash64(records["msg_offset"]), F.lit(DEVICE_PARTS)).cast("int")
+    joined = records.join(state, (records["common.mid"] == state["mid"]) & (part == state["part"]), "left")
     raw = F.col("common.is_new")
     fixed = F.when(raw == "1", F.when(F.col("dt") == F.col("first_day"), F.lit("1")).otherwise(F.lit("0"))).otherwise(raw)
     common = F.struct(*[(fixed if f == "is_new" else F.col(f"common.{f}")).alias(f) for f in COMMON_FIELDS])
-    out = joined.withColumn("is_new_raw", raw).withColumn("common", common).drop("mid", "first_day")
+    out = joined.withColumn("is_new_raw", raw).withColumn("common", common).drop("mid", "first_day", "part")
     return out, new
 
 

@@ -26,6 +26,23 @@ def test_closed_windows_are_not_broadcast(spark):
     assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
 
 
+def test_records_of_a_shared_device_are_spread_over_tasks(spark):
+    """Made-up records of one device, which all keep their flag of the first day."""
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        records = behavior.clean_log(topic(spark, [log_record("shared", T * 1000 + i) for i in range(800)]))
+        repaired, new = behavior.repair_new_visitor(records)
+        tasks = repaired.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.min("common.is_new").alias("flag")).collect()
+        devices = new.count()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(r.n for r in tasks) == 800 and {r.flag for r in tasks} == {"1"} and devices == 1
+    assert max(r.n for r in tasks) < 400
+
+
 def test_lines_share_groups_of_state(spark, scratch):
     """Made-up lines with one message each: there are far fewer calls and states than lines."""
     schema = ("id string, sku_id string, province_id string, order_id string, ts bigint, msg_offset bigint, sku_num bigint, "
