@@ -22,6 +22,7 @@ from shopflow.sources.dumps import dump_table
 from shopflow.stream_jobs import order_detail_stream_run
 from shopflow.streaming import behavior, facts, topics, windows
 from shopflow.streaming.clock import input_ended, with_clock
+from shopflow.streaming.firsts import first_of_day_stream
 from shopflow.streaming.keyed import first_logins, firsts_of_days, line_deltas
 from shopflow.streaming.serving import read_serving, run_window_stream
 from shopflow.tables import read_table
@@ -46,8 +47,8 @@ def login_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
     logins = topics.read_written(spark, f"{out}/log/page").filter(
         ~is_blank(F.col("common.uid")) & (is_blank(last) | (last == "login"))).select(
         "msg_offset", "ts", F.col("common.uid").alias("uid"), local_date_of_millis("ts").alias("day"))
-    topics.run_to_files(first_logins(logins), f"{out}/firsts", f"{out}/checkpoint-firsts")
-    run_window_stream(topics.read_written(spark, f"{out}/firsts"), seconds_of_millis("ts"), [],
+    firsts = first_of_day_stream(spark, logins, f"{out}/firsts", ["uid"], ["ts", "msg_offset"], first_logins)
+    run_window_stream(firsts, seconds_of_millis("ts"), [],
                       [F.sum("back").alias("back_ct"), F.count(F.lit(1)).alias("uu_ct")], delay_seconds,
                       f"{out}/serving", f"{out}/checkpoint-window", clock=f"{out}/clock",
                       ended=input_ended(ended, out_dir))

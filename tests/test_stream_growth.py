@@ -61,6 +61,16 @@ def test_lines_share_groups_of_state(spark, scratch):
     assert (got.count(), str(got.agg(F.sum("total_delta")).first()[0])) == (500, "625.00")
 
 
+def test_users_reach_keyed_state_with_one_row_a_day(spark, scratch):
+    """Made-up rows of one busy user: a rule over the user's earlier days gets the first of each day."""
+    rows = spark.range(1000).selectExpr("id msg_offset", "1000 - id ts", "'u' uid", "if(id < 500, '2026-03-01', '2026-03-09') day")
+    rows.write.parquet(f"{scratch}/in")
+    got = firsts.first_of_day_stream(spark, spark.readStream.schema(rows.schema).parquet(f"{scratch}/in"), f"{scratch}/firsts", ["uid"],
+                                     ["ts", "msg_offset"], keyed.first_logins)
+    assert got.isStreaming and spark.read.parquet(f"{scratch}/firsts/found").count() == 2
+    assert sorted((r.msg_offset, r.back) for r in spark.read.parquet(f"{scratch}/firsts/firsts").collect()) == [(499, 0), (999, 1)]
+
+
 def test_lines_in_one_group_keep_their_own_amounts(spark, scratch):
     """Made-up lines arrive over two runs: one is revised, one is sent again unchanged, one is new."""
     for first, amounts in enumerate([[("a", 5), ("b", 7), ("c", 9)], [("b", 8), ("c", 9), ("d", 1)]]):
