@@ -70,9 +70,9 @@ def order_window_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
     order_detail_stream_run(spark, tables_dir, out_dir=f"{out}/lines", ended=input_ended(ended, out_dir))
     orders = _line_messages(spark, out).filter("user_id IS NOT NULL").select(
         "msg_offset", "ts", F.col("user_id").alias("uid"), local_date_of_seconds("ts").alias("day"))
-    topics.run_to_files(firsts_of_days(orders), f"{out}/firsts", f"{out}/checkpoint-firsts")
+    firsts = first_of_day_stream(spark, orders, f"{out}/firsts", ["uid"], ["ts", "msg_offset"], firsts_of_days)
     never_before = F.col("away_days").isNull().cast("bigint")
-    run_window_stream(topics.read_written(spark, f"{out}/firsts"), F.col("ts"), [],
+    run_window_stream(firsts, F.col("ts"), [],
                       [F.count("uid").alias("order_uu_ct"), F.sum(F.when(F.col("uid").isNotNull(), never_before)).alias("order_new_ct")],
                       delay_seconds, f"{out}/serving", f"{out}/checkpoint-window", clock=f"{out}/clock",
                       ended=input_ended(ended, out_dir))
