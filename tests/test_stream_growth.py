@@ -71,6 +71,19 @@ def test_users_reach_keyed_state_with_one_row_a_day(spark, scratch):
     assert sorted((r.msg_offset, r.back) for r in spark.read.parquet(f"{scratch}/firsts/firsts").collect()) == [(499, 0), (999, 1)]
 
 
+def test_order_line_stream_parses_only_its_own_tables(spark, scratch, monkeypatch):
+    """Made-up changes: exact texts of every value, costly to read, are needed by no typed column of an order line."""
+    rows = [change("order_info", "insert", T, {"id": 1, "user_id": "u", "province_id": 1}), change("cart_info", "insert", T, {"id": 1}),
+            change("order_detail", "insert", T, {"id": 10, "order_id": 1, "sku_id": 7, "order_price": 5.10, "sku_num": 1})]
+    topic(spark, rows).toPandas().to_parquet(f"{scratch}/db_topic.parquet", index=False, coerce_timestamps="us")
+    plans = []
+    write = topics.write_topic
+    monkeypatch.setattr(topics, "write_topic", lambda df, *a, **k: plans.append(_plan(df)) or write(df, *a, **k))
+    got = stream_jobs.order_detail_stream_run(spark, scratch).collect()
+    assert [(r.id, r.user_id, str(r.order_price)) for r in got] == [("10", "u", "5.10")]
+    assert "regexp_replace" not in plans[0]
+
+
 def test_lines_in_one_group_keep_their_own_amounts(spark, scratch):
     """Made-up lines arrive over two runs: one is revised, one is sent again unchanged, one is new."""
     for first, amounts in enumerate([[("a", 5), ("b", 7), ("c", 9)], [("b", 8), ("c", 9), ("d", 1)]]):
