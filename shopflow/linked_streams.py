@@ -17,7 +17,7 @@ from shopflow.plans import dimensions as dims
 from shopflow.scratch import new_work_dir
 from shopflow.settings import MONEY
 from shopflow.sources.behaviorlog import is_blank
-from shopflow.sources.changefeed import parse_change_feed
+from shopflow.sources.changefeed import shop_changes
 from shopflow.sources.dumps import dump_table
 from shopflow.stream_jobs import order_detail_stream_run
 from shopflow.streaming import behavior, facts, topics, windows
@@ -140,8 +140,7 @@ def payment_success_stream_run(spark: SparkSession, tables_dir: str, out_dir: st
     clock, delay = f"{out}/clock", f"{delay_seconds} seconds"
     lines = with_clock(_line_messages(spark, out).withColumn("line_time", F.timestamp_seconds("ts"))
                        .withColumnRenamed("ts", "line_ts"), "line_time", clock).withWatermark("line_time", delay)
-    changes = parse_change_feed(topics.read_topic(spark, tables_dir, "db_topic")).filter(
-        (F.col("database") == "shopdb") & F.col("ts").isNotNull() & (F.col("source_table") == "payment_info"))
+    changes = shop_changes(topics.read_topic(spark, tables_dir, "db_topic"), tables=["payment_info"], dedupe=False)
     pays = with_clock(facts.payment_rows(changes).withColumn("pay_time", F.timestamp_seconds("p_ts")), "pay_time",
                       clock).withWatermark("pay_time", delay)
     near = F.col("line_time").between(F.col("pay_time") - b(f"INTERVAL {before_seconds} SECONDS"),
