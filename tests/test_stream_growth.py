@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from helpers import change, epoch, log_record, topic
 from shopflow import stream_jobs
+from shopflow.sources import changefeed
 from shopflow.streaming import behavior, firsts, keyed, serving, topics
 
 T = epoch("2026-03-31 10:00:00")
@@ -96,3 +97,14 @@ def test_lines_in_one_group_keep_their_own_amounts(spark, scratch):
         topics.run_to_files(keyed.line_deltas(source.withWatermark("event_time", "30 seconds"), groups=1), f"{scratch}/out", f"{scratch}/cp")
     got = spark.read.parquet(f"{scratch}/out").collect()
     assert [int(r.total_delta) for r in sorted(got, key=lambda r: r.msg_offset)] == [5, 7, 9, 1, 0, 1]
+
+
+def test_changes_of_other_tables_are_dropped_by_their_text(spark):
+    """Made-up changes: one spells its table's name with an escaped letter, one only mentions it in a comment."""
+    rows = [change("cart_info", "insert", T, {"id": 1}), change("user_info", "insert", T, {"id": 2}),
+            change("cart_info", "insert", T, {"id": 3}).replace("cart_info", "c\\u0061rt_info"),
+            change("comment_info", "insert", T, {"id": 4, "comment_txt": '"cart_info"'}), None]
+    raw = topic(spark, rows)
+    assert sorted(r.msg_offset for r in raw.filter(changefeed.mentioning(F.col("payload"), ["cart_info"])).collect()) == [0, 2]
+    found = changefeed.shop_changes(raw, tables=["cart_info"])
+    assert sorted(r.data.id for r in found.collect()) == ["1", "3"]
