@@ -20,6 +20,7 @@ from shopflow.operators.windows import stream_tumbling
 from shopflow.scratch import stage
 from shopflow.sources.storage import path_exists, write_partitions
 from shopflow.streaming.clock import with_clock
+from shopflow.streaming.state import state_partitions
 from shopflow.streaming.topics import run_foreach_batch
 
 
@@ -67,8 +68,9 @@ def run_window_stream(rows: DataFrame, sec, keys: list[str], measures: list, del
     if clock is not None:
         agg = agg.filter("_rows > 0").drop("_rows")
     key_cols = ["stt", "edt", "cur_date", *keys]
-    run_foreach_batch(agg, lambda b, _id: upsert_windows(complete(b), table_path, key_cols), checkpoint,
-                      clock if ended else None)
+    with state_partitions(rows.sparkSession):
+        run_foreach_batch(agg, lambda b, _id: upsert_windows(complete(b), table_path, key_cols), checkpoint,
+                          clock if ended else None)
 
 
 def read_serving(spark, table_path: str, schema: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from helpers import change, epoch, log_record, topic
 from shopflow import stream_jobs
-from shopflow.sources import changefeed
+from shopflow.sources import changefeed, storage
 from shopflow.streaming import behavior, firsts, keyed, serving, topics
 
 T = epoch("2026-03-31 10:00:00")
@@ -85,6 +85,27 @@ def test_order_line_stream_parses_only_its_own_tables(spark, scratch, monkeypatc
     assert "regexp_replace" not in plans[0]
 
 
+def test_order_line_stream_finds_repeats_once_with_few_partitions_of_state(spark, scratch, monkeypatch):
+    """Made-up changes, one delivered twice: no side of the joins looks for repeats itself, and state isn't spread thinner than the cores need."""
+    line = change("order_detail", "insert", T, {"id": 10, "order_id": 1, "sku_id": 7, "order_price": 5.10, "sku_num": 1})
+    rows = [change("order_info", "insert", T, {"id": 1, "user_id": "u", "province_id": 1}), line, line]
+    topic(spark, rows).toPandas().to_parquet(f"{scratch}/db_topic.parquet", index=False, coerce_timestamps="us")
+    plans = []
+    for name in ("run_to_files", "run_to_topic"):
+        step = getattr(topics, name)
+        monkeypatch.setattr(topics, name, lambda df, *a, step=step: plans.append(_plan(df)) or step(df, *a))
+    before, most = spark.conf.get("spark.sql.shuffle.partitions"), max(2 * spark.sparkContext.defaultParallelism, 16)
+    spark.conf.set("spark.sql.shuffle.partitions", str(4 * most))
+    try:
+        got = stream_jobs.order_detail_stream_run(spark, scratch, f"{scratch}/out", ended=True).collect()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(4 * most)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [(r.id, r.user_id, r.activity_id) for r in got] == [("10", "u", None)]
+    assert [p.count("DeduplicateWithinWatermark") for p in plans] == [1, 0] and "regexp_replace" not in plans[0]
+    assert len(storage.list_dirs(spark, f"{scratch}/out/checkpoint/state/0")) <= most + 1  # and one of metadata
+
+
 def test_lines_in_one_group_keep_their_own_amounts(spark, scratch):
     """Made-up lines arrive over two runs: one is revised, one is sent again unchanged, one is new."""
     for first, amounts in enumerate([[("a", 5), ("b", 7), ("c", 9)], [("b", 8), ("c", 9), ("d", 1)]]):
