@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from compare import spark_rows
 from conftest import data_dir
-from helpers import change, epoch, topic
+from helpers import change, epoch, log_record, topic
 from shopflow import jobs, warehouse
 from shopflow.plans import facts, summaries
 from shopflow.settings import OPEN_END
 from shopflow.sources import ingest, storage
+from shopflow.sources.changefeed import shop_changes
 
 
 def _same(a, b):
@@ -45,6 +46,20 @@ def test_landed_days_read_no_other_folder(spark, scratch):
         assert files and all("dt=2026-03-02" in f.file or "dt=2026-03-03" in f.file for f in files)
 
 
+def test_landed_folders_get_few_files_and_are_read_by_table(spark, scratch):
+    """Made-up changes and log records from many tasks; a reader of one table leaves the other tables' folders alone."""
+    at = epoch("2026-03-02 10:00:00")
+    feed = topic(spark, [change(t, "insert", at, {"id": i}) for i in range(40) for t in ("cart_info", "favor_info")]).repartition(8)
+    log = topic(spark, [log_record("m", at * 1000 + i) for i in range(40)]).repartition(8)
+    ingest.land_change_feed(feed, f"{scratch}/changes")
+    ingest.land_behavior_log(log, f"{scratch}/log")
+    landed, records = ingest.read_landed_changes(spark, f"{scratch}/changes"), ingest.read_landed_log(spark, f"{scratch}/log")
+    assert (len(landed.inputFiles()), len(records.inputFiles())) == (2, 1)
+    carts = shop_changes(landed, tables=["cart_info"])
+    assert "PartitionFilters: [isnotnull(source_table" in carts._jdf.queryExecution().executedPlan().toString()
+    assert carts.count() == 40 and records.count() == 40
+
+
 def test_chosen_tables_are_the_only_ones_written(spark, scratch):
     warehouse.daily_load(spark, data_dir("sf0.001"), scratch, "2026-03-02", tables={"fact_cart_add", "user_cart_add_1d"})
     assert sorted(storage.list_dirs(spark, scratch)) == ["fact_cart_add", "user_cart_add_1d"]
